@@ -27,7 +27,7 @@ def digits_id(col: Column | str) -> Column:
 def iso_date(col: Column | str) -> Column:
     """A trimmed 'YYYY-MM-DD' field naming a real date; null otherwise."""
     t = trim_edges(col)
-    return F.when(t.rlike(_ISO_DATE), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(_ISO_DATE), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def decimal_text(col: Column | str, precision: int = 6, scale: int = 2) -> Column:
