@@ -35,6 +35,7 @@ def read_hr_csv(spark: SparkSession, root: str, columns: Sequence[str],
     schema = ", ".join(f"`{c}` STRING" for c in columns) + ", _corrupt_record STRING"
     reader = (spark.read.schema(schema).option("header", "true").option("multiLine", "true")
               .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt_record")
+              .option("quote", "\"").option("escape", "\"")
               .option("nullValue", _NULL_TOKEN).option("emptyValue", "")
               .option("encoding", "UTF-8").option("recursiveFileLookup", "true")
               .option("pathGlobFilter", "*.csv"))
