@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import UNKNOWN_KEY
+from tillhouse.operators.spine import date_bounds
 from tillhouse.plans import dims, facts, hr
 from tillhouse.sources.tables import Sources
 
@@ -61,6 +62,17 @@ class Warehouse:
         from tillhouse.operators.history import latest_values
         return latest_values(self.src.product_changes, "product_id", ["department_id"])
 
+    @cached_property
+    def sales_range(self) -> tuple:
+        """Earliest and latest sale date.  Every distinct scan line is a fact
+        row, so the range comes from the scan dates alone: a pruned scan of
+        one column instead of the keyed fact."""
+        return date_bounds(self.src.pos_scans, F.to_date("scan_ts"))
+
+    @cached_property
+    def order_range(self) -> tuple:
+        return date_bounds(self.src.purchase_lines, F.col("order_date"))
+
     # Facts ----------------------------------------------------------------
     @cached_property
     def sales(self) -> DataFrame:

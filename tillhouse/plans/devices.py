@@ -48,8 +48,8 @@ def pos_device_replacements(spark: SparkSession, source_dir: str) -> DataFrame:
     return replacements(Warehouse(spark, source_dir).device_versions)
 
 
-def device_throughput(sales: DataFrame, versions: DataFrame) -> DataFrame:
-    lo, hi = date_bounds(sales, "sale_date")
+def device_throughput(sales: DataFrame, versions: DataFrame, observed: tuple | None = None) -> DataFrame:
+    lo, hi = observed if observed is not None else date_bounds(sales, "sale_date")
     per_tx = (sales.groupBy("channel_id", "sale_date", "transaction_id")
               .agg(F.sum("net_amount").alias("net")))
     keyed = join_as_of(per_tx, broadcast_bounded(versions), "channel_id", "channel_id", "sale_date",
@@ -74,4 +74,4 @@ def device_throughput(sales: DataFrame, versions: DataFrame) -> DataFrame:
 def device_sales_throughput(spark: SparkSession, source_dir: str) -> DataFrame:
     """Transactions and sales per day of every installed device over its service."""
     wh = Warehouse(spark, source_dir)
-    return device_throughput(wh.sales, wh.device_versions)
+    return device_throughput(wh.sales, wh.device_versions, wh.sales_range)

@@ -234,26 +234,23 @@ def scan_batches(scans: DataFrame) -> DataFrame:
     return scans.withColumn("batch_date", F.to_date("exported_at"))
 
 
-INCREMENTAL_STORED = STORED_SALES + ", batch_date DATE"
-
-
 def apply_scan_batches(spark: SparkSession, scans: DataFrame, product_changes: DataFrame,
                        promotions: DataFrame, target: str, batches_per_commit: int = 31,
                        max_batches: int | None = None) -> int:
     """Apply pending delivery batches, in date order, to the stored sales fact.
 
-    A batch holds the lines exported on one day.  The fact is partitioned by
-    sale month and delivery batch, so new lines are written as new partitions
-    of the month of their sale date, never disturbing other rows.  A line
-    delivered again replaces its earlier copy in place: only the partitions
-    holding such earlier copies are rewritten, found by reading the key
-    columns of the months the batch touches.
+    A batch holds the lines exported on one day; the fact is partitioned by
+    sale month.  Lines not stored yet are appended to the month of their sale
+    date, never disturbing other rows.  A line stored before (delivered again,
+    or left by an interrupted commit) replaces its earlier copy: only the months
+    holding such lines are rewritten, found by reading the key columns of the
+    months the batch touches.  Copies of a line share its sale date.
 
     Consecutive pending batches may be committed together: within a commit a
     later batch's copy of a line wins, which leaves exactly the state applying
     them one at a time would.  Each applied batch is recorded after its rows
     are written, so a stop at any point resumes from the first unrecorded
-    batch, and re-applying a recorded batch changes nothing.
+    batch, and re-applying a batch changes nothing.
 
     Returns the number of batches applied by this call.
     """
@@ -274,47 +271,34 @@ def apply_scan_batches(spark: SparkSession, scans: DataFrame, product_changes: D
     for start in range(0, len(pending), batches_per_commit):
         chunk = pending[start:start + batches_per_commit]
         batch = lines.filter(F.col("batch_date").isin(chunk))
-        latest = (batch.groupBy(*key)
-                  .agg(F.max_by(F.struct(*payload, "batch_date"), "batch_date").alias("_l"))
+        latest = (batch.groupBy(*key).agg(F.max_by(F.struct(*payload), "batch_date").alias("_l"))
                   .select(*key, "_l.*"))
-        rows = keyed_sales(latest.drop("batch_date"), product_changes, promotions, versions).join(
-            latest.select(*key, "batch_date"), key)
         staged = staging_path(fact_path) + "_batch"
-        rows.write.mode("overwrite").parquet(staged)
-        rows = read_stored(spark, staged, INCREMENTAL_STORED)
+        keyed_sales(latest, product_changes, promotions, versions).write.mode("overwrite").parquet(staged)
+        rows = read_stored(spark, staged, STORED_SALES)
+        replaced: list = []
         if table_exists(spark, fact_path):
-            months = sorted(r["sale_month"] for r in rows.select("sale_month").distinct().collect())
-            stored = read_stored(spark, fact_path, INCREMENTAL_STORED).filter(
-                F.col("sale_month").isin(months) & ~F.col("batch_date").isin(chunk))
-            earlier = stored.select(*key, F.col("sale_month").alias("_m"), F.col("batch_date").alias("_b")) \
-                .join(rows.select(*key), key, "left_semi")
-            holders = [(r["_m"], r["_b"]) for r in earlier.select("_m", "_b").distinct().collect()]
-        else:
-            stored, earlier, holders = None, None, []
-        if holders:
-            # Earlier copies are replaced where they lie; the rest of those
-            # partitions is kept as it is.
-            cond = None
-            for m, b in holders:
-                c = (F.col("sale_month") == F.lit(m)) & (F.col("batch_date") == F.lit(b))
-                cond = c if cond is None else cond | c
-            held = stored.filter(cond)
-            moved = earlier.select(*key, "_m", "_b")
-            replaced = (rows.join(moved, key).drop("sale_month", "batch_date")
-                        .withColumnRenamed("_m", "sale_month").withColumnRenamed("_b", "batch_date"))
-            kept = held.join(moved.select(*key), key, "left_anti")
-            fresh = rows.join(moved.select(*key), key, "left_anti")
-            contents = kept.unionByName(replaced.select(*kept.columns)).unionByName(fresh)
-        else:
-            contents = rows
-        rewrite_partitions(spark, contents, fact_path, ["sale_month", "batch_date"], INCREMENTAL_STORED)
+            months = [r["sale_month"] for r in rows.select("sale_month").distinct().collect()]
+            stored_keys = (read_stored(spark, fact_path, STORED_SALES).filter(F.col("sale_month").isin(months))
+                           .select(*key, "sale_month"))
+            replaced = sorted(r["sale_month"] for r in
+                              stored_keys.join(rows.select(*key), key, "left_semi").select("sale_month")
+                              .distinct().collect())
+        if replaced:
+            in_replaced = F.col("sale_month").isin(replaced)
+            kept = (read_stored(spark, fact_path, STORED_SALES).filter(in_replaced)
+                    .join(rows.select(*key), key, "left_anti"))
+            rewrite_partitions(spark, kept.unionByName(rows.filter(in_replaced)), fact_path, ["sale_month"],
+                               STORED_SALES)
+            rows = rows.filter(~in_replaced)
+        rows.write.mode("append").partitionBy("sale_month").parquet(fact_path)
         spark.createDataFrame([(d,) for d in chunk], "batch_date DATE").write.mode("append").parquet(log_path)
         done += len(chunk)
     return done
 
 
 def stored_sales_fact(spark: SparkSession, target: str) -> DataFrame:
-    return read_stored(spark, f"{target.rstrip('/')}/fact", INCREMENTAL_STORED).select(*SALES_COLUMNS)
+    return read_stored(spark, f"{target.rstrip('/')}/fact", STORED_SALES).select(*SALES_COLUMNS)
 
 
 def full_scan_lines(scans: DataFrame) -> DataFrame:

@@ -126,8 +126,8 @@ def bought_vs_sold_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     return bought_vs_sold(wh.purchases, wh.sales)
 
 
-def stock_balance(purchases: DataFrame, sales: DataFrame) -> DataFrame:
-    _, as_of = date_bounds(sales, "sale_date")
+def stock_balance(purchases: DataFrame, sales: DataFrame, observed: tuple | None = None) -> DataFrame:
+    _, as_of = observed if observed is not None else date_bounds(sales, "sale_date")
     delivered = purchases.filter((F.col("delivery_status") == "delivered") & F.col("quantity").isNotNull())
     known = sales.filter(F.col("product_id") != UNKNOWN_KEY)
     if as_of is not None:
@@ -148,12 +148,12 @@ def stock_balance(purchases: DataFrame, sales: DataFrame) -> DataFrame:
 def stock_balance_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Units delivered less units sold per store and product, as of the last sale date."""
     wh = Warehouse(spark, source_dir)
-    return stock_balance(wh.purchases, wh.sales)
+    return stock_balance(wh.purchases, wh.sales, wh.sales_range)
 
 
 def monthly_scorecard(wh: Warehouse) -> DataFrame:
     sales = wh.sales
-    lo, hi = date_bounds(sales, "sale_date")
+    lo, hi = wh.sales_range
     stores = wh.src.stores.select("store_id").distinct()
     if lo is None:
         return stores.select("store_id", F.lit(None).cast("date").alias("month"),

@@ -80,9 +80,11 @@ def vendor_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     return scorecard(wh.purchases, wh.src.vendor_changes, wh.vendor_versions)
 
 
-def change_impact(purchases: DataFrame, versions: DataFrame, days: int = 90) -> DataFrame:
+def change_impact(purchases: DataFrame, versions: DataFrame, days: int = 90,
+                  observed: tuple | None = None) -> DataFrame:
     attrs = ["vendor_name", "state_code", "is_certified"]
-    observed = date_bounds(purchases, "order_date")
+    if observed is None:
+        observed = date_bounds(purchases, "order_date")
     windows = change_windows(versions, "vendor_id", attrs, days, observed)
     delivered = F.col("delivery_status") == "delivered"
     daily = purchases.groupBy("vendor_id", "order_date").agg(
@@ -105,7 +107,7 @@ def change_impact(purchases: DataFrame, versions: DataFrame, days: int = 90) ->
 def vendor_change_impact(spark: SparkSession, source_dir: str, days: int = 90) -> DataFrame:
     """Lines and mean lead days in the 90 days before and after each vendor change."""
     wh = Warehouse(spark, source_dir)
-    return change_impact(wh.purchases, wh.vendor_versions, days)
+    return change_impact(wh.purchases, wh.vendor_versions, days, wh.order_range)
 
 
 def uncertified_lines(purchases: DataFrame, versions: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def product_day_units(wh: Warehouse) -> tuple[DataFrame, tuple]:
     """Every product of the catalogue on every day of the sales range, with units
     (0 on days without sales), and the range itself."""
     sales = wh.sales
-    lo, hi = date_bounds(sales, "sale_date")
+    lo, hi = wh.sales_range
     catalogue = wh.src.product_changes.select("product_id").distinct()
     daily = (sales.filter(F.col("product_id") != UNKNOWN_KEY)
              .groupBy("product_id", "sale_date").agg(_units().alias("units")))
@@ -136,7 +136,7 @@ def promotion_results(sales: DataFrame, promotions: DataFrame, observed: tuple)
 def promotion_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Results of each promotion over the days it ran within the sales range."""
     wh = Warehouse(spark, source_dir)
-    return promotion_results(wh.sales, wh.src.promotions, date_bounds(wh.sales, "sale_date"))
+    return promotion_results(wh.sales, wh.src.promotions, wh.sales_range)
 
 
 def scan_promotion_match(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -180,8 +180,9 @@ def promotion_overlap_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Rebranding -------------------------------------------------------------------
 
-def rebrand_effect(sales: DataFrame, versions: DataFrame, days: int = 90) -> DataFrame:
-    observed = date_bounds(sales, "sale_date")
+def rebrand_effect(sales: DataFrame, versions: DataFrame, days: int = 90, observed: tuple | None = None) -> DataFrame:
+    if observed is None:
+        observed = date_bounds(sales, "sale_date")
     windows = change_windows(versions, "product_id", ["brand", "product_name"], days, observed)
     daily = (sales.filter(F.col("product_id") != UNKNOWN_KEY)
              .groupBy("product_id", "sale_date")
@@ -207,7 +208,7 @@ def rebrand_effect(sales: DataFrame, versions: DataFrame, days: int = 90) -> Dat
 def sales_rebrand_effect(spark: SparkSession, source_dir: str, days: int = 90) -> DataFrame:
     """Units and sales per day in the 90 days before and after each brand or name change."""
     wh = Warehouse(spark, source_dir)
-    return rebrand_effect(wh.sales, wh.product_versions, days)
+    return rebrand_effect(wh.sales, wh.product_versions, days, wh.sales_range)
 
 
 def brand_vs_rebrand(sales: DataFrame, versions: DataFrame) -> DataFrame:
@@ -281,7 +282,7 @@ def weekday_hour_profile(sales: DataFrame, observed: tuple) -> DataFrame:
 def sales_weekday_hour_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Demand by weekday and hour as sales per calendar day; all 168 slots."""
     wh = Warehouse(spark, source_dir)
-    return weekday_hour_profile(wh.sales, date_bounds(wh.sales, "sale_date"))
+    return weekday_hour_profile(wh.sales, wh.sales_range)
 
 
 def cashier_month_sales(sales: DataFrame) -> DataFrame:
