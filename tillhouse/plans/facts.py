@@ -1,7 +1,7 @@
 """Fact loads: sales lines, purchase lines and overtime.
 
 Each load drops repeated extract rows first (copies share their natural key
-and agree in every column, so keeping any one is exact), then keys the rows
+and agree in every column, so a distinct keeps exactly one), then keys the rows
 against the dimensions.  Dimensions built from master data are joined by
 broadcast once their size is checked; the fact itself is never shuffled for a
 dimension lookup, which also keeps a best-selling bar code from piling up in
@@ -29,8 +29,15 @@ OVERTIME_COLUMNS = ["employee_id", "work_date", "home_store_id", "hours", "entri
 
 
 def distinct_lines(df: DataFrame, key: list[str]) -> DataFrame:
-    """One row per natural key (copies are identical, so any one is kept)."""
-    return df.dropDuplicates(key)
+    """One row per natural key.
+
+    Rows repeating a natural key are copies that agree in every column, so a
+    plain distinct keeps exactly one per key.  Unlike de-duplicating on the key
+    alone (which must carry the other columns through `first`, a sort-based
+    aggregate), distinct is a hash aggregate with map-side combining, and
+    column pruning still applies: only the columns a job uses are compared.
+    """
+    return df.distinct()
 
 
 def product_barcodes(product_changes: DataFrame) -> DataFrame:

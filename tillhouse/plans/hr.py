@@ -67,7 +67,7 @@ def misconduct_export() -> HrExport:
 
 def parse_lines(rows: DataFrame, spec: HrExport) -> DataFrame:
     """Distinct lines with raw fields (r_*), parsed fields (p_*) and keys."""
-    lines = rows.dropDuplicates(LINE_KEY)
+    lines = rows.distinct()
     return lines.select(
         *LINE_KEY,
         *[F.col(c).alias(f"r_{c}") for c in spec.raw_fields],
