@@ -613,3 +613,226 @@ ORACLES: dict[str, str] = {
     "pos_device_replacements": POS_DEVICE_REPLACEMENTS,
     "vendor_scorecard": VENDOR_SCORECARD,
 }
+
+
+def _windows(versions: str, prefix: str, id_col: str, attrs: list[str], lo: str, hi: str) -> str:
+    """CTE win: versions after the first with old_<attr> and clipped windows
+    [bs, be) before and [as_, ae) after the change."""
+    lags = ", ".join(f"lag({a}) OVER w AS old_{a}" for a in attrs)
+    return versions + f""",
+rng AS (SELECT {lo} AS lo, {hi} AS hi),
+ch AS (SELECT v.*, lag(valid_from) OVER w AS prev_from, {lags}
+       FROM {prefix}_ver v WINDOW w AS (PARTITION BY {id_col} ORDER BY valid_from)),
+win AS (SELECT ch.*, greatest(valid_from - 90, prev_from, lo) AS bs, least(valid_from, hi + 1) AS be,
+               greatest(valid_from, lo) AS as_, least(valid_from + 90, COALESCE(valid_to, valid_from + 90), hi + 1) AS ae
+        FROM ch, rng WHERE version_no > 1)"""
+
+
+SALES_REBRAND_EFFECT = _with(SALES_FACT, _windows("", "pv", "product_id", ["brand", "product_name"],
+                                                   "(SELECT min(sale_date) FROM sales)",
+                                                   "(SELECT max(sale_date) FROM sales)").lstrip(",")) + """,
+sums AS (
+  SELECT w.product_id, w.valid_from,
+         sum(s.quantity) FILTER (s.sale_date >= w.bs AND s.sale_date < w.be) AS ub,
+         sum(s.net_amount) FILTER (s.sale_date >= w.bs AND s.sale_date < w.be) AS nb,
+         sum(s.quantity) FILTER (s.sale_date >= w.as_ AND s.sale_date < w.ae) AS ua,
+         sum(s.net_amount) FILTER (s.sale_date >= w.as_ AND s.sale_date < w.ae) AS na
+  FROM win w LEFT JOIN sales s ON s.product_id = w.product_id GROUP BY w.product_id, w.valid_from)
+SELECT w.product_id, """ + _vkey("w.product_id", "w.valid_from") + """ AS product_version_key, w.valid_from AS change_date,
+       w.old_brand, w.brand AS new_brand, w.old_product_name AS old_name, w.product_name AS new_name,
+       CAST(greatest(w.be - w.bs, 0) AS INTEGER) AS days_before, CAST(COALESCE(ub, 0) AS BIGINT) AS units_before,
+       CAST(COALESCE(nb, 0) AS DECIMAL(28,2)) AS net_before,
+       CASE WHEN greatest(w.be - w.bs, 0) > 0 THEN COALESCE(ub, 0) / greatest(w.be - w.bs, 0) END AS units_per_day_before,
+       CAST(greatest(w.ae - w.as_, 0) AS INTEGER) AS days_after, CAST(COALESCE(ua, 0) AS BIGINT) AS units_after,
+       CAST(COALESCE(na, 0) AS DECIMAL(28,2)) AS net_after,
+       CASE WHEN greatest(w.ae - w.as_, 0) > 0 THEN COALESCE(ua, 0) / greatest(w.ae - w.as_, 0) END AS units_per_day_after
+FROM win w JOIN sums USING (product_id, valid_from)"""
+
+VENDOR_CHANGE_IMPACT = _with(PURCHASE_FACT, _windows("", "vv", "vendor_id", ["vendor_name", "state_code", "is_certified"],
+                                                      "(SELECT min(order_date) FROM purchases)",
+                                                      "(SELECT max(order_date) FROM purchases)").lstrip(",")) + """,
+sums AS (
+  SELECT w.vendor_id, w.valid_from,
+         count(p.order_id) FILTER (p.order_date >= w.bs AND p.order_date < w.be) AS lb,
+         count(p.order_id) FILTER (p.order_date >= w.bs AND p.order_date < w.be AND p.delivery_status = 'delivered') AS db,
+         avg(p.lead_days) FILTER (p.order_date >= w.bs AND p.order_date < w.be AND p.delivery_status = 'delivered') AS mb,
+         count(p.order_id) FILTER (p.order_date >= w.as_ AND p.order_date < w.ae) AS la,
+         count(p.order_id) FILTER (p.order_date >= w.as_ AND p.order_date < w.ae AND p.delivery_status = 'delivered') AS da,
+         avg(p.lead_days) FILTER (p.order_date >= w.as_ AND p.order_date < w.ae AND p.delivery_status = 'delivered') AS ma
+  FROM win w LEFT JOIN purchases p ON p.vendor_id = w.vendor_id GROUP BY w.vendor_id, w.valid_from)
+SELECT w.vendor_id, """ + _vkey("w.vendor_id", "w.valid_from") + """ AS vendor_version_key, w.valid_from AS change_date,
+       concat_ws(',', CASE WHEN w.vendor_name IS DISTINCT FROM w.old_vendor_name THEN 'vendor_name' END,
+                 CASE WHEN w.state_code IS DISTINCT FROM w.old_state_code THEN 'state_code' END,
+                 CASE WHEN w.is_certified IS DISTINCT FROM w.old_is_certified THEN 'is_certified' END) AS changed,
+       lb AS lines_before, db AS delivered_before, mb AS mean_lead_before,
+       la AS lines_after, da AS delivered_after, ma AS mean_lead_after
+FROM win w JOIN sums USING (vendor_id, valid_from)"""
+
+OVERTIME_MARITAL_CHANGE_EFFECT = _with(OVERTIME_FACT, _windows(STAFF_VERSIONS, "sv", "employee_id", ["marital_status"],
+                                                                "(SELECT min(work_date) FROM overtime)",
+                                                                "(SELECT max(work_date) FROM overtime)")) + """,
+sums AS (
+  SELECT w.employee_id, w.valid_from,
+         sum(o.hours) FILTER (o.work_date >= w.bs AND o.work_date < w.be) AS hb,
+         sum(o.hours) FILTER (o.work_date >= w.as_ AND o.work_date < w.ae) AS ha
+  FROM win w LEFT JOIN overtime o ON o.employee_id = w.employee_id GROUP BY w.employee_id, w.valid_from)
+SELECT w.employee_id, """ + _vkey("w.employee_id", "w.valid_from") + """ AS staff_version_key, w.valid_from AS change_date,
+       w.old_marital_status AS old_status, w.marital_status AS new_status,
+       CAST(greatest(w.be - w.bs, 0) AS INTEGER) AS days_before, COALESCE(hb, 0.0) AS hours_before,
+       CASE WHEN greatest(w.be - w.bs, 0) > 0 THEN COALESCE(hb, 0.0) / greatest(w.be - w.bs, 0) END AS hours_per_day_before,
+       CAST(greatest(w.ae - w.as_, 0) AS INTEGER) AS days_after, COALESCE(ha, 0.0) AS hours_after,
+       CASE WHEN greatest(w.ae - w.as_, 0) > 0 THEN COALESCE(ha, 0.0) / greatest(w.ae - w.as_, 0) END AS hours_per_day_after
+FROM win w JOIN sums USING (employee_id, valid_from)"""
+
+SALES_PROMOTION_LIFT = _with(SALES_FACT) + """,
+r AS (SELECT min(sale_date) AS lo, max(sale_date) AS hi FROM sales),
+grid AS (SELECT p.product_id, CAST(unnest(generate_series(r.lo, r.hi, INTERVAL 1 DAY)) AS DATE) AS d
+         FROM (SELECT DISTINCT product_id FROM product_changes) p, r),
+units AS (SELECT product_id, sale_date AS d, sum(quantity) AS u FROM sales GROUP BY ALL),
+chosen AS (
+  SELECT g.product_id, g.d, p.promotion_type
+  FROM grid g JOIN promotions p ON p.product_id = g.product_id AND p.start_date <= g.d AND g.d < p.end_date
+  QUALIFY row_number() OVER (PARTITION BY g.product_id, g.d ORDER BY p.start_date DESC, p.promotion_id DESC) = 1),
+days AS (SELECT g.product_id, g.d, c.promotion_type, COALESCE(u.u, 0) AS u
+         FROM grid g LEFT JOIN chosen c USING (product_id, d) LEFT JOIN units u USING (product_id, d)),
+base AS (SELECT product_id, count(*) FILTER (promotion_type IS NULL) AS base_days,
+                sum(u) FILTER (promotion_type IS NULL) AS base_units FROM days GROUP BY product_id),
+promo AS (SELECT product_id, promotion_type, count(*) AS promoted_days, sum(u) AS promoted_units
+          FROM days WHERE promotion_type IS NOT NULL GROUP BY ALL)
+SELECT p.product_id, p.promotion_type, p.promoted_days, CAST(p.promoted_units AS BIGINT) AS promoted_units,
+       p.promoted_units / p.promoted_days AS units_per_day, b.base_days,
+       CASE WHEN b.base_days > 0 THEN COALESCE(b.base_units, 0) / b.base_days END AS baseline_per_day,
+       CASE WHEN b.base_days > 0 AND COALESCE(b.base_units, 0) > 0
+            THEN (p.promoted_units / p.promoted_days) / (COALESCE(b.base_units, 0) / b.base_days) - 1 END AS lift
+FROM promo p JOIN base b USING (product_id)"""
+
+SALES_BRAND_VS_REBRAND = _with(SALES_FACT) + """,
+v AS (SELECT v.*, first_value(brand) OVER (PARTITION BY product_id ORDER BY valid_from) AS original_brand FROM pv_ver v),
+s AS (SELECT product_version_key, sum(net_amount) AS net FROM sales WHERE product_version_key <> -1 GROUP BY ALL),
+j AS (SELECT v.original_brand, v.product_id, v.version_no, s.net FROM v
+      LEFT JOIN s ON s.product_version_key = """ + _vkey("v.product_id", "v.valid_from") + """)
+SELECT original_brand, count(DISTINCT product_id) AS products,
+       CAST(COALESCE(sum(net), 0) AS DECIMAL(28,2)) AS overall_sales,
+       CAST(COALESCE(sum(net) FILTER (version_no = 1), 0) AS DECIMAL(28,2)) AS original_sales,
+       CAST(COALESCE(sum(net) FILTER (version_no > 1), 0) AS DECIMAL(28,2)) AS rebranded_sales,
+       CASE WHEN COALESCE(sum(net), 0) <> 0
+            THEN CAST(COALESCE(sum(net) FILTER (version_no > 1), 0) AS DOUBLE) / CAST(sum(net) AS DOUBLE) END AS rebranded_share
+FROM j GROUP BY original_brand"""
+
+DEVICE_SALES_THROUGHPUT = _with(SALES_FACT, DEVICE_VERSIONS) + """,
+r AS (SELECT min(sale_date) AS lo, max(sale_date) AS hi FROM sales),
+t AS (SELECT """ + _vkey("v.channel_id", "v.valid_from") + """ AS k, count(DISTINCT s.transaction_id) AS tx, sum(s.net_amount) AS net
+      FROM dv_ver v JOIN sales s ON s.channel_id = v.channel_id AND s.sale_date >= v.valid_from
+                                AND (v.valid_to IS NULL OR s.sale_date < v.valid_to)
+      GROUP BY ALL)
+SELECT """ + _vkey("v.channel_id", "v.valid_from") + """ AS channel_version_key, v.channel_id, v.store_id, v.device_serial,
+       CAST(greatest(least(COALESCE(v.valid_to, r.hi + 1), r.hi + 1) - greatest(v.valid_from, r.lo), 0) AS BIGINT) AS days,
+       COALESCE(t.tx, 0) AS transactions, CAST(COALESCE(t.net, 0) AS DECIMAL(28,2)) AS net_sales,
+       CASE WHEN greatest(least(COALESCE(v.valid_to, r.hi + 1), r.hi + 1) - greatest(v.valid_from, r.lo), 0) > 0
+            THEN COALESCE(t.tx, 0) / greatest(least(COALESCE(v.valid_to, r.hi + 1), r.hi + 1) - greatest(v.valid_from, r.lo), 0)
+       END AS transactions_per_day
+FROM dv_ver v CROSS JOIN r LEFT JOIN t ON t.k = """ + _vkey("v.channel_id", "v.valid_from")
+
+ABSENCE_WEEKDAY_PATTERN = _with(ABSENCE_FACT) + """,
+r AS (SELECT min(absence_date) AS lo, max(absence_date) AS hi FROM absence),
+cal AS (SELECT CAST(isodow(d) AS INTEGER) AS iso_weekday, count(*) AS calendar_days
+        FROM (SELECT unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS d FROM r) GROUP BY ALL),
+a AS (SELECT category, CAST(isodow(absence_date) AS INTEGER) AS iso_weekday, count(*) AS absence_days,
+             CAST(sum(hours) AS DECIMAL(28,2)) AS hours FROM absence GROUP BY ALL)
+SELECT a.category, a.iso_weekday, a.absence_days, a.hours, cal.calendar_days,
+       a.absence_days / cal.calendar_days AS per_calendar_day,
+       a.absence_days / sum(a.absence_days) OVER (PARTITION BY a.category) AS share
+FROM a JOIN cal USING (iso_weekday)"""
+
+ABSENCE_RECRUITMENT_NEED = _with(ABSENCE_FACT, OVERTIME_FACT.replace(HOME + ",", "")) + """,
+a AS (SELECT home_store_id, CAST(date_trunc('month', absence_date) AS DATE) AS month, CAST(sum(hours) AS DOUBLE) AS ah
+      FROM absence GROUP BY ALL),
+o AS (SELECT home_store_id, CAST(date_trunc('month', work_date) AS DATE) AS month, sum(hours) AS oh
+      FROM overtime GROUP BY ALL),
+u AS (SELECT home_store_id, month FROM a UNION SELECT home_store_id, month FROM o),
+r AS (SELECT min(month) AS lo, max(month) AS hi FROM u),
+grid AS (SELECT s.home_store_id, CAST(unnest(generate_series(r.lo, r.hi, INTERVAL 1 MONTH)) AS DATE) AS month
+         FROM (SELECT DISTINCT home_store_id FROM u) s, r),
+j AS (SELECT g.home_store_id, g.month, COALESCE(a.ah, 0.0) AS absence_hours, COALESCE(o.oh, 0.0) AS overtime_hours
+      FROM grid g LEFT JOIN a USING (home_store_id, month) LEFT JOIN o USING (home_store_id, month))
+SELECT home_store_id, month, absence_hours, overtime_hours,
+       avg((absence_hours + overtime_hours) / 160) OVER (PARTITION BY home_store_id ORDER BY month
+                                                         ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS cover_fte
+FROM j"""
+
+OVERTIME_BY_MARITAL_STATUS = _with(OVERTIME_FACT, STAFF_VERSIONS) + """,
+r AS (SELECT min(work_date) AS lo, max(work_date) AS hi FROM overtime),
+o AS (SELECT o.*, CASE WHEN v.employee_id IS NULL THEN 'unknown' ELSE v.marital_status END AS status
+      FROM overtime o LEFT JOIN sv_ver v ON v.employee_id = o.employee_id AND v.valid_from <= o.work_date
+                                         AND (v.valid_to IS NULL OR o.work_date < v.valid_to)),
+sd AS (SELECT marital_status AS status,
+              sum(greatest(least(COALESCE(valid_to, hi + 1), hi + 1) - greatest(valid_from, lo), 0)) AS status_days
+       FROM sv_ver, r GROUP BY ALL),
+agg AS (SELECT status, count(DISTINCT employee_id) AS employees, count(*) AS overtime_days, sum(hours) AS hours
+        FROM o GROUP BY status)
+SELECT agg.status AS marital_status, employees, overtime_days, hours,
+       CASE WHEN agg.status = 'unknown' THEN NULL ELSE CAST(COALESCE(sd.status_days, 0) AS BIGINT) END AS status_days,
+       CASE WHEN agg.status <> 'unknown' AND COALESCE(sd.status_days, 0) > 0 THEN hours / sd.status_days
+            WHEN agg.status IS NULL AND COALESCE(sd.status_days, 0) > 0 THEN hours / sd.status_days END AS hours_per_status_day
+FROM agg LEFT JOIN sd ON agg.status IS NOT DISTINCT FROM sd.status"""
+
+EMPLOYEE_WORKFORCE_PROFILE = _with(SALES_FACT, ABSENCE_FACT, MISCONDUCT_FACT.replace("," + HOME, ""),
+                                   OVERTIME_FACT.replace(HOME + ",", ""), STAFF_VERSIONS) + """
+SELECT h.employee_id, h.home_store_id, c.marital_status,
+       COALESCE(ot.d, 0) AS overtime_days, COALESCE(ot.h, 0.0) AS overtime_hours,
+       COALESCE(ab.d, 0) AS absence_days, CAST(COALESCE(ab.h, 0) AS DECIMAL(28,2)) AS absence_hours,
+       COALESCE(mc.n, 0) AS incidents, mc.last AS last_incident_date, COALESCE(tx.n, 0) AS transactions
+FROM home h
+LEFT JOIN (SELECT employee_id, marital_status FROM sv_ver WHERE valid_to IS NULL) c USING (employee_id)
+LEFT JOIN (SELECT employee_id, count(*) AS d, sum(hours) AS h FROM overtime GROUP BY ALL) ot USING (employee_id)
+LEFT JOIN (SELECT employee_id, count(*) AS d, sum(hours) AS h FROM absence GROUP BY ALL) ab USING (employee_id)
+LEFT JOIN (SELECT employee_id, count(*) AS n, max(incident_date) AS last FROM misconduct GROUP BY ALL) mc USING (employee_id)
+LEFT JOIN (SELECT employee_id, count(DISTINCT transaction_id) AS n FROM sales WHERE employee_id IS NOT NULL GROUP BY ALL) tx
+  USING (employee_id)"""
+
+STORE_MONTHLY_SCORECARD = _with(SALES_FACT, PURCHASE_FACT, ABSENCE_FACT, MISCONDUCT_FACT.replace("," + HOME, ""),
+                                OVERTIME_FACT.replace(HOME + ",", "")) + """,
+r AS (SELECT CAST(date_trunc('month', min(sale_date)) AS DATE) AS lo, CAST(date_trunc('month', max(sale_date)) AS DATE) AS hi FROM sales),
+grid AS (SELECT s.store_id, CAST(unnest(generate_series(r.lo, r.hi, INTERVAL 1 MONTH)) AS DATE) AS month
+         FROM (SELECT DISTINCT store_id FROM stores) s, r),
+sa AS (SELECT store_id, CAST(date_trunc('month', sale_date) AS DATE) AS month, sum(net_amount) AS net,
+              count(DISTINCT transaction_id) AS tx FROM sales GROUP BY ALL),
+rc AS (SELECT store_id, CAST(date_trunc('month', delivery_date) AS DATE) AS month, sum(quantity) AS units
+       FROM purchases WHERE delivery_status = 'delivered' AND quantity IS NOT NULL GROUP BY ALL),
+ab AS (SELECT home_store_id AS store_id, CAST(date_trunc('month', absence_date) AS DATE) AS month, count(*) AS n FROM absence GROUP BY ALL),
+ot AS (SELECT home_store_id AS store_id, CAST(date_trunc('month', work_date) AS DATE) AS month, sum(hours) AS h FROM overtime GROUP BY ALL),
+mc AS (SELECT home_store_id AS store_id, CAST(date_trunc('month', incident_date) AS DATE) AS month, count(*) AS n FROM misconduct GROUP BY ALL)
+SELECT g.store_id, g.month, CAST(COALESCE(sa.net, 0) AS DECIMAL(28,2)) AS net_sales, COALESCE(sa.tx, 0) AS transactions,
+       CAST(COALESCE(rc.units, 0) AS BIGINT) AS units_received, COALESCE(ab.n, 0) AS absence_days,
+       COALESCE(ot.h, 0.0) AS overtime_hours, COALESCE(mc.n, 0) AS incidents
+FROM grid g LEFT JOIN sa USING (store_id, month) LEFT JOIN rc USING (store_id, month) LEFT JOIN ab USING (store_id, month)
+LEFT JOIN ot USING (store_id, month) LEFT JOIN mc USING (store_id, month)"""
+
+BUILD_HR_CODE_DIM = _with(ABSENCE_FACT, MISCONDUCT_FACT.replace("," + HOME, "")) + """,
+codes AS (SELECT 'absence_category' AS kind, category AS code FROM absence
+          UNION ALL SELECT 'misconduct_type', misconduct_type FROM misconduct
+          UNION ALL SELECT 'decision', decision FROM misconduct)
+SELECT kind, code, CAST(row_number() OVER (PARTITION BY kind ORDER BY code COLLATE C) AS INTEGER) AS code_id,
+       count(*) AS usage
+FROM codes WHERE code IS NOT NULL GROUP BY kind, code"""
+
+BUILD_TIME_OF_DAY_DIM = """
+SELECT CAST(m AS INTEGER) AS minute_of_day, CAST(m // 60 AS INTEGER) AS hour, CAST(m % 60 AS INTEGER) AS minute,
+       CASE WHEN m < 360 THEN 'night' WHEN m < 720 THEN 'morning' WHEN m < 1080 THEN 'afternoon' ELSE 'evening' END AS day_part
+FROM range(0, 1440) t(m)"""
+
+ORACLES.update({
+    "sales_rebrand_effect": SALES_REBRAND_EFFECT,
+    "vendor_change_impact": VENDOR_CHANGE_IMPACT,
+    "overtime_marital_change_effect": OVERTIME_MARITAL_CHANGE_EFFECT,
+    "sales_promotion_lift": SALES_PROMOTION_LIFT,
+    "sales_brand_vs_rebrand": SALES_BRAND_VS_REBRAND,
+    "device_sales_throughput": DEVICE_SALES_THROUGHPUT,
+    "absence_weekday_pattern": ABSENCE_WEEKDAY_PATTERN,
+    "absence_recruitment_need": ABSENCE_RECRUITMENT_NEED,
+    "overtime_by_marital_status": OVERTIME_BY_MARITAL_STATUS,
+    "employee_workforce_profile": EMPLOYEE_WORKFORCE_PROFILE,
+    "store_monthly_scorecard": STORE_MONTHLY_SCORECARD,
+    "build_hr_code_dim": BUILD_HR_CODE_DIM,
+    "build_time_of_day_dim": BUILD_TIME_OF_DAY_DIM,
+})
