@@ -115,3 +115,20 @@ def test_empty_sales_give_empty_reports(spark):
     assert sales.daily_store_product_sales(s).count() == 0
     assert sales.top_by_day_part(s).count() == 0
     assert sales.weekday_hour_profile(s, (None, None)).count() == 168
+
+
+def test_frequent_itemsets_equal_brute_force(spark):
+    import itertools
+    import random
+
+    rng = random.Random(7)
+    baskets_in = [sorted(rng.sample(range(1, 9), rng.randint(1, 5))) for _ in range(60)]
+    lines = [(t, p, 1, 0) for t, b in enumerate(baskets_in) for p in b]
+    got = {r["items"]: (r["size"], r["baskets"]) for r in baskets.frequent_itemsets(sales_rows(spark, lines), 0.1).collect()}
+    want = {}
+    for size in range(1, 9):
+        for combo in itertools.combinations(range(1, 9), size):
+            n = sum(1 for b in baskets_in if set(combo) <= set(b))
+            if n >= 0.1 * len(baskets_in):
+                want[",".join(map(str, combo))] = (size, n)
+    assert got == want

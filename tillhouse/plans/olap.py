@@ -3,9 +3,10 @@ hierarchies, a cube, and drill-across reports lining facts up on shared
 dimensions.
 
 Rollups of sums run on a pre-aggregate of the fact at the finest grain of the
-hierarchy, so the grouping-set expansion touches a small table; rollups that
-count distinct transactions expand the fact itself, as a distinct count cannot
-be added up across subtotals.
+hierarchy, so the grouping-set expansion touches a small table.  A distinct
+transaction count cannot be added up across subtotals, so rollups that count
+transactions first collapse lines to one row per transaction and group, and
+expand that.
 """
 
 from __future__ import annotations
@@ -32,12 +33,19 @@ def _level(*cols: str):
     return level
 
 
+def per_transaction(sales: DataFrame, *keys: str) -> DataFrame:
+    """Units and net sales per transaction within `keys`: the grain at which a
+    distinct transaction count can still be rolled up.  Lines of a basket
+    collapse here, so the grouping-set expansion runs on far fewer rows."""
+    return sales.groupBy(*keys, "transaction_id").agg(_units().alias("units"), F.sum("net_amount").alias("net"))
+
+
 def rollup_geography(sales: DataFrame, stores: DataFrame) -> DataFrame:
     states = broadcast_bounded(stores.dropDuplicates(["store_id"]).select("store_id", "state_code"))
-    s = sales.join(states, "store_id", "left")
+    s = per_transaction(sales, "store_id").join(states, "store_id", "left")
     return s.rollup("state_code", "store_id").agg(
-        _level("state_code", "store_id").alias("rollup_level"), _units().alias("units"),
-        F.sum("net_amount").alias("net_sales"), F.count_distinct("transaction_id").alias("transactions")
+        _level("state_code", "store_id").alias("rollup_level"), F.sum("units").alias("units"),
+        F.sum("net").cast("decimal(28,2)").alias("net_sales"), F.count_distinct("transaction_id").alias("transactions")
     ).select("state_code", "store_id", "rollup_level", "units", "net_sales", "transactions")
 
 
@@ -66,10 +74,11 @@ def sales_rollup_product(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rollup_calendar(sales: DataFrame) -> DataFrame:
-    s = sales.withColumn("year", F.year("sale_date")).withColumn("month", F.month("sale_date"))
+    s = per_transaction(sales.withColumn("year", F.year("sale_date")).withColumn("month", F.month("sale_date")),
+                        "year", "month")
     return s.rollup("year", "month").agg(
-        _level("year", "month").alias("rollup_level"), _units().alias("units"),
-        F.sum("net_amount").alias("net_sales"), F.count_distinct("transaction_id").alias("transactions"))
+        _level("year", "month").alias("rollup_level"), F.sum("units").alias("units"),
+        F.sum("net").cast("decimal(28,2)").alias("net_sales"), F.count_distinct("transaction_id").alias("transactions"))
 
 
 def sales_rollup_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
