@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.calendar import minute_of_day
 from tillhouse.functions.keys import NO_PROMOTION, UNKNOWN_KEY
 from tillhouse.operators.history import latest_values
-from tillhouse.operators.joins import broadcast_bounded, join_as_of
+from tillhouse.operators.joins import broadcast_bounded, join_as_of, lookup_or_unknown
 from tillhouse.plans.dims import product_history, vendor_history
 
 SALES_COLUMNS = ["transaction_id", "line_no", "sale_date", "minute_of_day", "store_id",
@@ -72,11 +72,9 @@ def net_amount(gross: str = "gross_amount", rate: str = "discount_rate"):
 def resolve_scans(scans: DataFrame, product_changes: DataFrame) -> DataFrame:
     """Scan lines with sale_date, minute_of_day and product_id (-1 when unknown)."""
     barcodes = broadcast_bounded(product_barcodes(product_changes))
-    return (scans
-            .withColumn("sale_date", F.to_date("scan_ts"))
-            .withColumn("minute_of_day", minute_of_day("scan_ts"))
-            .join(barcodes, "barcode", "left")
-            .withColumn("product_id", F.coalesce("product_id", F.lit(UNKNOWN_KEY).cast("bigint"))))
+    lines = (scans.withColumn("sale_date", F.to_date("scan_ts"))
+             .withColumn("minute_of_day", minute_of_day("scan_ts")))
+    return lookup_or_unknown(lines, barcodes, "barcode", "product_id", UNKNOWN_KEY)
 
 
 def key_sales(lines: DataFrame, product_changes: DataFrame, promotions: DataFrame,

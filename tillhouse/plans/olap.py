@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.calendar import month_start
 from tillhouse.functions.keys import NO_PROMOTION, UNKNOWN_KEY
 from tillhouse.operators.joins import broadcast_bounded
+from tillhouse.operators.olap import cube_levels, drill_across, rollup_levels
 from tillhouse.operators.spine import date_bounds, months_for
 from tillhouse.plans.context import Warehouse
 
@@ -25,14 +26,6 @@ def _units():
     return F.sum(F.col("quantity").cast("bigint"))
 
 
-def _level(*cols: str):
-    level = None
-    for c in cols:
-        g = F.grouping(c).cast("int")
-        level = g if level is None else level + g
-    return level
-
-
 def per_transaction(sales: DataFrame, *keys: str) -> DataFrame:
     """Units and net sales per transaction within `keys`: the grain at which a
     distinct transaction count can still be rolled up.  Lines of a basket
@@ -43,10 +36,9 @@ def per_transaction(sales: DataFrame, *keys: str) -> DataFrame:
 def rollup_geography(sales: DataFrame, stores: DataFrame) -> DataFrame:
     states = broadcast_bounded(stores.dropDuplicates(["store_id"]).select("store_id", "state_code"))
     s = per_transaction(sales, "store_id").join(states, "store_id", "left")
-    return s.rollup("state_code", "store_id").agg(
-        _level("state_code", "store_id").alias("rollup_level"), F.sum("units").alias("units"),
-        F.sum("net").cast("decimal(28,2)").alias("net_sales"), F.count_distinct("transaction_id").alias("transactions")
-    ).select("state_code", "store_id", "rollup_level", "units", "net_sales", "transactions")
+    return rollup_levels(s, ["state_code", "store_id"], [
+        F.sum("units").alias("units"), F.sum("net").cast("decimal(28,2)").alias("net_sales"),
+        F.count_distinct("transaction_id").alias("transactions")])
 
 
 def sales_rollup_geography(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -61,10 +53,9 @@ def rollup_product(sales: DataFrame, departments: DataFrame) -> DataFrame:
     dept = broadcast_bounded(departments)
     p = per_product.join(dept, "product_id", "left").withColumn(
         "department_id", F.when(F.col("product_id") != UNKNOWN_KEY, F.col("department_id")))
-    return p.rollup("department_id", "product_id").agg(
-        _level("department_id", "product_id").alias("rollup_level"),
+    return rollup_levels(p, ["department_id", "product_id"], [
         F.sum("units").alias("units"), F.sum("net").cast("decimal(28,2)").alias("net_sales"),
-        F.sum("disc").cast("decimal(28,2)").alias("discount"))
+        F.sum("disc").cast("decimal(28,2)").alias("discount")])
 
 
 def sales_rollup_product(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -76,9 +67,9 @@ def sales_rollup_product(spark: SparkSession, source_dir: str) -> DataFrame:
 def rollup_calendar(sales: DataFrame) -> DataFrame:
     s = per_transaction(sales.withColumn("year", F.year("sale_date")).withColumn("month", F.month("sale_date")),
                         "year", "month")
-    return s.rollup("year", "month").agg(
-        _level("year", "month").alias("rollup_level"), F.sum("units").alias("units"),
-        F.sum("net").cast("decimal(28,2)").alias("net_sales"), F.count_distinct("transaction_id").alias("transactions"))
+    return rollup_levels(s, ["year", "month"], [
+        F.sum("units").alias("units"), F.sum("net").cast("decimal(28,2)").alias("net_sales"),
+        F.count_distinct("transaction_id").alias("transactions")])
 
 
 def sales_rollup_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -97,11 +88,9 @@ def cube_department_promotion_year(sales: DataFrame, departments: DataFrame,
          .withColumn("department_id", F.when(F.col("product_id") != UNKNOWN_KEY, F.col("department_id")))
          .withColumn("promotion_type", F.when(F.col("promotion_id") == NO_PROMOTION, F.lit("none"))
                      .otherwise(F.col("promotion_type"))))
-    g = F.grouping_id("department_id", "promotion_type", "year").cast("int")
-    return b.cube("department_id", "promotion_type", "year").agg(
-        g.alias("grouping_level"), F.sum("units").alias("units"),
-        F.sum("net").cast("decimal(28,2)").alias("net_sales"),
-        F.sum("disc").cast("decimal(28,2)").alias("discount"))
+    return cube_levels(b, ["department_id", "promotion_type", "year"], [
+        F.sum("units").alias("units"), F.sum("net").cast("decimal(28,2)").alias("net_sales"),
+        F.sum("disc").cast("decimal(28,2)").alias("discount")])
 
 
 def sales_cube_department_promotion_year(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -119,14 +108,12 @@ def bought_vs_sold(purchases: DataFrame, sales: DataFrame) -> DataFrame:
     sold = (sales.filter(F.col("product_id") != UNKNOWN_KEY)
             .withColumn("month", month_start("sale_date")).groupBy("product_id", "month")
             .agg(_units().alias("units_sold"), F.sum("net_amount").alias("net_sales")))
-    out = bought.join(sold, ["product_id", "month"], "full_outer")
     zero = F.lit(0).cast("bigint")
     money = F.lit(0).cast("decimal(28,2)")
-    return out.select(
-        "product_id", "month", F.coalesce("units_bought", zero).alias("units_bought"),
-        F.coalesce("cost", money).cast("decimal(28,2)").alias("cost"),
-        F.coalesce("units_sold", zero).alias("units_sold"),
-        F.coalesce("net_sales", money).cast("decimal(28,2)").alias("net_sales"))
+    out = drill_across([bought, sold], ["product_id", "month"],
+                       {"units_bought": zero, "cost": money, "units_sold": zero, "net_sales": money})
+    return out.select("product_id", "month", "units_bought", F.col("cost").cast("decimal(28,2)").alias("cost"),
+                      "units_sold", F.col("net_sales").cast("decimal(28,2)").alias("net_sales"))
 
 
 def bought_vs_sold_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
