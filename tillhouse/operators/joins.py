@@ -16,10 +16,13 @@ def broadcast_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
 
     Beyond the bound the frame is returned unhinted and Spark shuffles both
     sides (sort-merge join, split by adaptive execution if a key is skewed).
-    The count stops at max_rows + 1, so the check costs little on big inputs.
+    The checked frame is cached, so the count's work is not repeated by the
+    join, and jobs of one session building the same dimension share it.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
+    small = df.cache()
+    if small.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(small)
+    small.unpersist()
     return df
 
 

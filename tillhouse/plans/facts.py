@@ -28,15 +28,18 @@ PURCHASE_COLUMNS = ["order_id", "line_no", "store_id", "vendor_id", "vendor_vers
 OVERTIME_COLUMNS = ["employee_id", "work_date", "home_store_id", "hours", "entries"]
 
 
-def distinct_lines(df: DataFrame, key: list[str]) -> DataFrame:
-    """One row per natural key.
-
-    Rows repeating a natural key are copies that agree in every column, so a
-    plain distinct keeps exactly one per key.  Unlike de-duplicating on the key
-    alone (which must carry the other columns through `first`, a sort-based
-    aggregate), distinct is a hash aggregate with map-side combining, and
-    column pruning still applies: only the columns a job uses are compared.
+def distinct_lines(df: DataFrame, key: list[str], columns: list[str] | None = None) -> DataFrame:
+    """One row per natural key, keeping `columns` (all by default).
+
+    Rows repeating a natural key are copies of one record, so a distinct over
+    the key and the columns a job uses keeps exactly one per key.  Unlike
+    de-duplicating on the key alone (which must carry the other columns
+    through `first`, a sort-based aggregate), distinct is a hash aggregate with
+    map-side combining.  Projecting first also leaves out delivery metadata
+    such as the export time, which a re-delivered copy may not share.
     """
+    if columns is not None:
+        df = df.select(*dict.fromkeys([*key, *columns]))
     return df.distinct()
 
 
@@ -100,10 +103,21 @@ def key_sales(lines: DataFrame, product_changes: DataFrame, promotions: DataFram
         net.alias("net_amount"))
 
 
+SCAN_KEY = ["transaction_id", "line_no"]
+# Scan columns the sales fact is built from (the export time is delivery metadata).
+SCAN_FACT_COLUMNS = ["store_id", "channel_id", "employee_id", "scan_ts", "barcode", "quantity", "gross_amount",
+                     "discount_rate"]
+
+
+def scan_lines(pos_scans: DataFrame) -> DataFrame:
+    """Distinct scan lines with the columns the sales fact needs."""
+    return distinct_lines(pos_scans, SCAN_KEY, SCAN_FACT_COLUMNS)
+
+
 def sales_fact(pos_scans: DataFrame, product_changes: DataFrame, promotions: DataFrame,
                products: DataFrame | None = None) -> DataFrame:
     """The sales fact: one row per distinct scan line, keyed and priced."""
-    lines = resolve_scans(distinct_lines(pos_scans, ["transaction_id", "line_no"]), product_changes)
+    lines = resolve_scans(scan_lines(pos_scans), product_changes)
     return key_sales(lines, product_changes, promotions, products)
 
 

@@ -21,7 +21,7 @@ from tillhouse.functions.calendar import month_start
 from tillhouse.functions.keys import UNKNOWN_KEY
 from tillhouse.operators.history import apply_change_batch
 from tillhouse.plans import dims
-from tillhouse.plans.facts import (SALES_COLUMNS, distinct_lines, key_sales, product_barcodes,
+from tillhouse.plans.facts import (SALES_COLUMNS, key_sales, product_barcodes,
                                    resolve_scans)
 from tillhouse.sinks import read_stored, rewrite_partitions, staging_path, table_exists, write_full
 
@@ -301,9 +301,6 @@ def stored_sales_fact(spark: SparkSession, target: str) -> DataFrame:
     return read_stored(spark, f"{target.rstrip('/')}/fact", STORED_SALES).select(*SALES_COLUMNS)
 
 
-def full_scan_lines(scans: DataFrame) -> DataFrame:
-    return distinct_lines(scans, ["transaction_id", "line_no"])
-
 
 def incremental_scan_load(spark: SparkSession, source_dir: str, batches_per_commit: int = 92) -> DataFrame:
     """Load scan lines day batch by day batch into a new stored sales fact and

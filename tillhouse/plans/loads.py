@@ -16,8 +16,8 @@ from tillhouse.functions.keys import UNKNOWN_KEY
 from tillhouse.plans import dims, hr
 from tillhouse.plans.context import Warehouse
 from tillhouse.plans.facts import (OVERTIME_COLUMNS, PURCHASE_COLUMNS, SALES_COLUMNS,
-                                   distinct_lines, key_sales, overtime_rejects, purchase_fact,
-                                   resolve_scans)
+                                   key_sales, overtime_rejects, purchase_fact, resolve_scans,
+                                   scan_lines)
 from tillhouse.session import target_dir
 from tillhouse.sinks import read_stored, write_full
 
@@ -120,7 +120,7 @@ def build_hr_code_dim(spark: SparkSession, source_dir: str) -> DataFrame:
 def stored_sales(wh: Warehouse, product_versions: DataFrame | None = None) -> DataFrame:
     """Sales fact rows as stored: with the scanned bar code (a degenerate
     dimension, kept so lines can be re-resolved) and the sale month."""
-    lines = resolve_scans(distinct_lines(wh.src.pos_scans, ["transaction_id", "line_no"]),
+    lines = resolve_scans(scan_lines(wh.src.pos_scans),
                           wh.src.product_changes)
     versions = wh.product_versions if product_versions is None else product_versions
     keyed = key_sales(lines, wh.src.product_changes, wh.src.promotions, versions)

@@ -141,9 +141,9 @@ def promotion_performance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def scan_promotion_match(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per product and day with sales of a known product: the promotion the sales belong to."""
-    from tillhouse.plans.facts import distinct_lines, resolve_scans
+    from tillhouse.plans.facts import resolve_scans, scan_lines
     wh = Warehouse(spark, source_dir)
-    lines = resolve_scans(distinct_lines(wh.src.pos_scans, ["transaction_id", "line_no"]),
+    lines = resolve_scans(scan_lines(wh.src.pos_scans),
                           wh.src.product_changes)
     days = (lines.filter(F.col("product_id") != UNKNOWN_KEY)
             .select("product_id", "sale_date").distinct())
