@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import join_as_of
 from tillhouse.plans import dims

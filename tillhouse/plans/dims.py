@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import DAY_PARTS, day_part, iso_weekday
 from tillhouse.functions.keys import NO_PROMOTION, UNKNOWN_KEY, yyyymmdd
-from tillhouse.operators.history import build_history, unknown_member
+from tillhouse.operators.history import build_history
 
 PRODUCT_COLUMNS = ["product_version_key", "product_id", "version_no", "valid_from", "valid_to",
                    "is_current", "brand", "product_name", "barcode", "department_id",
@@ -133,4 +133,4 @@ def day_part_names() -> list[str]:
 
 
 __all__ = ["product_history", "vendor_history", "staff_history", "device_history", "store_dim",
-           "promotion_dim", "date_dim", "time_of_day_dim", "calendar_range", "unknown_member"]
+           "promotion_dim", "date_dim", "time_of_day_dim", "calendar_range"]
