@@ -15,12 +15,34 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+# Rows per written file; large partitions split into files of about this many rows.
+MAX_RECORDS_PER_FILE = 5_000_000
+
+
+def spread(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Shuffle rows so each task writes one table partition, split over a
+    number of tasks that grows with the session's shuffle partitions.
+
+    Without it every task writes a file into every partition it holds rows
+    of (tasks x months files); with it each month is written by about
+    shuffle_partitions / 24 tasks, so file counts stay proportional to the
+    work and no single task writes a whole month.
+    """
+    buckets = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")) // 24)
+    salt = F.pmod(F.xxhash64(*df.columns), F.lit(buckets))
+    return df.repartition(*[F.col(c) for c in partition_by], salt)
+
+
 def write_full(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the whole table at `path` (all partitions)."""
-    w = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    if partition_by:
+        df = spread(df, partition_by)
+    w = (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE))
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -43,10 +65,10 @@ def rewrite_partitions(spark: SparkSession, contents: DataFrame, target: str,
     `contents` must hold the complete new rows of every partition it touches.
     """
     stage = staging_path(target)
-    contents.write.mode("overwrite").partitionBy(*partition_by).parquet(stage)
+    spread(contents, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(stage)
     staged = read_stored(spark, stage, schema)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(target))
+     .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(*partition_by).parquet(target))
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
