@@ -208,9 +208,8 @@ def hr_audit(wh: Warehouse) -> DataFrame:
 
 def hr_load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reconcile each HR source; fails when the classes do not add up."""
-    wh = Warehouse(spark, source_dir)
-    rows = hr.check_audit(hr_audit(wh))
-    return spark.createDataFrame(rows, hr_audit(wh).schema)
+    audit = hr_audit(Warehouse(spark, source_dir))
+    return spark.createDataFrame(hr.check_audit(audit), audit.schema)
 
 
 # The nightly refresh ----------------------------------------------------------

@@ -104,7 +104,7 @@ LATE_STORED = "store_id BIGINT, transaction_id BIGINT, line_no INT"
 
 
 def hourly_store_sales(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                       files_per_batch: int = 64) -> DataFrame:
+                       files_per_batch: int = 64, close_open_windows: bool = True) -> DataFrame:
     """Hourly sales per store from the scan stream; too-late lines go to a side table.
 
     A line counts when it is delivered at most 48 hours after its scan.  The
@@ -113,8 +113,9 @@ def hourly_store_sales(spark: SparkSession, landing: str, target: str, checkpoin
     accepted line can still reach it.  Copies of a line share its scan_ts, so
     de-duplication on (line, scan_ts) forgets keys once the watermark passes.
     Lines beyond the allowance are stored, once each, in `<target>/too_late`.
-    When the landed input is exhausted the windows still open are closed from
-    the landed lines, as a final watermark at the end of a bounded input would.
+    With `close_open_windows` (a bounded input that has ended) the windows
+    still open are closed from the tail of the landed lines, as a final
+    watermark would; a continuously running stream leaves them to the next run.
     """
     raw = priced_lines(scan_stream(spark, landing, files_per_batch))
     closed_path, late_path = f"{target}/closed", f"{target}/too_late"
@@ -131,9 +132,17 @@ def hourly_store_sales(spark: SparkSession, landing: str, target: str, checkpoin
     q1.awaitTermination()
     q2.awaitTermination()
     closed = read_stored(spark, closed_path, HOURLY_STORED)
-    landed = priced_lines(spark.read.schema(SCHEMAS["pos_scans"]).parquet(landing))
-    final = hourly(landed.filter(_delay_us() <= F.lit(LATENESS_US)).dropDuplicates(["transaction_id", "line_no"]))
-    still_open = final.join(closed.select("store_id", "window_start"), ["store_id", "window_start"], "left_anti")
+    if not close_open_windows:
+        return closed
+    # The watermark evicts every store's windows ending at or before it, so a
+    # window still open ends after the latest closed one and holds only lines
+    # scanned from that end on: the flush reads just that tail of the input.
+    last_end = closed.agg(F.max("window_end")).first()[0]
+    landed = spark.read.schema(SCHEMAS["pos_scans"]).parquet(landing)
+    if last_end is not None:
+        landed = landed.filter(F.col("scan_ts") >= F.lit(last_end))
+    tail = priced_lines(landed).filter(_delay_us() <= F.lit(LATENESS_US)).dropDuplicates(["transaction_id", "line_no"])
+    still_open = hourly(tail).join(closed.select("store_id", "window_start"), ["store_id", "window_start"], "left_anti")
     flushed_path = f"{target}/flushed"
     still_open.write.mode("overwrite").parquet(flushed_path)
     return closed.unionByName(read_stored(spark, flushed_path, HOURLY_STORED))
