@@ -151,7 +151,7 @@ def classify_overtime(overtime_rows: DataFrame, staff_changes: DataFrame) -> Dat
     hours_out_of_range (not in (0, 24]), unknown_employee.
     """
     rows = distinct_lines(overtime_rows, ["workbook", "sheet", "row_no"])
-    known = staff_changes.select("employee_id").distinct().withColumn("_known", F.lit(True))
+    known = broadcast_bounded(staff_changes.select("employee_id").distinct().withColumn("_known", F.lit(True)))
     rows = rows.join(known, "employee_id", "left")
     reason = (F.when(F.col("employee_id").isNull() | F.col("work_date").isNull()
                      | F.col("hours").isNull(), "missing_value")
@@ -168,7 +168,7 @@ def overtime_fact(overtime_rows: DataFrame, staff_changes: DataFrame,
     accepted = classified.filter(F.col("reject_reason").isNull())
     daily = (accepted.groupBy("employee_id", "work_date")
              .agg(F.sum("hours").alias("hours"), F.count("*").alias("entries")))
-    return daily.join(home_stores(staff_changes), "employee_id", "left").select(*OVERTIME_COLUMNS)
+    return daily.join(broadcast_bounded(home_stores(staff_changes)), "employee_id", "left").select(*OVERTIME_COLUMNS)
 
 
 def overtime_rejects(classified: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import code_text, decimal_text, digits_id, iso_date
+from tillhouse.operators.joins import broadcast_bounded
 from tillhouse.plans.facts import home_stores
 
 LINE_KEY = ["source_file", "line_no"]
@@ -90,8 +91,8 @@ def classify(rows: DataFrame, staff_changes: DataFrame, spec: HrExport) -> DataF
     pick = F.min if spec.keep == "first" else F.max
     winners = (valid.groupBy("p_employee_id", "p_date")
                .agg(pick(F.struct(*LINE_KEY)).alias("_win"), F.count("*").alias("entries")))
-    known = (staff_changes.select(F.col("employee_id").alias("p_employee_id")).distinct()
-             .withColumn("_known", F.lit(True)))
+    known = broadcast_bounded(staff_changes.select(F.col("employee_id").alias("p_employee_id")).distinct()
+                              .withColumn("_known", F.lit(True)))
     matched = (valid.join(winners, ["p_employee_id", "p_date"])
                .join(known, "p_employee_id", "left"))
     is_winner = (F.col("_win.source_file") == F.col("source_file")) & (F.col("_win.line_no") == F.col("line_no"))
@@ -113,7 +114,7 @@ def loaded_fact(classified: DataFrame, staff_changes: DataFrame, spec: HrExport)
     out = loaded.select(
         F.col("p_employee_id").alias("employee_id"), F.col("p_date").alias(spec.date_field),
         *[F.col(f"p_{name}").alias(name) for name in spec.parsed], *LINE_KEY)
-    out = out.join(home_stores(staff_changes), "employee_id", "left")
+    out = out.join(broadcast_bounded(home_stores(staff_changes)), "employee_id", "left")
     return out.select("employee_id", spec.date_field, *spec.parsed, "home_store_id", *LINE_KEY)
 
 

@@ -20,6 +20,7 @@ from pyspark.sql.types import IntegerType, StructType
 from tillhouse.functions.calendar import month_start
 from tillhouse.functions.keys import UNKNOWN_KEY
 from tillhouse.operators.history import apply_change_batch
+from tillhouse.operators.joins import broadcast_bounded
 from tillhouse.plans import dims
 from tillhouse.plans.facts import (SALES_COLUMNS, key_sales, product_barcodes,
                                    resolve_scans)
@@ -216,7 +217,7 @@ def rekey_sales(spark: SparkSession, fact_path: str, products: HistoryStore, bat
     keep = current.join(hit, ["transaction_id", "line_no"], "left_anti")
     redo = current.join(hit, ["transaction_id", "line_no"], "left_semi")
     barcodes = product_barcodes(log)
-    redo = (redo.drop("product_id").join(F.broadcast(barcodes), "barcode", "left")
+    redo = (redo.drop("product_id").join(broadcast_bounded(barcodes), "barcode", "left")
             .withColumn("product_id", F.coalesce("product_id", F.lit(UNKNOWN_KEY).cast("bigint"))))
     rekeyed = key_sales(redo.select("transaction_id", "line_no", "sale_date", "minute_of_day", "store_id",
                                     "channel_id", "employee_id", "product_id", "quantity", "gross_amount",
