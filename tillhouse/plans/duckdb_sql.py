@@ -821,7 +821,13 @@ SELECT CAST(m AS INTEGER) AS minute_of_day, CAST(m // 60 AS INTEGER) AS hour, CA
        CASE WHEN m < 360 THEN 'night' WHEN m < 720 THEN 'morning' WHEN m < 1080 THEN 'afternoon' ELSE 'evening' END AS day_part
 FROM range(0, 1440) t(m)"""
 
+STREAM_TOO_LATE_LINES = """
+SELECT store_id, count(*) AS too_late_lines
+FROM (SELECT DISTINCT transaction_id, line_no, store_id, scan_ts, exported_at FROM pos_scans)
+WHERE exported_at - scan_ts > INTERVAL 48 HOUR GROUP BY store_id"""
+
 ORACLES.update({
+    "stream_too_late_lines": STREAM_TOO_LATE_LINES,
     "sales_rebrand_effect": SALES_REBRAND_EFFECT,
     "vendor_change_impact": VENDOR_CHANGE_IMPACT,
     "overtime_marital_change_effect": OVERTIME_MARITAL_CHANGE_EFFECT,
