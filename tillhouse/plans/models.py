@@ -163,8 +163,9 @@ def demand_backtest(grid: DataFrame, last_day: dt.date, horizon: int = 28) -> di
     test = (grid.filter(F.col("sale_date") > F.lit(cut)).withColumn("iso_weekday", iso_weekday("sale_date"))
             .join(model, ["product_id", "iso_weekday"], "left").join(base, ["product_id", "iso_weekday"], "left"))
     row = test.agg(
-        (F.sum(F.abs(F.col("units") - F.coalesce("forecast_units", F.lit(0.0)))) / F.sum("units")).alias("model"),
-        (F.sum(F.abs(F.col("units") - F.coalesce("baseline", F.lit(0.0)))) / F.sum("units")).alias("baseline")).first()
+        F.try_divide(F.sum(F.abs(F.col("units") - F.coalesce("forecast_units", F.lit(0.0)))), F.sum("units")).alias("model"),
+        F.try_divide(F.sum(F.abs(F.col("units") - F.coalesce("baseline", F.lit(0.0)))), F.sum("units")).alias("baseline")
+    ).first()
     return row.asDict()
 
 
