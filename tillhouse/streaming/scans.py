@@ -27,8 +27,21 @@ STORED = (
     "net_amount DECIMAL(18,2), sale_month DATE")
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session chose a provider:
+    de-duplication state grows with every key seen and belongs on disk."""
+    current = spark.conf.get(STATE_PROVIDER, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_PROVIDER, ROCKSDB)
+
+
 def scan_stream(spark: SparkSession, landing: str, files_per_batch: int = 64) -> DataFrame:
     """Scan lines of the files landing in `landing`, with the declared schema."""
+    use_rocksdb_state(spark)
     return (spark.readStream.schema(SCHEMAS["pos_scans"]).option("maxFilesPerTrigger", files_per_batch)
             .parquet(landing))
 
