@@ -8,6 +8,8 @@ the same sources leaves the stored table unchanged.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -214,43 +216,46 @@ def hr_load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # The nightly refresh ----------------------------------------------------------
 
-def nightly_warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+def nightly_warehouse_refresh(spark: SparkSession, source_dir: str, parallel_writes: int = 4) -> DataFrame:
     """Rebuild every dimension, fact and quarantine table and report rows written.
 
-    The HR audit runs first and stops the refresh on a mismatch; dimensions are
-    written before the facts that key on them, and facts are keyed against the
-    stored dimensions just written.
+    The HR audit runs first and stops the refresh on a mismatch.  Dimensions
+    are written first, then the facts, keyed against the stored dimensions
+    just written, then the quarantines.  Within each stage the targets are
+    independent, so their jobs are submitted from several threads and share
+    the cluster instead of queueing behind each other.
     """
     wh = Warehouse(spark, source_dir)
     hr.check_audit(hr_audit(wh))
-    counts: list[tuple[str, int]] = []
 
-    def put(name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    def put(name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> tuple[str, DataFrame, int]:
         path = target_dir(spark, source_dir, name)
         write_full(df, path, partition_by)
         stored = read_stored(spark, path, df.schema)
-        counts.append((name, stored.count()))
-        return stored
-
-    put("dim_date", date_dim_for(wh))
-    put("dim_time_of_day", dims.time_of_day_dim(spark))
-    put("dim_store", dims.store_dim(wh.src.stores))
-    put("dim_promotion", dims.promotion_dim(wh.src.promotions))
-    put("dim_hr_code", hr_codes(wh))
-    products = put("dim_product", wh.products)
-    vendors = put("dim_vendor", wh.vendors)
-    put("dim_staff", wh.staff)
-    put("dim_device", wh.devices)
-    product_versions = products.filter(F.col("product_id") != UNKNOWN_KEY)
-    vendor_versions = vendors.filter(F.col("vendor_id") != UNKNOWN_KEY)
-    put("fact_sales", stored_sales(wh, product_versions), ("sale_month",))
+        return name, stored, stored.count()
+
+    def stage(targets: list[tuple]) -> dict[str, tuple[DataFrame, int]]:
+        with ThreadPoolExecutor(max_workers=parallel_writes) as pool:
+            done = list(pool.map(lambda t: put(*t), targets))
+        return {name: (stored, n) for name, stored, n in done}
+
+    dims_written = stage([
+        ("dim_date", date_dim_for(wh)), ("dim_time_of_day", dims.time_of_day_dim(spark)),
+        ("dim_store", dims.store_dim(wh.src.stores)), ("dim_promotion", dims.promotion_dim(wh.src.promotions)),
+        ("dim_hr_code", hr_codes(wh)), ("dim_product", wh.products), ("dim_vendor", wh.vendors),
+        ("dim_staff", wh.staff), ("dim_device", wh.devices)])
+    product_versions = dims_written["dim_product"][0].filter(F.col("product_id") != UNKNOWN_KEY)
+    vendor_versions = dims_written["dim_vendor"][0].filter(F.col("vendor_id") != UNKNOWN_KEY)
     purchases = purchase_fact(wh.src.purchase_lines, wh.src.vendor_changes, vendor_versions)
-    put("fact_purchase", purchases.withColumn("order_month", month_start("order_date")), ("order_month",))
-    put("fact_overtime", wh.overtime.withColumn("work_month", month_start("work_date")), ("work_month",))
-    put("fact_absence", wh.absence)
-    put("fact_misconduct", wh.misconduct)
-    put("quarantine_overtime", overtime_rejects(wh.overtime_classified))
-    put("quarantine_absence", hr.quarantine(wh.absence_classified, hr.absence_export()))
-    put("quarantine_misconduct", hr.quarantine(wh.misconduct_classified, hr.misconduct_export(),
-                                               ["employee_id", "incident_date", "misconduct_type", "decision"]))
+    facts_written = stage([
+        ("fact_sales", stored_sales(wh, product_versions), ("sale_month",)),
+        ("fact_purchase", purchases.withColumn("order_month", month_start("order_date")), ("order_month",)),
+        ("fact_overtime", wh.overtime.withColumn("work_month", month_start("work_date")), ("work_month",)),
+        ("fact_absence", wh.absence), ("fact_misconduct", wh.misconduct)])
+    quarantines = stage([
+        ("quarantine_overtime", overtime_rejects(wh.overtime_classified)),
+        ("quarantine_absence", hr.quarantine(wh.absence_classified, hr.absence_export())),
+        ("quarantine_misconduct", hr.quarantine(wh.misconduct_classified, hr.misconduct_export(),
+                                                ["employee_id", "incident_date", "misconduct_type", "decision"]))])
+    counts = [(name, n) for written in (dims_written, facts_written, quarantines) for name, (_, n) in written.items()]
     return spark.createDataFrame(counts, "table_name string, rows_written bigint")
