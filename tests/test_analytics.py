@@ -132,3 +132,48 @@ def test_frequent_itemsets_equal_brute_force(spark):
             if n >= 0.1 * len(baskets_in):
                 want[",".join(map(str, combo))] = (size, n)
     assert got == want
+
+
+def test_split_overtime_entries_add_up(spark):
+    from tillhouse.plans.facts import classify_overtime, overtime_fact
+    from tillhouse.sources.tables import SCHEMAS
+    staff = spark.createDataFrame([(10, 1, D(2020, 1, 1), "x", 5, "single", D(2020, 1, 1))], SCHEMAS["staff_changes"])
+    rows = spark.createDataFrame(
+        [("w.xlsx", "S", 2, 10, D(2023, 1, 2), 1.5, None), ("w.xlsx", "S", 3, 10, D(2023, 1, 2), 2.0, "A"),
+         ("w.xlsx", "S", 3, 10, D(2023, 1, 2), 2.0, "A"), ("w.xlsx", "S", 4, 10, D(2023, 1, 3), 30.0, None),
+         ("w.xlsx", "S", 5, 99, D(2023, 1, 3), 2.0, None), ("w.xlsx", "S", 6, None, D(2023, 1, 3), 2.0, None)],
+        SCHEMAS["overtime_rows"])
+    fact = overtime_fact(rows, staff).collect()
+    assert [(r["work_date"], r["hours"], r["entries"], r["home_store_id"]) for r in fact] == [(D(2023, 1, 2), 3.5, 2, 5)]
+    reasons = {r["row_no"]: r["reject_reason"] for r in classify_overtime(rows, staff).collect()}
+    assert reasons == {2: None, 3: None, 4: "hours_out_of_range", 5: "unknown_employee", 6: "missing_value"}
+
+
+def test_lift_is_null_without_baseline(spark):
+    days = [D(2023, 1, d) for d in range(1, 4)]
+    grid = spark.createDataFrame([(1, d, 2) for d in days], "product_id bigint, sale_date date, units bigint")
+    promos = spark.createDataFrame([(9, "P", 1, "ad", D(2023, 1, 1), D(2023, 1, 4), Decimal("0"))],
+                                   "promotion_id bigint, promotion_code string, product_id bigint, promotion_type string, "
+                                   "start_date date, end_date date, discount_rate decimal(4,2)")
+    row = sales.promotion_lift(grid, promotion_days(promos)).first()
+    assert row["base_days"] == 0 and row["baseline_per_day"] is None and row["lift"] is None
+
+
+def test_clipped_comparison_rates(spark):
+    # The observed range starts ten days before the change: 20 units then, 270 in the 90 days from it.
+    versions = spark.createDataFrame(
+        [(1, 1, D(2022, 1, 1), D(2023, 1, 11), "A", "n", 10_000_000_000),
+         (1, 2, D(2023, 1, 11), None, "B", "n", 10_000_000_001)],
+        "product_id bigint, version_no int, valid_from date, valid_to date, brand string, product_name string, "
+        "product_version_key bigint")
+    lines = [(t, 1, 2, 0) for t in range(10)] + [(100 + t, 1, 3, 0) for t in range(90)]
+    s = sales_rows(spark, lines)
+    dates = [D(2023, 1, 1) + dt.timedelta(days=i) for i in range(10)] + \
+            [D(2023, 1, 11) + dt.timedelta(days=i) for i in range(90)]
+    mapping = spark.createDataFrame([(t, d) for t, d in zip([*range(10), *range(100, 190)], dates)],
+                                    "transaction_id bigint, day date")
+    s = s.join(mapping, "transaction_id").drop("sale_date").withColumnRenamed("day", "sale_date")
+    row = sales.rebrand_effect(s, versions, 90).first()
+    assert (row["days_before"], row["units_before"], row["units_per_day_before"]) == (10, 20, 2.0)
+    assert (row["days_after"], row["units_after"], row["units_per_day_after"]) == (90, 270, 3.0)
+    assert (row["old_brand"], row["new_brand"]) == ("A", "B")
