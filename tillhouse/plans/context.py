@@ -12,6 +12,7 @@ from tillhouse.functions.keys import UNKNOWN_KEY
 from tillhouse.operators.history import latest_values
 from tillhouse.operators.spine import date_bounds
 from tillhouse.plans import dims, facts, hr
+from tillhouse.plans.stored import fresh_stored_sales
 from tillhouse.sources.tables import Sources
 
 
@@ -76,6 +77,11 @@ class Warehouse:
     # Facts ----------------------------------------------------------------
     @cached_property
     def sales(self) -> DataFrame:
+        """The sales fact: the stored one when it was committed from these
+        extracts, else derived from them."""
+        stored = fresh_stored_sales(self.spark, self.source_dir)
+        if stored is not None:
+            return stored.select(*facts.SALES_COLUMNS)
         return facts.sales_fact(self.src.pos_scans, self.src.product_changes, self.src.promotions,
                                 self.product_versions)
 

@@ -17,17 +17,13 @@ from tillhouse.functions.calendar import month_start
 from tillhouse.functions.keys import UNKNOWN_KEY
 from tillhouse.plans import dims, hr
 from tillhouse.plans.context import Warehouse
+from tillhouse.plans.stored import SALES_STORED, mark_committed, mark_writing, sales_path, sales_stamp
 from tillhouse.plans.facts import (OVERTIME_COLUMNS, PURCHASE_COLUMNS, SALES_COLUMNS,
                                    key_sales, overtime_rejects, purchase_fact, resolve_scans,
                                    scan_lines)
 from tillhouse.session import target_dir
 from tillhouse.sinks import read_stored, write_full
 
-SALES_STORED = (
-    "transaction_id BIGINT, line_no INT, sale_date DATE, minute_of_day INT, store_id BIGINT, "
-    "channel_id BIGINT, employee_id BIGINT, product_id BIGINT, product_version_key BIGINT, "
-    "promotion_id BIGINT, quantity INT, gross_amount DECIMAL(18,2), discount_amount DECIMAL(18,2), "
-    "net_amount DECIMAL(18,2), barcode STRING, sale_month DATE")
 PURCHASE_STORED = (
     "order_id BIGINT, line_no INT, store_id BIGINT, vendor_id BIGINT, vendor_version_key BIGINT, "
     "product_id BIGINT, order_date DATE, delivery_date DATE, lead_days INT, delivery_status STRING, "
@@ -132,10 +128,14 @@ def stored_sales(wh: Warehouse, product_versions: DataFrame | None = None) -> Da
 
 
 def load_pos_scans(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Scan lines into the sales fact, partitioned by sale month."""
+    """Scan lines into the sales fact, partitioned by sale month; the commit
+    marker lets later reports over the same extracts read the stored fact."""
     wh = Warehouse(spark, source_dir)
-    path = target_dir(spark, source_dir, "fact_sales")
+    path = sales_path(spark, source_dir)
+    stamp = sales_stamp(spark, source_dir)
+    mark_writing(spark, path)
     write_full(stored_sales(wh), path, ["sale_month"])
+    mark_committed(spark, path, stamp)
     return read_stored(spark, path, SALES_STORED).select(*SALES_COLUMNS)
 
 
@@ -228,9 +228,15 @@ def nightly_warehouse_refresh(spark: SparkSession, source_dir: str, parallel_wri
     wh = Warehouse(spark, source_dir)
     hr.check_audit(hr_audit(wh))
 
+    sales_stamp_now = sales_stamp(spark, source_dir)
+
     def put(name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> tuple[str, DataFrame, int]:
         path = target_dir(spark, source_dir, name)
+        if name == "fact_sales":
+            mark_writing(spark, path)
         write_full(df, path, partition_by)
+        if name == "fact_sales":
+            mark_committed(spark, path, sales_stamp_now)
         stored = read_stored(spark, path, df.schema)
         return name, stored, stored.count()
 

@@ -7,6 +7,7 @@ silently retyping a column.
 
 from __future__ import annotations
 
+import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,6 +67,18 @@ NATURAL_KEYS: dict[str, list[str]] = {
 }
 
 
+def fingerprint(spark: SparkSession, folder: str, names: list[str]) -> str:
+    """Short digest of the files behind the named extracts (path, size and
+    modification time, from a file listing; no data is read)."""
+    paths = [f"{folder.rstrip('/')}/{n}.parquet" for n in names]
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+             .select("path", "length", "modificationTime").collect())
+    digest = hashlib.sha1()
+    for row in sorted(files, key=lambda r: r["path"]):
+        digest.update(f"{row['path']}|{row['length']}|{row['modificationTime']}\n".encode())
+    return digest.hexdigest()[:16]
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one extract `<folder>/<name>.parquet` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
