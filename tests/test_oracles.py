@@ -70,6 +70,7 @@ JOBS = {
     "store_monthly_scorecard": olap.store_monthly_scorecard,
     "build_hr_code_dim": loads.build_hr_code_dim,
     "build_time_of_day_dim": loads.build_time_of_day_dim,
+    "vendor_on_time_delivery": purchasing.vendor_on_time_delivery,
 }
 
 

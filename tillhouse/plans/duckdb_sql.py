@@ -826,7 +826,18 @@ SELECT store_id, count(*) AS too_late_lines
 FROM (SELECT DISTINCT transaction_id, line_no, store_id, scan_ts, exported_at FROM pos_scans)
 WHERE exported_at - scan_ts > INTERVAL 48 HOUR GROUP BY store_id"""
 
+VENDOR_ON_TIME_DELIVERY = _with(PURCHASE_FACT) + """
+SELECT vendor_id, CAST(date_trunc('month', order_date) AS DATE) AS order_month, count(*) AS lines,
+       count(*) FILTER (delivery_status = 'delivered') AS delivered_lines,
+       count(*) FILTER (delivery_status = 'delivered' AND lead_days <= 7) AS on_time_lines,
+       count(*) FILTER (delivery_status = 'open') AS open_lines,
+       CASE WHEN count(*) FILTER (delivery_status = 'delivered') > 0
+            THEN count(*) FILTER (delivery_status = 'delivered' AND lead_days <= 7)
+                 / count(*) FILTER (delivery_status = 'delivered') END AS on_time_share
+FROM purchases GROUP BY ALL"""
+
 ORACLES.update({
+    "vendor_on_time_delivery": VENDOR_ON_TIME_DELIVERY,
     "stream_too_late_lines": STREAM_TOO_LATE_LINES,
     "sales_rebrand_effect": SALES_REBRAND_EFFECT,
     "vendor_change_impact": VENDOR_CHANGE_IMPACT,

@@ -126,3 +126,21 @@ def uncertified_vendor_purchases(spark: SparkSession, source_dir: str) -> DataFr
     """Lines ordered from a vendor not certified, or not known to be, on the order date."""
     wh = Warehouse(spark, source_dir)
     return uncertified_lines(wh.purchases, wh.vendor_versions)
+
+
+def on_time_delivery(purchases: DataFrame, sla_days: int = 7) -> DataFrame:
+    """Per vendor and order month: lines, delivered lines, those delivered
+    within `sla_days` of the order, their share, and lines still open."""
+    delivered = F.col("delivery_status") == "delivered"
+    agg = (purchases.withColumn("order_month", F.trunc("order_date", "month"))
+           .groupBy("vendor_id", "order_month").agg(
+               F.count("*").alias("lines"), F.count_if(delivered).alias("delivered_lines"),
+               F.count_if(delivered & (F.col("lead_days") <= sla_days)).alias("on_time_lines"),
+               F.count_if(F.col("delivery_status") == "open").alias("open_lines")))
+    return agg.withColumn("on_time_share", F.when(F.col("delivered_lines") > 0,
+                                                  F.col("on_time_lines") / F.col("delivered_lines")))
+
+
+def vendor_on_time_delivery(spark: SparkSession, source_dir: str, sla_days: int = 7) -> DataFrame:
+    """Share of each vendor's delivered lines arriving within a week of the order, by order month."""
+    return on_time_delivery(Warehouse(spark, source_dir).purchases, sla_days)
