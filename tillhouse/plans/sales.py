@@ -19,7 +19,7 @@ from tillhouse.operators.joins import broadcast_bounded
 from tillhouse.operators.spine import date_bounds, dates_for
 from tillhouse.operators.windows import change_windows, per_day, sums_in_windows
 from tillhouse.plans.context import Warehouse
-from tillhouse.plans.facts import promotion_days, resolve_scans, scan_lines
+from tillhouse.plans.facts import promotion_days
 
 def zero_money():
     return F.lit(0).cast("decimal(28,2)")
@@ -142,9 +142,7 @@ def promotion_performance(spark: SparkSession, source_dir: str) -> DataFrame:
 def scan_promotion_match(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per product and day with sales of a known product: the promotion the sales belong to."""
     wh = Warehouse(spark, source_dir)
-    lines = resolve_scans(scan_lines(wh.src.pos_scans),
-                          wh.src.product_changes)
-    days = (lines.filter(F.col("product_id") != UNKNOWN_KEY)
+    days = (wh.sales.filter(F.col("product_id") != UNKNOWN_KEY)
             .select("product_id", "sale_date").distinct())
     promo = broadcast_bounded(promotion_days(wh.src.promotions).withColumnRenamed("day", "sale_date"))
     out = days.join(promo, ["product_id", "sale_date"], "left")
