@@ -71,6 +71,7 @@ JOBS = {
     "build_hr_code_dim": loads.build_hr_code_dim,
     "build_time_of_day_dim": loads.build_time_of_day_dim,
     "vendor_on_time_delivery": purchasing.vendor_on_time_delivery,
+    "promotion_cannibalisation": sales.promotion_cannibalisation,
 }
 
 

@@ -836,7 +836,37 @@ SELECT vendor_id, CAST(date_trunc('month', order_date) AS DATE) AS order_month,
                  / count(*) FILTER (delivery_status = 'delivered') END AS on_time_share
 FROM purchases GROUP BY ALL"""
 
+PROMOTION_CANNIBALISATION = _with(SALES_FACT, _DEPT) + """,
+r AS (SELECT min(sale_date) AS lo, max(sale_date) AS hi FROM sales),
+grid AS (SELECT p.product_id, CAST(unnest(generate_series(r.lo, r.hi, INTERVAL 1 DAY)) AS DATE) AS d
+         FROM (SELECT DISTINCT product_id FROM product_changes) p, r),
+pu AS (SELECT g.product_id, dept.department_id, g.d, COALESCE(sum(s.quantity), 0) AS u
+       FROM grid g JOIN dept USING (product_id) LEFT JOIN sales s ON s.product_id = g.product_id AND s.sale_date = g.d
+       GROUP BY ALL),
+pr AS (SELECT p.promotion_id, p.product_id, dept.department_id, p.promotion_type, p.start_date, p.end_date
+       FROM promotions p JOIN dept USING (product_id) WHERE p.end_date > p.start_date),
+covered AS (SELECT DISTINCT pr.department_id, pu.d FROM pr JOIN pu ON pu.product_id = pr.product_id
+            AND pu.d >= pr.start_date AND pu.d < pr.end_date),
+during AS (SELECT pr.promotion_id, count(DISTINCT own.d) AS promoted_days,
+                  sum(CASE WHEN other.product_id <> pr.product_id THEN other.u ELSE 0 END) AS other_units
+           FROM pr JOIN pu own ON own.product_id = pr.product_id AND own.d >= pr.start_date AND own.d < pr.end_date
+           JOIN pu other ON other.department_id = pr.department_id AND other.d = own.d
+           GROUP BY pr.promotion_id),
+base AS (SELECT pr.promotion_id, count(DISTINCT pu.d) AS base_days,
+                sum(CASE WHEN pu.product_id <> pr.product_id THEN pu.u ELSE 0 END) AS other_base
+         FROM pr JOIN pu ON pu.department_id = pr.department_id
+         WHERE NOT EXISTS (SELECT 1 FROM covered c WHERE c.department_id = pu.department_id AND c.d = pu.d)
+         GROUP BY pr.promotion_id)
+SELECT pr.promotion_id, pr.product_id, pr.department_id, pr.promotion_type, during.promoted_days,
+       CAST(during.other_units AS BIGINT) AS other_units, during.other_units / during.promoted_days AS other_per_day,
+       COALESCE(base.base_days, 0) AS base_days,
+       CASE WHEN COALESCE(base.base_days, 0) > 0 THEN base.other_base / base.base_days END AS other_per_base_day,
+       CASE WHEN COALESCE(base.base_days, 0) > 0 AND base.other_base > 0
+            THEN (during.other_units / during.promoted_days) / (base.other_base / base.base_days) - 1 END AS change
+FROM pr JOIN during USING (promotion_id) LEFT JOIN base USING (promotion_id)"""
+
 ORACLES.update({
+    "promotion_cannibalisation": PROMOTION_CANNIBALISATION,
     "vendor_on_time_delivery": VENDOR_ON_TIME_DELIVERY,
     "stream_too_late_lines": STREAM_TOO_LATE_LINES,
     "sales_rebrand_effect": SALES_REBRAND_EFFECT,

@@ -294,3 +294,53 @@ def cashier_month_sales(sales: DataFrame) -> DataFrame:
 def cashier_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales handled by each cashier per month (self-checkout left out)."""
     return cashier_month_sales(Warehouse(spark, source_dir).sales)
+
+
+# Promotions and the rest of the department ---------------------------------------
+
+def cannibalisation(grid: DataFrame, promotions: DataFrame, departments: DataFrame) -> DataFrame:
+    """Per promotion: units per day of the other products of the promoted
+    product's department on the promotion's days, against their units per day
+    on the department's days without any promotion.
+
+    Works on product-day units: department-day totals less the promoted
+    product's own units give the rest of the department, so no product pairs
+    are formed.
+    """
+    dept = broadcast_bounded(departments)
+    units = grid.join(dept, "product_id")
+    dept_day = units.groupBy("department_id", "sale_date").agg(F.sum("units").alias("dept_units"))
+    lo_hi = grid.agg(F.min("sale_date").alias("lo"), F.max("sale_date").alias("hi"))
+    promos = (promotions.dropDuplicates(["promotion_id"]).join(dept, "product_id")
+              .filter(F.col("end_date") > F.col("start_date")))
+    promo_days = promos.select("promotion_id", "product_id", "department_id",
+                               F.explode(F.sequence("start_date", F.date_sub("end_date", 1))).alias("sale_date"))
+    promo_days = promo_days.join(units.select("product_id", "sale_date", "units"), ["product_id", "sale_date"])
+    during = (promo_days.join(dept_day, ["department_id", "sale_date"])
+              .groupBy("promotion_id").agg(F.count("*").alias("promoted_days"),
+                                           F.sum(F.col("dept_units") - F.col("units")).alias("other_units")))
+    covered = promo_days.select("department_id", "sale_date").distinct()
+    base_days = dept_day.join(covered, ["department_id", "sale_date"], "left_anti")
+    base_product = units.join(base_days.select("department_id", "sale_date"), ["department_id", "sale_date"])
+    base_dept = base_days.groupBy("department_id").agg(F.count("*").alias("base_days"),
+                                                        F.sum("dept_units").alias("base_dept_units"))
+    base_own = base_product.groupBy("product_id").agg(F.sum("units").alias("base_own_units"))
+    out = (promos.select("promotion_id", "product_id", "department_id", "promotion_type")
+           .join(during, "promotion_id").join(base_dept, "department_id", "left").join(base_own, "product_id", "left"))
+    zero = F.lit(0).cast("bigint")
+    base_days_c = F.coalesce("base_days", zero)
+    other_base = F.coalesce("base_dept_units", zero) - F.coalesce("base_own_units", zero)
+    rate_during = F.col("other_units") / F.col("promoted_days")
+    rate_base = F.when(base_days_c > 0, other_base / base_days_c)
+    return out.select(
+        "promotion_id", "product_id", "department_id", "promotion_type", "promoted_days",
+        F.col("other_units").cast("bigint").alias("other_units"), rate_during.cast("double").alias("other_per_day"),
+        base_days_c.alias("base_days"), rate_base.cast("double").alias("other_per_base_day"),
+        F.when(rate_base > 0, rate_during / rate_base - 1).alias("change"))
+
+
+def promotion_cannibalisation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Do promotions draw sales from the rest of their department?"""
+    wh = Warehouse(spark, source_dir)
+    grid, _ = product_day_units(wh)
+    return cannibalisation(grid, wh.src.promotions, wh.product_departments)
