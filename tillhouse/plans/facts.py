@@ -81,9 +81,10 @@ def resolve_scans(scans: DataFrame, product_changes: DataFrame) -> DataFrame:
 
 
 def key_sales(lines: DataFrame, product_changes: DataFrame, promotions: DataFrame,
-              products: DataFrame | None = None) -> DataFrame:
+              products: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Key resolved scan lines: product version as of the sale date, winning
-    promotion of the product and day, discount and net amounts."""
+    promotion of the product and day, discount and net amounts; `keep` names
+    line columns carried along (such as the bar code for storage)."""
     if products is None:
         products = product_history(product_changes, with_unknown=False)
     versions = broadcast_bounded(products.filter(F.col("product_id") != UNKNOWN_KEY))
@@ -100,7 +101,7 @@ def key_sales(lines: DataFrame, product_changes: DataFrame, promotions: DataFram
         F.coalesce("promotion_id", F.lit(NO_PROMOTION).cast("bigint")).alias("promotion_id"),
         "quantity", "gross_amount",
         (F.col("gross_amount") - net).cast("decimal(18,2)").alias("discount_amount"),
-        net.alias("net_amount"))
+        net.alias("net_amount"), *keep)
 
 
 SCAN_KEY = ["transaction_id", "line_no"]

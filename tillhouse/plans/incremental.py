@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from tillhouse.functions.calendar import month_start
-from tillhouse.functions.keys import UNKNOWN_KEY
+from tillhouse.functions.keys import NO_PROMOTION, UNKNOWN_KEY
 from tillhouse.operators.history import apply_change_batch
-from tillhouse.operators.joins import broadcast_bounded
+from tillhouse.operators.joins import broadcast_bounded, join_as_of
 from tillhouse.plans import dims
-from tillhouse.plans.facts import (SALES_COLUMNS, key_sales, product_barcodes,
+from tillhouse.plans.facts import (SALES_COLUMNS, key_sales, product_barcodes, promotion_days,
                                    resolve_scans)
 from tillhouse.session import fresh_dir
 from tillhouse.sinks import read_stored, rewrite_partitions, staging_path, table_exists, write_full
@@ -183,9 +183,8 @@ def keyed_sales(scans: DataFrame, product_changes: DataFrame, promotions: DataFr
                 versions: DataFrame) -> DataFrame:
     """Scan lines keyed for storage: fact columns, bar code and sale month."""
     lines = resolve_scans(scans, product_changes)
-    keyed = key_sales(lines, product_changes, promotions, versions)
-    return (keyed.join(lines.select("transaction_id", "line_no", "barcode"), ["transaction_id", "line_no"])
-            .withColumn("sale_month", month_start("sale_date")))
+    keyed = key_sales(lines, product_changes, promotions, versions, keep=("barcode",))
+    return keyed.withColumn("sale_month", month_start("sale_date"))
 
 
 def rekey_sales(spark: SparkSession, fact_path: str, products: HistoryStore, batch: DataFrame,
@@ -215,16 +214,18 @@ def rekey_sales(spark: SparkSession, fact_path: str, products: HistoryStore, bat
            .filter(F.col("_p") | F.col("_b")).select("transaction_id", "line_no"))
     keep = current.join(hit, ["transaction_id", "line_no"], "left_anti")
     redo = current.join(hit, ["transaction_id", "line_no"], "left_semi")
-    barcodes = product_barcodes(log)
-    redo = (redo.drop("product_id").join(broadcast_bounded(barcodes), "barcode", "left")
+    barcodes = broadcast_bounded(product_barcodes(log))
+    redo = (redo.drop("product_id").join(barcodes, "barcode", "left")
             .withColumn("product_id", F.coalesce("product_id", F.lit(UNKNOWN_KEY).cast("bigint"))))
-    rekeyed = key_sales(redo.select("transaction_id", "line_no", "sale_date", "minute_of_day", "store_id",
-                                    "channel_id", "employee_id", "product_id", "quantity", "gross_amount",
-                                    F.lit(None).cast("decimal(4,2)").alias("discount_rate")),
-                        log, promotions, versions)
-    # Amounts do not depend on the product; keep the stored ones.
-    amounts = redo.select("transaction_id", "line_no", "discount_amount", "net_amount", "barcode", "sale_month")
-    rekeyed = rekeyed.drop("discount_amount", "net_amount").join(amounts, ["transaction_id", "line_no"])
+    # Amounts do not depend on the product: only the keys are recomputed.
+    rekeyed = join_as_of(redo.drop("product_version_key"), broadcast_bounded(versions), "product_id",
+                         "product_id", "sale_date", ["product_version_key"])
+    promo = broadcast_bounded(promotion_days(promotions).select(
+        "product_id", F.col("day").alias("sale_date"), "promotion_id"))
+    rekeyed = (rekeyed.withColumn("product_version_key",
+                                  F.coalesce("product_version_key", F.lit(UNKNOWN_KEY).cast("bigint")))
+               .drop("promotion_id").join(promo, ["product_id", "sale_date"], "left")
+               .withColumn("promotion_id", F.coalesce("promotion_id", F.lit(NO_PROMOTION).cast("bigint"))))
     rewrite_partitions(spark, keep.unionByName(rekeyed.select(*keep.columns)), fact_path,
                        ["sale_month"], STORED_SALES)
 

@@ -118,13 +118,10 @@ def build_hr_code_dim(spark: SparkSession, source_dir: str) -> DataFrame:
 def stored_sales(wh: Warehouse, product_versions: DataFrame | None = None) -> DataFrame:
     """Sales fact rows as stored: with the scanned bar code (a degenerate
     dimension, kept so lines can be re-resolved) and the sale month."""
-    lines = resolve_scans(scan_lines(wh.src.pos_scans),
-                          wh.src.product_changes)
+    lines = resolve_scans(scan_lines(wh.src.pos_scans), wh.src.product_changes)
     versions = wh.product_versions if product_versions is None else product_versions
-    keyed = key_sales(lines, wh.src.product_changes, wh.src.promotions, versions)
-    codes = lines.select("transaction_id", "line_no", "barcode")
-    return (keyed.join(codes, ["transaction_id", "line_no"])
-            .withColumn("sale_month", month_start("sale_date")))
+    keyed = key_sales(lines, wh.src.product_changes, wh.src.promotions, versions, keep=("barcode",))
+    return keyed.withColumn("sale_month", month_start("sale_date"))
 
 
 def load_pos_scans(spark: SparkSession, source_dir: str) -> DataFrame:
