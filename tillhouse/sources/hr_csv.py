@@ -36,7 +36,8 @@ def read_hr_csv(spark: SparkSession, root: str, columns: Sequence[str],
     to root), line_no (header = 1), the fields as text, and malformed.
 
     The parsed rows are landed as Parquet in `parsed_dir` (a new folder under
-    the warehouse folder by default) and read back.  Spark decides whether a
+    the warehouse folder by default) and read back; malformed lines are also
+    written to the quarantine folder `malformed_dir(parsed_dir)`.  Spark decides whether a
     line is malformed only while parsing every field; landing the parse once
     keeps that decision whatever columns a later query selects.
     """
@@ -60,4 +61,13 @@ def read_hr_csv(spark: SparkSession, root: str, columns: Sequence[str],
         *[F.when(~malformed, F.col(c)).alias(c) for c in columns], malformed.alias("malformed"))
     target = parsed_dir or fresh_dir(spark, "parsed_csv")
     parsed.write.mode("overwrite").parquet(target)
-    return spark.read.schema(parsed.schema).parquet(target)
+    landed = spark.read.schema(parsed.schema).parquet(target)
+    # Malformed lines are also kept apart, with their position, for review.
+    landed.filter("malformed").select("source_file", "line_no").write.mode("overwrite").parquet(
+        malformed_dir(target))
+    return landed
+
+
+def malformed_dir(parsed_dir: str) -> str:
+    """Where `read_hr_csv` quarantines the malformed lines of a read."""
+    return f"{parsed_dir.rstrip('/')}__malformed"
