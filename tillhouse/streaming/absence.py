@@ -72,7 +72,7 @@ def ingest_absence(spark: SparkSession, landing: str, staff_changes: DataFrame,
         paths = sorted(r["path"] for r in batch.select("path").distinct().collect())
         if not paths:
             return
-        lines = read_hr_csv(spark, landing, FIELDS, paths, parsed_dir=f"{target}/_parsed")
+        lines = read_hr_csv(spark, landing, FIELDS, paths, parsed_dir=f"{target}/_parsed/{batch_id}")
         taken = (read_stored(spark, classed_path, CLASSIFIED)
                  .filter((F.col("batch_id") < batch_id) & F.col("reason").isin("loaded", "anomaly"))
                  .select(F.col("p_employee_id").alias("employee_id"), F.col("p_date").alias("absence_date"))
