@@ -122,3 +122,19 @@ def test_upsert_is_idempotent(spark):
     once = upsert_members(members, updates, "employee_id", ["effective_date", "change_seq"], ["employee_name", "home"])
     twice = upsert_members(once, updates, "employee_id", ["effective_date", "change_seq"], ["employee_name", "home"])
     assert rows(once) == rows(twice) == [(1, "a", 5), (2, "b3", 8), (3, "c", 9)]
+
+
+def test_absence_extracts_grouped_per_batch_give_the_same_result(spark, tmp_path):
+    staff = spark.createDataFrame([(10, 1, D(2020, 1, 1), "x", 5, "single", D(2020, 1, 1))], SCHEMAS["staff_changes"])
+    results = []
+    for group in (1, 3):
+        landing = tmp_path / f"landing{group}"
+        for i, month in enumerate(["2023-01", "2023-02", "2023-03"]):
+            (landing / month).mkdir(parents=True)
+            (landing / month / "e.csv").write_text(
+                "employee_id,absence_date,hours,category\n"
+                f"10,2023-01-0{i + 1},4,sick\n10,2023-01-02,{i + 5},sick\n")
+        fact, quarantine = ingest_absence(spark, str(landing), staff, str(tmp_path / f"out{group}"),
+                                          str(tmp_path / f"ckpt{group}"), files_per_batch=group)
+        results.append((rows(fact.drop("source_file")), rows(quarantine.drop("source_file"))))
+    assert results[0] == results[1]

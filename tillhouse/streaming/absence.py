@@ -55,16 +55,18 @@ CLASSIFIED = ("source_file STRING, line_no INT, r_employee_id STRING, r_absence_
 
 
 def ingest_absence(spark: SparkSession, landing: str, staff_changes: DataFrame, target: str,
-                   checkpoint: str) -> tuple[DataFrame, DataFrame]:
+                   checkpoint: str, files_per_batch: int = 1) -> tuple[DataFrame, DataFrame]:
     """Run the extract stream until the landed files are processed.
 
     Every classified line is written as its extract is processed (one table,
     partitioned by batch); the fact is its loaded lines and the quarantine the
-    rest.  Returns (absence fact, quarantine).
+    rest.  Several extracts may share a micro-batch (`files_per_batch`): lines
+    are ranked by file, then line, so the result is the same as one by one.
+    Returns (absence fact, quarantine).
     """
     spec = hr.absence_export()
     classed_path = f"{target}/classified"
-    arrivals = (spark.readStream.format("text").option("maxFilesPerTrigger", 1)
+    arrivals = (spark.readStream.format("text").option("maxFilesPerTrigger", files_per_batch)
                 .option("pathGlobFilter", "*.csv").option("recursiveFileLookup", "true").load(landing)
                 .select(F.col("_metadata.file_path").alias("path")))
 
