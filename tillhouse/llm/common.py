@@ -5,8 +5,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -128,3 +130,34 @@ def merge_labels(labels: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray
         while not np.array_equal(labels, shorter := labels[labels]):
             labels = shorter
     return labels
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Regroup batches that are sorted by their first `keys` integer columns so that no group is cut.
+
+    Yields tables of whole groups with the positions where groups start, and
+    the length as last position.
+    """
+    def starts(table: pa.Table) -> np.ndarray:
+        new = np.zeros(len(table), bool)
+        new[:1] = True
+        for k in range(keys):
+            column = table.column(k).to_numpy()
+            new[1:] |= column[1:] != column[:-1]
+        return np.flatnonzero(new)
+
+    held: list[pa.Table] = []
+    for batch in batches:
+        table = pa.table(batch)
+        if not len(table):
+            continue
+        joint = pa.concat_tables([held[-1].slice(len(held[-1]) - 1), table]) if held else table
+        cut = int(starts(joint)[-1]) - (1 if held else 0)  # -1 or less: all rows go on with the held group
+        if held and cut >= 0 or not held and cut > 0:
+            done = pa.concat_tables([*held, table.slice(0, cut)]).combine_chunks()
+            yield done, np.r_[starts(done), len(done)]
+            held = []
+        held.append(table.slice(max(cut, 0)))
+    if held:
+        done = pa.concat_tables(held).combine_chunks()
+        yield done, np.r_[starts(done), len(done)]
