@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
 from tillhouse.plans import hr
 from tillhouse.sources.tables import SCHEMAS
 
@@ -88,8 +91,17 @@ def test_audit_reconciles(spark):
     rows = [("a.csv", 2, "10", "2023-01-02", "4", "sick"), ("a.csv", 3, "10", "2023-01-02", "8", "sick"),
             ("a.csv", 4, "x", "2023-01-02", "8", "sick"), ("a.csv", 5, "99", "2023-01-02", "8", "sick")]
     c = hr.classify(absence(spark, rows), staff(spark), hr.absence_export())
-    row = hr.check_audit(hr.audit_counts(c, "absence"))[0]
+    source = absence(spark, rows)
+    row = hr.check_audit(hr.audit_counts(source, c, "absence"))[0]
     assert (row["lines_read"], row["loaded"], row["bad_key"], row["duplicate"], row["anomaly"]) == (4, 1, 1, 1, 1)
+    with pytest.raises(hr.ReconciliationError):
+        hr.check_audit(hr.audit_counts(source, c.filter(F.col("line_no") != 4), "absence"))
+
+
+def test_a_line_break_after_an_id_is_a_bad_key(spark):
+    rows = [("a.csv", 2, "10\n", "2023-01-02", "4", "sick"), ("a.csv", 3, "10", "2023-01-02\n", "4", "sick")]
+    found = hr.classify(absence(spark, rows), staff(spark), hr.absence_export()).collect()
+    assert {r["reason"] for r in found} == {"bad_key"}
 
 
 def test_result_does_not_depend_on_partitioning(spark):

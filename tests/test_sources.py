@@ -103,6 +103,14 @@ def test_workbook_forms_and_broken_files(spark, tmp_path):
     assert sum(1 for r in rows.values() if r["error"] is None) == 4
 
 
+def test_an_odd_cell_keeps_its_row_and_workbook(spark, tmp_path):
+    workbook(tmp_path / "one.xlsx", {"Week 1": '<row r="2"><c r="A2" t="inlineStr"><is><t>E12</t></is></c><c r="C2"><v>1.5</v></c></row>'
+                                               '<row r="3"><c r="A3"><v>11</v></c><c r="C3"><v>2</v></c></row>'})
+    rows = {r["row_no"]: r for r in read_workbooks(spark, str(tmp_path)).collect()}
+    assert (rows[2]["employee_id"], rows[2]["hours"], rows[2]["error"]) == (None, 1.5, "employee_id: 'E12'")
+    assert (rows[3]["employee_id"], rows[3]["hours"], rows[3]["error"]) == (11, 2.0, None)
+
+
 def test_jdbc_slices_read_every_row(spark):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}

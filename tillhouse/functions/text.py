@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 # Characters trimmed from both ends of a field: space, tab and no-break space.
 _EDGE = "[ \t\u00a0]"
-_DIGITS = "^[0-9]+$"
-_ISO_DATE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_DIGITS = r"^[0-9]+\z"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def trim_edges(col: Column | str) -> Column:
     """Remove spaces, tabs and no-break spaces at both ends."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, f"^{_EDGE}+|{_EDGE}+$", "")
+    return F.regexp_replace(c, rf"^{_EDGE}+|{_EDGE}+\z", "")
 
 
 def digits_id(col: Column | str) -> Column:

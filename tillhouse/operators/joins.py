@@ -1,4 +1,8 @@
-"""Joins to dimensions: size-checked broadcasts, code lookups and as-of joins."""
+"""Joins to dimensions: code lookups and as-of joins.
+
+No join names its strategy: adaptive execution broadcasts a side by its
+measured size and splits skewed keys, and every run reads the current sources.
+"""
 
 from __future__ import annotations
 
@@ -7,24 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Dimensions above this many rows are joined by shuffle instead of broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast `df` only after counting that it holds at most `max_rows` rows.
-
-    Beyond the bound the frame is returned unhinted and Spark shuffles both
-    sides (sort-merge join, split by adaptive execution if a key is skewed).
-    The checked frame is cached, so the count's work is not repeated by the
-    join, and jobs of one session building the same dimension share it.
-    """
-    small = df.cache()
-    if small.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(small)
-    small.unpersist()
-    return df
-
 
 def join_as_of(fact: DataFrame, versions: DataFrame, fact_id: str, version_id: str,
                fact_date: str, take: Sequence[str], prefix: str = "_v_") -> DataFrame:

@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import broadcast_bounded, join_as_of
+from tillhouse.operators.joins import join_as_of
 from tillhouse.operators.spine import date_bounds
 from tillhouse.plans.context import Warehouse
 
@@ -52,7 +52,7 @@ def device_throughput(sales: DataFrame, versions: DataFrame, observed: tuple | N
     lo, hi = observed if observed is not None else date_bounds(sales, "sale_date")
     per_tx = (sales.groupBy("channel_id", "sale_date", "transaction_id")
               .agg(F.sum("net_amount").alias("net")))
-    keyed = join_as_of(per_tx, broadcast_bounded(versions), "channel_id", "channel_id", "sale_date",
+    keyed = join_as_of(per_tx, versions, "channel_id", "channel_id", "sale_date",
                        ["channel_version_key"])
     agg = (keyed.filter(F.col("channel_version_key").isNotNull()).groupBy("channel_version_key")
            .agg(F.count_distinct("transaction_id").alias("transactions"), F.sum("net").alias("net_sales")))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.calendar import minute_of_day
 from tillhouse.functions.keys import NO_PROMOTION, UNKNOWN_KEY
 from tillhouse.operators.history import latest_values
-from tillhouse.operators.joins import broadcast_bounded, join_as_of, lookup_or_unknown
+from tillhouse.operators.joins import join_as_of, lookup_or_unknown
 from tillhouse.plans.dims import product_history, vendor_history
 
 SALES_COLUMNS = ["transaction_id", "line_no", "sale_date", "minute_of_day", "store_id",
@@ -74,7 +74,7 @@ def net_amount(gross: str = "gross_amount", rate: str = "discount_rate"):
 
 def resolve_scans(scans: DataFrame, product_changes: DataFrame) -> DataFrame:
     """Scan lines with sale_date, minute_of_day and product_id (-1 when unknown)."""
-    barcodes = broadcast_bounded(product_barcodes(product_changes))
+    barcodes = product_barcodes(product_changes)
     lines = (scans.withColumn("sale_date", F.to_date("scan_ts"))
              .withColumn("minute_of_day", minute_of_day("scan_ts")))
     return lookup_or_unknown(lines, barcodes, "barcode", "product_id", UNKNOWN_KEY)
@@ -87,8 +87,8 @@ def key_sales(lines: DataFrame, product_changes: DataFrame, promotions: DataFram
     line columns carried along (such as the bar code for storage)."""
     if products is None:
         products = product_history(product_changes, with_unknown=False)
-    versions = broadcast_bounded(products.filter(F.col("product_id") != UNKNOWN_KEY))
-    promo = broadcast_bounded(promotion_days(promotions).select(
+    versions = products.filter(F.col("product_id") != UNKNOWN_KEY)
+    promo = (promotion_days(promotions).select(
         "product_id", F.col("day").alias("sale_date"), "promotion_id"))
     keyed = join_as_of(lines, versions, "product_id", "product_id", "sale_date",
                        ["product_version_key"])
@@ -127,7 +127,7 @@ def purchase_fact(purchase_lines: DataFrame, vendor_changes: DataFrame,
     """The purchase fact: lead days, delivery status and vendor version on the order date."""
     if vendors is None:
         vendors = vendor_history(vendor_changes, with_unknown=False)
-    versions = broadcast_bounded(vendors.filter(F.col("vendor_id") != UNKNOWN_KEY))
+    versions = vendors.filter(F.col("vendor_id") != UNKNOWN_KEY)
     lines = distinct_lines(purchase_lines, ["order_id", "line_no"])
     lead = F.datediff("delivery_date", "order_date").cast("int")
     lines = (lines.withColumn("lead_days", lead)
@@ -152,7 +152,7 @@ def classify_overtime(overtime_rows: DataFrame, staff_changes: DataFrame) -> Dat
     hours_out_of_range (not in (0, 24]), unknown_employee.
     """
     rows = distinct_lines(overtime_rows, ["workbook", "sheet", "row_no"])
-    known = broadcast_bounded(staff_changes.select("employee_id").distinct().withColumn("_known", F.lit(True)))
+    known = staff_changes.select("employee_id").distinct().withColumn("_known", F.lit(True))
     rows = rows.join(known, "employee_id", "left")
     reason = (F.when(F.col("employee_id").isNull() | F.col("work_date").isNull()
                      | F.col("hours").isNull(), "missing_value")
@@ -169,7 +169,7 @@ def overtime_fact(overtime_rows: DataFrame, staff_changes: DataFrame,
     accepted = classified.filter(F.col("reject_reason").isNull())
     daily = (accepted.groupBy("employee_id", "work_date")
              .agg(F.sum("hours").alias("hours"), F.count("*").alias("entries")))
-    return daily.join(broadcast_bounded(home_stores(staff_changes)), "employee_id", "left").select(*OVERTIME_COLUMNS)
+    return daily.join(home_stores(staff_changes), "employee_id", "left").select(*OVERTIME_COLUMNS)
 
 
 def overtime_rejects(classified: DataFrame) -> DataFrame:

@@ -24,7 +24,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import code_text, decimal_text, digits_id, iso_date
-from tillhouse.operators.joins import broadcast_bounded
 from tillhouse.plans.facts import home_stores
 
 LINE_KEY = ["source_file", "line_no"]
@@ -91,7 +90,7 @@ def classify(rows: DataFrame, staff_changes: DataFrame, spec: HrExport) -> DataF
     pick = F.min if spec.keep == "first" else F.max
     winners = (valid.groupBy("p_employee_id", "p_date")
                .agg(pick(F.struct(*LINE_KEY)).alias("_win"), F.count("*").alias("entries")))
-    known = broadcast_bounded(staff_changes.select(F.col("employee_id").alias("p_employee_id")).distinct()
+    known = (staff_changes.select(F.col("employee_id").alias("p_employee_id")).distinct()
                               .withColumn("_known", F.lit(True)))
     matched = (valid.join(winners, ["p_employee_id", "p_date"])
                .join(known, "p_employee_id", "left"))
@@ -114,7 +113,7 @@ def loaded_fact(classified: DataFrame, staff_changes: DataFrame, spec: HrExport)
     out = loaded.select(
         F.col("p_employee_id").alias("employee_id"), F.col("p_date").alias(spec.date_field),
         *[F.col(f"p_{name}").alias(name) for name in spec.parsed], *LINE_KEY)
-    out = out.join(broadcast_bounded(home_stores(staff_changes)), "employee_id", "left")
+    out = out.join(home_stores(staff_changes), "employee_id", "left")
     return out.select("employee_id", spec.date_field, *spec.parsed, "home_store_id", *LINE_KEY)
 
 
@@ -133,15 +132,20 @@ def chosen_entries(classified: DataFrame, spec: HrExport) -> DataFrame:
         *LINE_KEY, *[F.col(f"p_{n}").alias(n) for n in spec.parsed if n != "notes"], "entries")
 
 
-def audit_counts(classified: DataFrame, source: str) -> DataFrame:
-    """lines_read and the count of each class for one source."""
+def audit_counts(rows: DataFrame, classified: DataFrame, source: str) -> DataFrame:
+    """Distinct lines of the source's `rows`, counted apart from their
+    classification, and the count of each class for one source."""
     r = F.col("reason")
-    return classified.agg(
-        F.count("*").alias("lines_read"),
+    classes = ["loaded", "bad_key", "duplicate", "anomaly"]
+    read = rows.select(*LINE_KEY).distinct().agg(F.count("*").alias("lines_read"), *[F.lit(0).cast("bigint").alias(c) for c in classes])
+    counted = classified.agg(
+        F.lit(0).cast("bigint").alias("lines_read"),
         F.count_if(r == "loaded").alias("loaded"),
         F.count_if(r == "bad_key").alias("bad_key"),
         F.count_if(r == "duplicate").alias("duplicate"),
-        F.count_if(r == "anomaly").alias("anomaly")).select(F.lit(source).alias("source"), "*")
+        F.count_if(r == "anomaly").alias("anomaly"))
+    return (read.unionByName(counted).agg(*[F.sum(c).alias(c) for c in ["lines_read", *classes]])
+            .select(F.lit(source).alias("source"), "*"))
 
 
 class ReconciliationError(RuntimeError):

@@ -10,6 +10,7 @@ rerunning after a stop, converges to the same stored state.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -20,7 +21,7 @@ from pyspark.sql.types import IntegerType, StructType
 from tillhouse.functions.calendar import month_start
 from tillhouse.functions.keys import NO_PROMOTION, UNKNOWN_KEY
 from tillhouse.operators.history import apply_change_batch
-from tillhouse.operators.joins import broadcast_bounded, join_as_of
+from tillhouse.operators.joins import join_as_of
 from tillhouse.plans import dims
 from tillhouse.plans.facts import (SALES_COLUMNS, key_sales, product_barcodes, promotion_days,
                                    resolve_scans)
@@ -214,13 +215,13 @@ def rekey_sales(spark: SparkSession, fact_path: str, products: HistoryStore, bat
            .filter(F.col("_p") | F.col("_b")).select("transaction_id", "line_no"))
     keep = current.join(hit, ["transaction_id", "line_no"], "left_anti")
     redo = current.join(hit, ["transaction_id", "line_no"], "left_semi")
-    barcodes = broadcast_bounded(product_barcodes(log))
+    barcodes = product_barcodes(log)
     redo = (redo.drop("product_id").join(barcodes, "barcode", "left")
             .withColumn("product_id", F.coalesce("product_id", F.lit(UNKNOWN_KEY).cast("bigint"))))
     # Amounts do not depend on the product: only the keys are recomputed.
-    rekeyed = join_as_of(redo.drop("product_version_key"), broadcast_bounded(versions), "product_id",
+    rekeyed = join_as_of(redo.drop("product_version_key"), versions, "product_id",
                          "product_id", "sale_date", ["product_version_key"])
-    promo = broadcast_bounded(promotion_days(promotions).select(
+    promo = (promotion_days(promotions).select(
         "product_id", F.col("day").alias("sale_date"), "promotion_id"))
     rekeyed = (rekeyed.withColumn("product_version_key",
                                   F.coalesce("product_version_key", F.lit(UNKNOWN_KEY).cast("bigint")))
@@ -271,7 +272,8 @@ def apply_scan_batches(spark: SparkSession, scans: DataFrame, product_changes: D
     done = 0
     for start in range(0, len(pending), batches_per_commit):
         chunk = pending[start:start + batches_per_commit]
-        batch = lines.filter(F.col("batch_date").isin(chunk))
+        first, after = (F.lit(str(day)).cast("timestamp_ntz") for day in (min(chunk), max(chunk) + dt.timedelta(days=1)))
+        batch = lines.filter((F.col("exported_at") >= first) & (F.col("exported_at") < after) & F.col("batch_date").isin(chunk))
         latest = (batch.groupBy(*key).agg(F.max_by(F.struct(*payload), "batch_date").alias("_l"))
                   .select(*key, "_l.*"))
         staged = staging_path(fact_path) + "_batch"

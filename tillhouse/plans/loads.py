@@ -201,8 +201,8 @@ def misconduct_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def hr_audit(wh: Warehouse) -> DataFrame:
-    return (hr.audit_counts(wh.absence_classified, "absence")
-            .unionByName(hr.audit_counts(wh.misconduct_classified, "misconduct")))
+    return (hr.audit_counts(wh.src.absence_rows, wh.absence_classified, "absence")
+            .unionByName(hr.audit_counts(wh.src.misconduct_rows, wh.misconduct_classified, "misconduct")))
 
 
 def hr_load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -223,7 +223,7 @@ def nightly_warehouse_refresh(spark: SparkSession, source_dir: str, parallel_wri
     the cluster instead of queueing behind each other.
     """
     wh = Warehouse(spark, source_dir)
-    hr.check_audit(hr_audit(wh))
+    audited = {row["source"]: row["loaded"] for row in hr.check_audit(hr_audit(wh))}
 
     sales_stamp_now = sales_stamp(spark, source_dir)
 
@@ -255,6 +255,9 @@ def nightly_warehouse_refresh(spark: SparkSession, source_dir: str, parallel_wri
         ("fact_purchase", purchases.withColumn("order_month", month_start("order_date")), ("order_month",)),
         ("fact_overtime", wh.overtime.withColumn("work_month", month_start("work_date")), ("work_month",)),
         ("fact_absence", wh.absence), ("fact_misconduct", wh.misconduct)])
+    for source, lines in audited.items():
+        if (written := facts_written[f"fact_{source}"][1]) != lines:
+            raise hr.ReconciliationError(f"HR source {source}: {lines} lines to load, {written} written")
     quarantines = stage([
         ("quarantine_overtime", overtime_rejects(wh.overtime_classified)),
         ("quarantine_absence", hr.quarantine(wh.absence_classified, hr.absence_export())),

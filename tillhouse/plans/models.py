@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import iso_weekday
-from tillhouse.operators.joins import broadcast_bounded
 from tillhouse.operators.spine import date_bounds, dates_for
 from tillhouse.plans.context import Warehouse
 from tillhouse.plans.sales import product_day_units
@@ -50,7 +49,7 @@ def predict_lead(lines: DataFrame, model: tuple[DataFrame, DataFrame]) -> DataFr
     per_vendor, overall = model
     fallback = overall.first()["overall_lead"]
     pred = F.greatest(F.coalesce(F.col("vendor_lead"), F.lit(fallback).cast("double")), F.lit(0.0))
-    return (lines.join(broadcast_bounded(per_vendor), "vendor_id", "left")
+    return (lines.join(per_vendor, "vendor_id", "left")
             .withColumn("predicted_lead_days", pred).drop("vendor_lead"))
 
 
@@ -64,7 +63,7 @@ def lead_backtest(purchases: DataFrame, cutoff: dt.date = LEAD_CUTOFF) -> dict:
     means = train.groupBy("vendor_id").agg(F.avg("lead").alias("vendor_mean"))
     overall_mean = train.agg(F.avg("lead")).first()[0]
     base = F.coalesce(F.col("vendor_mean"), F.lit(overall_mean).cast("double"))
-    row = (scored.join(broadcast_bounded(means), "vendor_id", "left")
+    row = (scored.join(means, "vendor_id", "left")
            .agg(F.avg(F.abs(F.col("lead") - F.col("predicted_lead_days"))).alias("model"),
                 F.avg(F.abs(F.col("lead") - base)).alias("baseline"), F.count("*").alias("lines"))
            .first())

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import month_start
 from tillhouse.functions.keys import NO_PROMOTION, UNKNOWN_KEY
-from tillhouse.operators.joins import broadcast_bounded
 from tillhouse.operators.olap import cube_levels, drill_across, rollup_levels
 from tillhouse.operators.spine import date_bounds, months_for
 from tillhouse.plans.context import Warehouse
@@ -34,7 +33,7 @@ def per_transaction(sales: DataFrame, *keys: str) -> DataFrame:
 
 
 def rollup_geography(sales: DataFrame, stores: DataFrame) -> DataFrame:
-    states = broadcast_bounded(stores.dropDuplicates(["store_id"]).select("store_id", "state_code"))
+    states = stores.dropDuplicates(["store_id"]).select("store_id", "state_code")
     s = per_transaction(sales, "store_id").join(states, "store_id", "left")
     return rollup_levels(s, ["state_code", "store_id"], [
         F.sum("units").alias("units"), F.sum("net").cast("decimal(28,2)").alias("net_sales"),
@@ -50,7 +49,7 @@ def sales_rollup_geography(spark: SparkSession, source_dir: str) -> DataFrame:
 def rollup_product(sales: DataFrame, departments: DataFrame) -> DataFrame:
     per_product = sales.groupBy("product_id").agg(
         _units().alias("units"), F.sum("net_amount").alias("net"), F.sum("discount_amount").alias("disc"))
-    dept = broadcast_bounded(departments)
+    dept = departments
     p = per_product.join(dept, "product_id", "left").withColumn(
         "department_id", F.when(F.col("product_id") != UNKNOWN_KEY, F.col("department_id")))
     return rollup_levels(p, ["department_id", "product_id"], [
@@ -83,8 +82,8 @@ def cube_department_promotion_year(sales: DataFrame, departments: DataFrame,
             .groupBy("product_id", "promotion_id", "year")
             .agg(_units().alias("units"), F.sum("net_amount").alias("net"),
                  F.sum("discount_amount").alias("disc")))
-    types = broadcast_bounded(promotions.dropDuplicates(["promotion_id"]).select("promotion_id", "promotion_type"))
-    b = (base.join(broadcast_bounded(departments), "product_id", "left").join(types, "promotion_id", "left")
+    types = promotions.dropDuplicates(["promotion_id"]).select("promotion_id", "promotion_type")
+    b = (base.join(departments, "product_id", "left").join(types, "promotion_id", "left")
          .withColumn("department_id", F.when(F.col("product_id") != UNKNOWN_KEY, F.col("department_id")))
          .withColumn("promotion_type", F.when(F.col("promotion_id") == NO_PROMOTION, F.lit("none"))
                      .otherwise(F.col("promotion_type"))))

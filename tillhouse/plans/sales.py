@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import day_part, iso_weekday, month_start, weekday_count
 from tillhouse.functions.keys import UNKNOWN_KEY
-from tillhouse.operators.joins import broadcast_bounded
 from tillhouse.operators.spine import date_bounds, dates_for
 from tillhouse.operators.windows import change_windows, per_day, sums_in_windows
 from tillhouse.plans.context import Warehouse
@@ -80,7 +79,7 @@ def sales_product_movement(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def promotion_lift(grid: DataFrame, promo_days: DataFrame) -> DataFrame:
     """Units per promoted day by promotion type against units per unpromoted day."""
-    chosen = broadcast_bounded(promo_days.select(
+    chosen = (promo_days.select(
         "product_id", F.col("day").alias("sale_date"), "promotion_type"))
     days = grid.join(chosen, ["product_id", "sale_date"], "left")
     promoted = (days.filter(F.col("promotion_type").isNotNull())
@@ -144,7 +143,7 @@ def scan_promotion_match(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark, source_dir)
     days = (wh.sales.filter(F.col("product_id") != UNKNOWN_KEY)
             .select("product_id", "sale_date").distinct())
-    promo = broadcast_bounded(promotion_days(wh.src.promotions).withColumnRenamed("day", "sale_date"))
+    promo = promotion_days(wh.src.promotions).withColumnRenamed("day", "sale_date")
     out = days.join(promo, ["product_id", "sale_date"], "left")
     return out.select(
         "product_id", "sale_date", F.coalesce("covering", F.lit(0).cast("bigint")).alias("covering"),
@@ -307,7 +306,7 @@ def cannibalisation(grid: DataFrame, promotions: DataFrame, departments: DataFra
     product's own units give the rest of the department, so no product pairs
     are formed.
     """
-    dept = broadcast_bounded(departments)
+    dept = departments
     units = grid.join(dept, "product_id")
     dept_day = units.groupBy("department_id", "sale_date").agg(F.sum("units").alias("dept_units"))
     lo_hi = grid.agg(F.min("sale_date").alias("lo"), F.max("sale_date").alias("hi"))

@@ -72,7 +72,11 @@ def _serial_date(value, date1904: bool) -> dt.date | None:
 
 
 def decode_workbook(path: str, content: bytes) -> list[dict]:
-    """Typed overtime rows of every sheet of one .xlsx file."""
+    """Typed overtime rows of every sheet of one .xlsx file.
+
+    A cell that cannot be read as its column's type becomes null, and its
+    row's `error` names it; the row's other cells stay.
+    """
     z = zipfile.ZipFile(io.BytesIO(content))
     book = ElementTree.fromstring(z.read("xl/workbook.xml"))
     pr = book.find("m:workbookPr", _NS)
@@ -83,6 +87,7 @@ def decode_workbook(path: str, content: bytes) -> list[dict]:
     if "xl/sharedStrings.xml" in z.namelist():
         sst = ElementTree.fromstring(z.read("xl/sharedStrings.xml"))
         shared = [_text(si) for si in sst.findall("m:si", _NS)]
+    types = {"employee_id": int, "work_date": lambda v: _serial_date(v, date1904), "hours": float, "approved_by": str}
     out = []
     for sheet in book.iter(f"{{{_NS['m']}}}sheet"):
         target = targets[sheet.get(f"{{{_NS['r']}}}id")].lstrip("/")
@@ -95,34 +100,31 @@ def decode_workbook(path: str, content: bytes) -> list[dict]:
         for r in sorted(rows):
             cells = rows[r]
 
-            def get(name):
-                col = by_name.get(name)
-                return cells.get(col) if col else None
-
-            emp, hours, who = get("employee_id"), get("hours"), get("approved_by")
-            out.append({"workbook": path, "sheet": sheet.get("name"), "row_no": r,
-                        "employee_id": int(emp) if emp is not None else None,
-                        "work_date": _serial_date(get("work_date"), date1904),
-                        "hours": float(hours) if hours is not None else None,
-                        "approved_by": None if who is None else str(who), "error": None})
+            row: dict = {"workbook": path, "sheet": sheet.get("name"), "row_no": r}
+            errors = []
+            for name, typed in types.items():
+                value = cells.get(by_name.get(name))
+                try:
+                    row[name] = None if value is None else typed(value)
+                except (ValueError, OverflowError):
+                    row[name] = None
+                    errors.append(f"{name}: {value!r}")
+            out.append(row | {"error": "; ".join(errors) or None})
     return out
 
 
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     columns = ["workbook", "sheet", "row_no", "employee_id", "work_date", "hours", "approved_by", "error"]
     for batch in batches:
-        rows: list[dict] = []
         for path, content in zip(batch["workbook"], batch["content"]):
             try:
-                rows.extend(decode_workbook(path, bytes(content)))
+                rows = decode_workbook(path, bytes(content))
             except Exception as err:  # any undecodable file becomes an error row
-                rows.append({"workbook": path, "sheet": None, "row_no": None, "employee_id": None,
-                             "work_date": None, "hours": None, "approved_by": None,
-                             "error": f"{type(err).__name__}: {err}"})
-        frame = pd.DataFrame(rows, columns=columns)
-        frame["row_no"] = frame["row_no"].astype("Int32")
-        frame["employee_id"] = frame["employee_id"].astype("Int64")
-        yield frame
+                rows = [dict.fromkeys(columns) | {"workbook": path, "error": f"{type(err).__name__}: {err}"}]
+            frame = pd.DataFrame(rows, columns=columns)
+            frame["row_no"] = frame["row_no"].astype("Int32")
+            frame["employee_id"] = frame["employee_id"].astype("Int64")
+            yield frame
 
 
 def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:

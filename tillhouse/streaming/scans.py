@@ -153,7 +153,7 @@ def hourly_store_sales(spark: SparkSession, landing: str, target: str, checkpoin
     last_end = closed.agg(F.max("window_end")).first()[0]
     landed = spark.read.schema(SCHEMAS["pos_scans"]).parquet(landing)
     if last_end is not None:
-        landed = landed.filter(F.col("scan_ts") >= F.lit(last_end))
+        landed = landed.filter(F.col("scan_ts") >= F.lit(last_end.isoformat()).cast("timestamp_ntz"))
     tail = priced_lines(landed).filter(_delay_us() <= F.lit(LATENESS_US)).dropDuplicates(["transaction_id", "line_no"])
     still_open = hourly(tail).join(closed.select("store_id", "window_start"), ["store_id", "window_start"], "left_anti")
     flushed_path = f"{target}/flushed"
