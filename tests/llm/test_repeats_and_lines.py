@@ -48,7 +48,9 @@ def test_repeats_match_brute_force(spark):
 def test_word_fingerprints(spark):
     rng = random.Random(2)
     rows = [[rng.getrandbits(64) - 2 ** 63 for _ in range(n)] for n in (1, 2, 5, 126, 127, 128, 700)]
-    found = spark.createDataFrame([(r,) for r in rows], "h array<long>").select("h", line_dedup.word_simhash(F.col("h")).alias("print")).collect()
+    found = (spark.createDataFrame([(r,) for r in rows], "h array<long>").select("h", F.explode("h").alias("one"))
+             .groupBy("h").agg(line_dedup.majority_bits(F.col("one")).alias("print")).collect())
+    assert len(found) == len(rows)
     for r in found:
         ones = [sum(h % 2 ** 64 >> b & 1 for h in r.h) for b in range(64)]
         assert r.print % 2 ** 64 == sum(1 << b for b in range(64) if 2 * ones[b] > len(r.h))
@@ -66,3 +68,30 @@ def test_lines_keep_one_occurrence(spark):
     clean = line_dedup.without_repeated_lines(docs)
     assert clean.columns == docs.columns
     assert {r.doc_id: r.text for r in clean.collect()} == {i: t for i, t, _ in rows} | {3: f"{base[1]}\nshort line"}
+
+
+def test_near_copies_link_as_all_pairs_do(spark):
+    rng = random.Random(4)
+    base = [[f"w{rng.randrange(5000)}" for _ in range(70)] for _ in range(3)]
+    lines = []
+    for words in base:
+        for _ in range(60):
+            copy = list(words)
+            for _ in range(rng.randrange(4)):
+                copy[rng.randrange(70)] = f"x{rng.randrange(5000)}"
+            lines.append(copy)
+    rows = spark.createDataFrame([(x,) for x in lines], "words array<string>")
+    prints = (rows.select(F.xxhash64("words").alias("norm"), F.explode("words").alias("word"))
+              .groupBy("norm").agg(line_dedup.majority_bits(F.xxhash64("word")).alias("print")))
+    found = {r.norm: r.root for r in line_dedup.link_lines(rows, prints, 0.8).collect()}
+    bits = {r.norm: r.print for r in prints.collect()}
+    group = {n: n for n in bits}
+    for a in bits:
+        for b in bits:
+            if ((bits[a] ^ bits[b]) % 2 ** 64).bit_count() <= 3 and group[a] != group[b]:
+                old, new = group[b], group[a]
+                group = {n: new if g == old else g for n, g in group.items()}
+    want = {frozenset(n for n in group if group[n] == g) for g in group.values()}
+    roots = {n: found.get(n, n) for n in bits}
+    assert {frozenset(n for n in roots if roots[n] == g) for g in roots.values()} == want
+    assert max(map(len, want)) > 10
