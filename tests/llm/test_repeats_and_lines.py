@@ -48,9 +48,7 @@ def test_repeats_match_brute_force(spark):
 def test_word_fingerprints(spark):
     rng = random.Random(2)
     rows = [[rng.getrandbits(64) - 2 ** 63 for _ in range(n)] for n in (1, 2, 5, 126, 127, 128, 700)]
-    found = (spark.createDataFrame([(r,) for r in rows], "h array<long>").select("h", F.explode("h").alias("one"))
-             .groupBy("h").agg(line_dedup.majority_bits(F.col("one")).alias("print")).collect())
-    assert len(found) == len(rows)
+    found = spark.createDataFrame([(r,) for r in rows], "h array<long>").select("h", line_dedup.word_simhash(F.col("h")).alias("print")).collect()
     for r in found:
         ones = [sum(h % 2 ** 64 >> b & 1 for h in r.h) for b in range(64)]
         assert r.print % 2 ** 64 == sum(1 << b for b in range(64) if 2 * ones[b] > len(r.h))
@@ -80,9 +78,8 @@ def test_near_copies_link_as_all_pairs_do(spark):
             for _ in range(rng.randrange(4)):
                 copy[rng.randrange(70)] = f"x{rng.randrange(5000)}"
             lines.append(copy)
-    rows = spark.createDataFrame([(x,) for x in lines], "words array<string>")
-    prints = (rows.select(F.xxhash64("words").alias("norm"), F.explode("words").alias("word"))
-              .groupBy("norm").agg(line_dedup.majority_bits(F.xxhash64("word")).alias("print")))
+    rows = spark.createDataFrame([(x,) for x in lines], "words array<string>").withColumn("norm", F.xxhash64("words"))
+    prints = rows.distinct().select("norm", line_dedup.word_simhash(F.transform("words", lambda w: F.xxhash64(w))).alias("print"))
     found = {r.norm: r.root for r in line_dedup.link_lines(rows, prints, 0.8).collect()}
     bits = {r.norm: r.print for r in prints.collect()}
     group = {n: n for n in bits}
