@@ -7,7 +7,8 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tillhouse.plans.facts import sales_fact
-from tillhouse.plans.incremental import apply_scan_batches, stored_sales_fact, upsert_members
+from tillhouse.plans.incremental import STORED_SALES, apply_scan_batches, stored_sales_fact, upsert_members
+from tillhouse.sinks import _mark_publishing, read_stored
 from tillhouse.sources.tables import SCHEMAS
 from tillhouse.streaming.absence import ingest_absence
 from tillhouse.streaming.scans import hourly_store_sales, ingest_scans, too_late_by_store
@@ -59,6 +60,21 @@ def test_batches_resume_and_repeat(spark, tmp_path):
     assert rows(stored_sales_fact(spark, other)) == want
 
 
+def test_a_stop_while_months_are_replaced_loses_no_rows(spark, tmp_path):
+    products, promotions = masters(spark)
+    whole, target = str(tmp_path / "whole"), str(tmp_path / "stopped")
+    apply_scan_batches(spark, scans(spark), products, promotions, whole)
+    fact = read_stored(spark, f"{whole}/fact", STORED_SALES)
+    january = F.col("sale_month") == D(2023, 1, 1)
+    fact.where(~january).write.partitionBy("sale_month").parquet(f"{target}/fact")
+    fact.where(january).write.partitionBy("sale_month").parquet(f"{target}/fact__staging")
+    spark.read.parquet(f"{whole}/applied_batches").write.parquet(f"{target}/applied_batches")
+    _mark_publishing(spark, f"{target}/fact", True)
+    assert rows(stored_sales_fact(spark, target)) != rows(stored_sales_fact(spark, whole))
+    assert apply_scan_batches(spark, scans(spark), products, promotions, target) == 0
+    assert rows(stored_sales_fact(spark, target)) == rows(stored_sales_fact(spark, whole))
+
+
 def land(spark, df, folder, tag):
     df.coalesce(1).write.mode("overwrite").parquet(f"{folder}/_{tag}")
     import glob

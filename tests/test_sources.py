@@ -36,6 +36,14 @@ def test_csv_positions_quotes_and_malformed_lines(spark, tmp_path):
     assert rows[("hr/absence/2023-02/a.csv", 2)]["employee_id"] == "13"
 
 
+def test_csv_names_with_odd_marks_and_uri_folders(spark, tmp_path):
+    for name in ("a b.csv", "a+b.csv", "a%20b.csv"):
+        write(tmp_path / "hr x" / name, "employee_id,absence_date,hours,category\n1,2023-01-01,2,sick\n")
+    for root in (f"{tmp_path}/hr x", f"file://{tmp_path}/hr x", f"file:{tmp_path}/hr x/"):
+        found = [(r.source_file, r.line_no) for r in read_hr_csv(spark, root, FIELDS).collect()]
+        assert sorted(found) == [("a b.csv", 2), ("a%20b.csv", 2), ("a+b.csv", 2)]
+
+
 def test_csv_positions_do_not_depend_on_splits(spark, tmp_path):
     root = tmp_path / "hr"
     for f in range(6):

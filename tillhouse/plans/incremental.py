@@ -26,7 +26,8 @@ from tillhouse.plans import dims
 from tillhouse.plans.facts import (SALES_COLUMNS, key_sales, product_barcodes, promotion_days,
                                    resolve_scans)
 from tillhouse.session import fresh_dir
-from tillhouse.sinks import read_stored, rewrite_partitions, staging_path, table_exists, write_full
+from tillhouse.sinks import (finish_rewrites, publish_staged, read_stored, rewrite_partitions, staging_path,
+                             table_exists, write_full)
 from tillhouse.sources.tables import SCHEMAS, Sources
 
 BUCKETS = 64
@@ -102,6 +103,8 @@ class HistoryStore:
     def apply(self, batch: DataFrame) -> None:
         """Fold `batch` in, rewriting only the buckets of the entities it holds."""
         k = self.kind
+        tables = [(self.dim_path, self._dim_schema()), (self.log_path, self._log_schema())]
+        finish_rewrites(self.spark, tables, ["bucket"])
         batch = batch.withColumn("bucket", _bucket(k.id_col, self.buckets))
         touched = sorted(r["bucket"] for r in batch.select("bucket").distinct().collect())
         if not touched:
@@ -119,10 +122,7 @@ class HistoryStore:
             .partitionBy("bucket").parquet(dim_stage)
         new_log.withColumn("bucket", _bucket(k.id_col, self.buckets)).write.mode("overwrite") \
             .partitionBy("bucket").parquet(log_stage)
-        for stage, target, schema in ((dim_stage, self.dim_path, self._dim_schema()),
-                                      (log_stage, self.log_path, self._log_schema())):
-            (read_stored(self.spark, stage, schema).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(target))
+        publish_staged(self.spark, tables, ["bucket"])
 
 
 def replay_batches(store: HistoryStore, batches: Sequence[DataFrame],
@@ -156,6 +156,8 @@ def upsert_stored_members(spark: SparkSession, path: str, updates: DataFrame, ke
                           order: Sequence[str], attrs: Sequence[str], buckets: int = BUCKETS) -> DataFrame:
     """Apply `updates` to the member table stored at `path`, rewriting only
     the buckets holding updated members; returns the stored members."""
+    schema = updates.select(key, *attrs).schema.add("bucket", IntegerType())
+    finish_rewrites(spark, [(path, schema)], ["bucket"])
     stored = spark.read.parquet(path)
     schema = stored.schema
     touched = sorted(r["bucket"] for r in
@@ -197,6 +199,7 @@ def rekey_sales(spark: SparkSession, fact_path: str, products: HistoryStore, bat
     the batch mentions (a new bar code row can move lines between products).
     Only the months holding affected lines are rewritten.
     """
+    finish_rewrites(spark, [(fact_path, STORED_SALES)], ["sale_month"])
     products.apply(batch)
     log = products.log()
     versions = products.dimension().filter(F.col("product_id") != UNKNOWN_KEY)
@@ -258,6 +261,7 @@ def apply_scan_batches(spark: SparkSession, scans: DataFrame, product_changes: D
     """
     fact_path = f"{target.rstrip('/')}/fact"
     log_path = f"{target.rstrip('/')}/applied_batches"
+    finish_rewrites(spark, [(fact_path, STORED_SALES)], ["sale_month"])
     applied = (spark.read.schema("batch_date DATE").parquet(log_path)
                if table_exists(spark, log_path) else spark.createDataFrame([], "batch_date DATE"))
     lines = scan_batches(scans)

@@ -77,7 +77,8 @@ def source_tag(source_dir: str) -> str:
     """Short stable name for a source folder, so reruns on the same sources
     write to the same place and different sources never collide."""
     base = os.path.basename(os.path.normpath(source_dir)) or "sources"
-    digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:10]
+    place = source_dir.rstrip("/") if "://" in source_dir else os.path.abspath(source_dir)
+    digest = hashlib.sha1(place.encode()).hexdigest()[:10]
     return f"{base}-{digest}"
 
 

@@ -5,8 +5,10 @@ Parquet has no MERGE, so a partial update combines the touched partitions'
 new contents in a staging folder first and then replaces exactly those
 partitions with a dynamic partition overwrite.  Reading a table while
 overwriting it would race, hence the staging copy.  A rewrite is not atomic
-across partitions; one writer per table is assumed, and every rewrite is
-idempotent so a rerun after a failure converges.
+across partitions: a stop while partitions are being replaced can leave some of
+them missing.  A marker beside the table says so, and the next job calls
+`finish_rewrites` to publish the staged copy again before it reads the table.
+One writer per table is assumed.
 """
 
 from __future__ import annotations
@@ -58,17 +60,44 @@ def staging_path(target: str) -> str:
     return f"{target.rstrip('/')}__staging"
 
 
+def _mark_publishing(spark: SparkSession, target: str, unfinished: bool) -> None:
+    """Record whether the table's staged copy is being published; a missing marker means it isn't."""
+    (spark.range(1, numPartitions=1).select(F.lit(unfinished).alias("unfinished"))
+     .write.mode("overwrite").parquet(f"{target.rstrip('/')}__publishing"))
+
+
+def finish_rewrites(spark: SparkSession, tables: Sequence[tuple[str, StructType | str]],
+                    partition_by: Sequence[str]) -> None:
+    """Publish the staged copies of those (path, schema) tables whose publishing has begun but not ended.
+
+    Jobs call this before they read a table that they maintain.
+    """
+    for target, schema in tables:
+        marker = f"{target.rstrip('/')}__publishing"
+        if not table_exists(spark, marker) or spark.read.parquet(marker).where("unfinished").isEmpty():
+            continue
+        (read_stored(spark, staging_path(target), schema).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+         .partitionBy(*partition_by).parquet(target))
+        _mark_publishing(spark, target, False)
+
+
+def publish_staged(spark: SparkSession, tables: Sequence[tuple[str, StructType | str]],
+                   partition_by: Sequence[str]) -> None:
+    """Replace the partitions present in each table's complete staged copy with that copy."""
+    for target, _ in tables:
+        _mark_publishing(spark, target, True)
+    finish_rewrites(spark, tables, partition_by)
+
+
 def rewrite_partitions(spark: SparkSession, contents: DataFrame, target: str,
                        partition_by: Sequence[str], schema: StructType | str) -> None:
     """Replace the partitions present in `contents` with `contents`; leave the rest.
 
     `contents` must hold the complete new rows of every partition it touches.
     """
-    stage = staging_path(target)
-    spread(contents, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(stage)
-    staged = read_stored(spark, stage, schema)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(*partition_by).parquet(target))
+    spread(contents, partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(staging_path(target))
+    publish_staged(spark, [(target, schema)], partition_by)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:

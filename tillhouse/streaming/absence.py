@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.plans import hr
 from tillhouse.sinks import read_stored, table_exists
-from tillhouse.sources.hr_csv import read_hr_csv
+from tillhouse.sources.hr_csv import file_path, read_hr_csv
 
 FIELDS = ["employee_id", "absence_date", "hours", "category"]
 TAKEN = "employee_id BIGINT, absence_date DATE, batch_id BIGINT"
@@ -68,7 +68,7 @@ def ingest_absence(spark: SparkSession, landing: str, staff_changes: DataFrame,
     classed_path = f"{target}/classified"
     arrivals = (spark.readStream.format("text").option("maxFilesPerTrigger", files_per_batch)
                 .option("pathGlobFilter", "*.csv").option("recursiveFileLookup", "true").load(landing)
-                .select(F.col("_metadata.file_path").alias("path")))
+                .select(file_path().alias("path")))
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         paths = sorted(r["path"] for r in batch.select("path").distinct().collect())
