@@ -47,11 +47,14 @@ def test_repeats_match_brute_force(spark):
 
 def test_word_fingerprints(spark):
     rng = random.Random(2)
-    rows = [[rng.getrandbits(64) - 2 ** 63 for _ in range(n)] for n in (1, 2, 5, 126, 127, 128, 700)]
-    found = spark.createDataFrame([(r,) for r in rows], "h array<long>").select("h", line_dedup.word_simhash(F.col("h")).alias("print")).collect()
-    for r in found:
-        ones = [sum(h % 2 ** 64 >> b & 1 for h in r.h) for b in range(64)]
-        assert r.print % 2 ** 64 == sum(1 << b for b in range(64) if 2 * ones[b] > len(r.h))
+    rows = [(n, " ".join(f"w{rng.randrange(400)}" for _ in range(n))) for n in (1, 2, 5, 126, 127, 128, 700, 70_000)]
+    lines = spark.createDataFrame(rows, "norm long, line string")
+    found = {r.norm: r.print for r in line_dedup.word_simhashes(lines).collect()}
+    hashes = {r.norm: r.h for r in lines.select("norm", F.transform(F.split("line", " "), lambda w: F.xxhash64(w)).alias("h")).collect()}
+    assert found.keys() == hashes.keys()
+    for n, h in hashes.items():
+        ones = [sum(x % 2 ** 64 >> b & 1 for x in h) for b in range(64)]
+        assert found[n] % 2 ** 64 == sum(1 << b for b in range(64) if 2 * ones[b] > n)
 
 
 def test_lines_keep_one_occurrence(spark):
@@ -78,8 +81,8 @@ def test_near_copies_link_as_all_pairs_do(spark):
             for _ in range(rng.randrange(4)):
                 copy[rng.randrange(70)] = f"x{rng.randrange(5000)}"
             lines.append(copy)
-    rows = spark.createDataFrame([(x,) for x in lines], "words array<string>").withColumn("norm", F.xxhash64("words"))
-    prints = rows.distinct().select("norm", line_dedup.word_simhash(F.transform("words", lambda w: F.xxhash64(w))).alias("print"))
+    rows = spark.createDataFrame([(" ".join(x),) for x in lines], "line string").distinct().withColumn("norm", F.xxhash64("line"))
+    prints = line_dedup.word_simhashes(rows)
     found = {r.norm: r.root for r in line_dedup.link_lines(rows, prints, 0.8).collect()}
     bits = {r.norm: r.print for r in prints.collect()}
     group = {n: n for n in bits}
