@@ -4,7 +4,7 @@ on the regular sources and on the dirty copy with nulls and repeated rows."""
 import pytest
 
 from tests.compare import assert_same, duck
-from tillhouse.plans import (baskets, devices, incremental, loads, olap, purchasing, quality, sales,
+from tillhouse.plans import (baskets, customers, devices, incremental, loads, olap, purchasing, quality, sales,
                              workforce)
 from tillhouse.plans.duckdb_sql import ORACLES
 
@@ -72,6 +72,10 @@ JOBS = {
     "build_time_of_day_dim": loads.build_time_of_day_dim,
     "vendor_on_time_delivery": purchasing.vendor_on_time_delivery,
     "promotion_cannibalisation": sales.promotion_cannibalisation,
+    "vendor_promise_keeping": purchasing.vendor_promise_keeping,
+    "store_opening_ramp": sales.store_opening_ramp,
+    "cashier_irregularities": sales.cashier_irregularities,
+    "customer_next_visit_products": customers.customer_next_visit_products,
 }
 
 

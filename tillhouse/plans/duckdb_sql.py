@@ -883,3 +883,63 @@ ORACLES.update({
     "build_hr_code_dim": BUILD_HR_CODE_DIM,
     "build_time_of_day_dim": BUILD_TIME_OF_DAY_DIM,
 })
+
+VENDOR_PROMISE_KEEPING = _with(PURCHASE_FACT) + """,
+dp AS (SELECT DISTINCT order_id, line_no, confirm_seq, promised_date FROM delivery_promises WHERE promised_date IS NOT NULL),
+agreed AS (SELECT * FROM dp QUALIFY row_number() OVER (PARTITION BY order_id, line_no ORDER BY confirm_seq) = 1),
+latest AS (SELECT * FROM dp QUALIFY row_number() OVER (PARTITION BY order_id, line_no ORDER BY confirm_seq DESC) = 1),
+x AS (SELECT p.*, a.promised_date AS a, l.promised_date AS l, a.promised_date IS NOT NULL AND delivery_status = 'delivered' AS judged
+      FROM purchases p LEFT JOIN agreed a USING (order_id, line_no) LEFT JOIN latest l USING (order_id, line_no))
+SELECT vendor_id, count(*) AS lines, count(a) AS promised_lines, count(*) FILTER (a <> l) AS revised_lines,
+       count(*) FILTER (judged) AS judged_lines, count(*) FILTER (judged AND delivery_date <= a) AS kept_lines,
+       count(*) FILTER (judged AND delivery_date <= a) / nullif(count(*) FILTER (judged), 0) AS kept_share,
+       avg(CASE WHEN delivery_date > a THEN delivery_date - a ELSE 0 END) FILTER (judged) AS mean_days_late,
+       count(*) FILTER (delivery_status = 'open' AND l < (SELECT max(order_date) FROM purchases)) AS overdue_lines
+FROM x GROUP BY vendor_id"""
+
+STORE_OPENING_RAMP = _with(SALES_FACT) + """,
+r AS (SELECT min(sale_date) AS lo, max(sale_date) AS hi FROM sales),
+peers AS (SELECT store_id FROM stores, r WHERE opened_date <= lo),
+d AS (SELECT store_id, opened_date, CAST(unnest(generate_series(opened_date, hi, INTERVAL 1 DAY)) AS DATE) AS day
+      FROM stores, r WHERE opened_date > lo AND opened_date <= hi),
+w AS (SELECT store_id, opened_date, CAST((day - opened_date) // 7 AS INTEGER) AS week_no, min(day) AS a, max(day) AS b, CAST(count(*) AS INTEGER) AS days
+      FROM d GROUP BY ALL),
+x AS (SELECT w.*, COALESCE((SELECT sum(net_amount) FROM sales s WHERE s.store_id = w.store_id AND sale_date BETWEEN a AND b), 0) AS net_sales,
+             COALESCE((SELECT sum(net_amount) FROM sales s WHERE s.store_id IN (SELECT store_id FROM peers) AND sale_date BETWEEN a AND b), 0)
+               / days / nullif((SELECT count(*) FROM peers), 0) AS peer_rate
+      FROM w)
+SELECT store_id, opened_date, week_no, days, net_sales, net_sales / days AS sales_per_day, peer_rate AS peer_sales_per_day,
+       net_sales / days / nullif(peer_rate, 0) AS share_of_peers FROM x"""
+
+CASHIER_IRREGULARITIES = _with(SALES_FACT, MISCONDUCT_FACT) + """,
+l AS (SELECT store_id, employee_id, CAST(quantity < 0 AS INTEGER) AS void,
+             CAST(product_id <> -1 AND discount_rate > 0 AND NOT EXISTS (
+               SELECT 1 FROM promotions p WHERE p.product_id = sl.product_id AND p.start_date <= sl.sale_date
+               AND sl.sale_date < p.end_date AND p.discount_rate >= sl.discount_rate) AS INTEGER) AS unbacked
+      FROM sl WHERE employee_id IS NOT NULL),
+e AS (SELECT *, avg(void) OVER (PARTITION BY store_id) AS ev, avg(unbacked) OVER (PARTITION BY store_id) AS eu FROM l)
+SELECT employee_id, count(*) AS lines, sum(void) AS void_lines, sum(ev) AS expected_voids, sum(unbacked) AS unbacked_lines,
+       sum(eu) AS expected_unbacked, CASE WHEN sum(ev) + sum(eu) > 0 THEN (sum(void) + sum(unbacked)) / (sum(ev) + sum(eu)) END AS irregularity,
+       (SELECT count(*) FROM misconduct m WHERE m.employee_id = e.employee_id) AS incidents
+FROM e GROUP BY employee_id"""
+
+CUSTOMER_NEXT_VISIT_PRODUCTS = _with(SALES_FACT) + """,
+items AS (SELECT DISTINCT transaction_id AS t, product_id AS p FROM sales WHERE product_id <> -1 AND quantity > 0),
+v AS (SELECT customer_id, transaction_id AS t, (SELECT min(scan_ts) FROM pos_scans s WHERE s.transaction_id = c.transaction_id) AS start
+      FROM (SELECT DISTINCT transaction_id, customer_id FROM loyalty_swipes WHERE customer_id IS NOT NULL) c
+      WHERE transaction_id IN (SELECT t FROM items)),
+o AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY start, t) AS k FROM v),
+s AS (SELECT a.t AS t1, b.t AS t2, CAST(b.start AS DATE) - CAST(a.start AS DATE) AS days FROM o a JOIN o b ON a.customer_id = b.customer_id AND b.k = a.k + 1),
+f AS (SELECT p, count(*) AS n FROM s JOIN items ON t = t1 GROUP BY p),
+g AS (SELECT p, count(*) AS n FROM s JOIN items ON t = t2 GROUP BY p)
+SELECT x.p AS product_a, y.p AS product_b, count(*) AS steps, f.n AS from_steps, g.n AS to_steps, count(*) / f.n AS confidence,
+       count(*) * (SELECT count(*) FROM s) / (f.n * g.n) AS lift, avg(days) AS mean_days
+FROM s JOIN items x ON x.t = t1 JOIN items y ON y.t = t2 JOIN f ON f.p = x.p JOIN g ON g.p = y.p
+GROUP BY x.p, y.p, f.n, g.n"""
+
+ORACLES.update({
+    "vendor_promise_keeping": VENDOR_PROMISE_KEEPING,
+    "store_opening_ramp": STORE_OPENING_RAMP,
+    "cashier_irregularities": CASHIER_IRREGULARITIES,
+    "customer_next_visit_products": CUSTOMER_NEXT_VISIT_PRODUCTS,
+})

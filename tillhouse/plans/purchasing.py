@@ -144,3 +144,29 @@ def on_time_delivery(purchases: DataFrame, sla_days: int = 7) -> DataFrame:
 def vendor_on_time_delivery(spark: SparkSession, source_dir: str, sla_days: int = 7) -> DataFrame:
     """Share of each vendor's delivered lines arriving within a week of the order, by order month."""
     return on_time_delivery(Warehouse(spark, source_dir).purchases, sla_days)
+
+
+def promise_keeping(purchases: DataFrame, promises: DataFrame) -> DataFrame:
+    """Per vendor, delivered lines against the first date agreed to, and open
+    lines whose latest date has passed by the last order date."""
+    dates = (promises.filter(F.col("promised_date").isNotNull()).groupBy("order_id", "line_no")
+             .agg(F.min_by("promised_date", "confirm_seq").alias("agreed"),
+                  F.max_by("promised_date", "confirm_seq").alias("latest")))
+    _, last_order = date_bounds(purchases, "order_date")
+    judged = F.col("agreed").isNotNull() & (F.col("delivery_status") == "delivered")
+    late = F.greatest(F.datediff("delivery_date", "agreed"), F.lit(0))
+    out = purchases.join(dates, ["order_id", "line_no"], "left").groupBy("vendor_id").agg(
+        F.count("*").alias("lines"), F.count("agreed").alias("promised_lines"),
+        F.count_if(F.col("latest") != F.col("agreed")).alias("revised_lines"),
+        F.count_if(judged).alias("judged_lines"), F.count_if(judged & (late == 0)).alias("kept_lines"),
+        F.avg(F.when(judged, late)).alias("mean_days_late"),
+        F.count_if((F.col("delivery_status") == "open") & (F.col("latest") < F.lit(last_order))).alias("overdue_lines"))
+    kept_share = F.when(F.col("judged_lines") > 0, F.col("kept_lines") / F.col("judged_lines"))
+    return out.select("vendor_id", "lines", "promised_lines", "revised_lines", "judged_lines", "kept_lines",
+                      kept_share.alias("kept_share"), "mean_days_late", "overdue_lines")
+
+
+def vendor_promise_keeping(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well vendors keep the delivery dates they agreed to, and which open lines are overdue."""
+    wh = Warehouse(spark, source_dir)
+    return promise_keeping(wh.purchases, wh.src.delivery_promises)

@@ -18,7 +18,7 @@ from tillhouse.functions.keys import UNKNOWN_KEY
 from tillhouse.operators.spine import date_bounds, dates_for
 from tillhouse.operators.windows import change_windows, per_day, sums_in_windows
 from tillhouse.plans.context import Warehouse
-from tillhouse.plans.facts import promotion_days
+from tillhouse.plans.facts import promotion_days, resolve_scans, scan_lines
 
 def zero_money():
     return F.lit(0).cast("decimal(28,2)")
@@ -343,3 +343,68 @@ def promotion_cannibalisation(spark: SparkSession, source_dir: str) -> DataFrame
     wh = Warehouse(spark, source_dir)
     grid, _ = product_day_units(wh)
     return cannibalisation(grid, wh.src.promotions, wh.product_departments)
+
+
+# New stores ---------------------------------------------------------------------
+
+def opening_ramp(sales: DataFrame, stores: DataFrame, observed: tuple) -> DataFrame:
+    """Sales per day of stores opened inside the observed range, by week since
+    opening, against the stores that were open all along on the same days."""
+    lo, hi = observed
+    daily = sales.groupBy("store_id", "sale_date").agg(F.sum("net_amount").alias("net"))
+    peers = stores.filter(F.col("opened_date") <= F.lit(lo)).select("store_id")
+    n_peers = peers.count()
+    peer_daily = daily.join(peers, "store_id").groupBy("sale_date").agg(F.sum("net").alias("peer_net"))
+    opened = stores.filter((F.col("opened_date") > F.lit(lo)) & (F.col("opened_date") <= F.lit(hi)))
+    days = opened.select("store_id", "opened_date", F.explode(
+        F.sequence("opened_date", F.lit(hi), F.expr("INTERVAL 1 DAY"))).alias("sale_date"))
+    week = F.floor(F.datediff("sale_date", "opened_date") / 7).cast("int")
+    weeks = (days.join(daily, ["store_id", "sale_date"], "left").join(peer_daily, "sale_date", "left")
+             .groupBy("store_id", "opened_date", week.alias("week_no"))
+             .agg(F.count("*").cast("int").alias("days"), F.coalesce(F.sum("net"), zero_money()).cast("decimal(28,2)").alias("net_sales"),
+                  F.coalesce(F.sum("peer_net"), zero_money()).cast("double").alias("peer_net")))
+    peer_rate = F.col("peer_net") / F.col("days") / n_peers if n_peers else F.lit(None).cast("double")
+    return (weeks.withColumn("sales_per_day", per_day(F.col("net_sales"), F.col("days")))
+            .withColumn("peer_sales_per_day", peer_rate).drop("peer_net")
+            .withColumn("share_of_peers", F.when(F.col("peer_sales_per_day") != 0, F.col("sales_per_day") / F.col("peer_sales_per_day"))))
+
+
+def store_opening_ramp(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How new stores ramp up, week by week since opening, against established stores."""
+    wh = Warehouse(spark, source_dir)
+    return opening_ramp(wh.sales, wh.src.stores, wh.sales_range)
+
+
+# Cashier checks -----------------------------------------------------------------
+
+def irregularities(lines: DataFrame, promotions: DataFrame, misconduct: DataFrame) -> DataFrame:
+    """Void lines and discounts that no promotion explains, per cashier, against
+    what all cashiers of the same stores show."""
+    best = (promotions.filter(F.col("end_date") > F.col("start_date"))
+            .select("product_id", "discount_rate", F.explode(F.sequence("start_date", F.date_sub("end_date", 1))).alias("sale_date"))
+            .groupBy("product_id", "sale_date").agg(F.max("discount_rate").alias("best_rate")))
+    unbacked = ((F.col("product_id") != UNKNOWN_KEY) & (F.col("discount_rate") > 0)
+                & (F.col("best_rate").isNull() | (F.col("best_rate") < F.col("discount_rate"))))
+    there = (lines.filter(F.col("employee_id").isNotNull()).join(best, ["product_id", "sale_date"], "left")
+             .groupBy("store_id", "employee_id").agg(
+                 F.count("*").alias("lines"), F.count_if(F.col("quantity") < 0).alias("voids"),
+                 F.count_if(unbacked).alias("unbacked")))
+    usual = there.groupBy("store_id").agg((F.sum("voids") / F.sum("lines")).alias("void_share"),
+                                          (F.sum("unbacked") / F.sum("lines")).alias("unbacked_share"))
+    out = there.join(usual, "store_id").groupBy("employee_id").agg(
+        F.sum("lines").alias("lines"), F.sum("voids").alias("void_lines"),
+        F.sum(F.col("lines") * F.col("void_share")).alias("expected_voids"),
+        F.sum("unbacked").alias("unbacked_lines"),
+        F.sum(F.col("lines") * F.col("unbacked_share")).alias("expected_unbacked"))
+    expected = F.col("expected_voids") + F.col("expected_unbacked")
+    incidents = misconduct.groupBy("employee_id").agg(F.count("*").alias("incidents"))
+    return (out.withColumn("irregularity", F.when(expected != 0, (F.col("void_lines") + F.col("unbacked_lines")) / expected))
+            .join(incidents, "employee_id", "left")
+            .withColumn("incidents", F.coalesce("incidents", F.lit(0).cast("bigint"))))
+
+
+def cashier_irregularities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each cashier's voided lines and unexplained discounts beside their recorded misconduct."""
+    wh = Warehouse(spark, source_dir)
+    lines = resolve_scans(scan_lines(wh.src.pos_scans), wh.src.product_changes)
+    return irregularities(lines, wh.src.promotions, wh.misconduct)

@@ -1,4 +1,4 @@
-"""Declared schemas of the eleven source extracts and a lazy reader for them.
+"""Declared schemas of the source extracts and a lazy reader for them.
 
 Extracts are Parquet files named after their table.  They are always read with
 the schema below, never inferred, so a changed extract fails loudly instead of
@@ -49,8 +49,14 @@ SCHEMAS: dict[str, str] = {
     "misconduct_rows": (
         "source_file STRING, line_no INT, employee_id STRING, incident_date STRING, "
         "misconduct_type STRING, decision STRING, notes STRING"),
+    "loyalty_swipes": "transaction_id BIGINT, customer_id BIGINT, swiped_at TIMESTAMP_NTZ",
+    "delivery_promises": (
+        "order_id BIGINT, line_no INT, confirm_seq INT, confirmed_date DATE, promised_date DATE"),
 }
 
+# Extracts that only reports read; all others feed the warehouse.
+REPORT_EXTRACTS = ["loyalty_swipes", "delivery_promises"]
+
 # Natural key of each extract: rows repeating it are copies of one record.
 NATURAL_KEYS: dict[str, list[str]] = {
     "stores": ["store_id"],
@@ -64,6 +70,8 @@ NATURAL_KEYS: dict[str, list[str]] = {
     "overtime_rows": ["workbook", "sheet", "row_no"],
     "absence_rows": ["source_file", "line_no"],
     "misconduct_rows": ["source_file", "line_no"],
+    "loyalty_swipes": ["transaction_id"],
+    "delivery_promises": ["order_id", "line_no", "confirm_seq"],
 }
 
 
@@ -141,3 +149,11 @@ class Sources:
     @cached_property
     def misconduct_rows(self) -> DataFrame:
         return self.table("misconduct_rows")
+
+    @cached_property
+    def loyalty_swipes(self) -> DataFrame:
+        return self.table("loyalty_swipes")
+
+    @cached_property
+    def delivery_promises(self) -> DataFrame:
+        return self.table("delivery_promises")
