@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
@@ -57,10 +58,11 @@ def test_components_match_brute_force(spark):
 
 
 def test_long_posting_lists_find_the_same_links(spark, monkeypatch):
+    monkeypatch.setattr(sd, "_PAIRWISE", 70)  # neighbours are looked up in longer lists
     rng = random.Random(5)
     base = rng.getrandbits(64)
     values = {base ^ sum(1 << b for b in rng.sample(range(24), rng.randrange(5))) for _ in range(400)}
-    values |= {v ^ (1 << 63) for v in list(values)[:9]}
+    values |= {v ^ (1 << 63) for v in list(values)[:90]}
     df = spark.createDataFrame([(v - 2 ** 64 if v >= 2 ** 63 else v,) for v in values], "print long").coalesce(1)
     ids = sorted(values)
     want = slow_components(ids, [(a, b) for a in ids for b in ids if a < b and (a ^ b).bit_count() <= 3])
@@ -69,6 +71,16 @@ def test_long_posting_lists_find_the_same_links(spark, monkeypatch):
         assert len(r.n) == sum(x == want[r.n[0] % 2 ** 64] for x in want.values())
 
 
+def test_looking_neighbours_up_links_as_comparing_pairs_does():
+    rng = np.random.default_rng(1)
+    some = rng.integers(0, 1 << 23, 500, np.uint64) << np.uint64(40)
+    run = np.unique(np.r_[some, some[:100] ^ np.uint64(1 << 63)].view(np.int64)).view(np.uint64)
+    free = [np.uint64(1 << b) for b in range(40, 64)]
+    by_pairs, looked_up = (sd._link_run(run, np.arange(len(run)), free, 1, most) for most in (len(run), 0))
+    assert len(set(by_pairs.tolist())) <= 500
+    assert np.array_equal(by_pairs, looked_up)
+
+
 def test_one_row_of_each_component_stays(spark):
     same = "a b c d e f g"
     rows = [(5, same, "r", "p"), (2, same, "r2", "p"), (2, same, "r2", "p"), (None, same, "r", "p"), (None, "q r s", "r", "p"),

@@ -47,15 +47,19 @@ def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int
                        simhash(F.col(text_col)).alias("print"))
 
 
-def _link_run(run: np.ndarray, labels: np.ndarray, free_bits: np.ndarray, max_bits: int) -> np.ndarray:
-    """Join positions of one long run of sorted distinct fingerprints that differ in up to `max_bits` bits."""
-    if len(run) <= _PAIRWISE:
+def _link_run(run: np.ndarray, labels: np.ndarray, free_bits: np.ndarray, max_bits: int, pairwise: int) -> np.ndarray:
+    """Join positions of one long run of distinct fingerprints that differ in up to `max_bits` bits.
+
+    The run is sorted by the fingerprints' values as signed longs.
+    """
+    if len(run) <= pairwise:
         block = max(1, 4_000_000 // len(run))
         for start in range(0, len(run), block):
             near = np.bitwise_count(run[start:start + block, None] ^ run[None, start:]) <= max_bits
             i, j = np.nonzero(near)
             labels = merge_labels(labels, i + start, j + start)
         return labels
+    run = run ^ np.uint64(1 << 63)  # ascending as unsigned values; distances stay
     for n in range(1, max_bits + 1):
         for flipped in combinations(free_bits, n):
             other = run ^ np.bitwise_or.reduce(np.array(flipped, np.uint64))
@@ -99,7 +103,7 @@ def link_fingerprints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
             for start, size in zip(new[sizes > 64], sizes[sizes > 64], strict=True):
                 free = [np.uint64(1 << b) for b in range(64) if not masks[lists[start]] >> b & 1]
                 part = slice(start, start + size)
-                labels[part] = start + _link_run(values[part], np.arange(size), free, max_bits)
+                labels[part] = start + _link_run(values[part], np.arange(size), free, max_bits, _PAIRWISE)
             moved = np.flatnonzero(labels != np.arange(len(labels)))
             return pa.RecordBatch.from_arrays([pa.array(values[labels[moved]].view(np.int64)),
                                                pa.array(values[moved].view(np.int64))], ["a", "b"])
