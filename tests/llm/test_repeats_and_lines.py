@@ -45,18 +45,6 @@ def test_repeats_match_brute_force(spark):
     assert got == slow_cut(rows)
 
 
-def test_word_fingerprints(spark):
-    rng = random.Random(2)
-    rows = [(n, " ".join(f"w{rng.randrange(400)}" for _ in range(n))) for n in (1, 2, 5, 126, 127, 128, 700, 70_000)]
-    lines = spark.createDataFrame(rows, "norm long, line string")
-    found = {r.norm: r.print for r in line_dedup.word_simhashes(lines).collect()}
-    hashes = {r.norm: r.h for r in lines.select("norm", F.transform(F.split("line", " "), lambda w: F.xxhash64(w)).alias("h")).collect()}
-    assert found.keys() == hashes.keys()
-    for n, h in hashes.items():
-        ones = [sum(x % 2 ** 64 >> b & 1 for x in h) for b in range(64)]
-        assert found[n] % 2 ** 64 == sum(1 << b for b in range(64) if 2 * ones[b] > n)
-
-
 def test_lines_keep_one_occurrence(spark):
     rng = random.Random(9)
     base = [" ".join(f"word{rng.randrange(900)}" for _ in range(n)) for n in (6, 60, 90, 400)]
@@ -71,27 +59,39 @@ def test_lines_keep_one_occurrence(spark):
     assert {r.doc_id: r.text for r in clean.collect()} == {i: t for i, t, _ in rows} | {3: f"{base[1]}\nshort line"}
 
 
+def word_edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a):
+        last, row[0] = row[0], i + 1
+        for j, y in enumerate(b):
+            last, row[j + 1] = row[j + 1], min(row[j] + 1, row[j + 1] + 1, last + (x != y))
+    return row[-1]
+
+
 def test_near_copies_link_as_all_pairs_do(spark):
     rng = random.Random(4)
-    base = [[f"w{rng.randrange(5000)}" for _ in range(70)] for _ in range(3)]
-    lines = []
-    for words in base:
-        for _ in range(60):
-            copy = list(words)
-            for _ in range(rng.randrange(4)):
-                copy[rng.randrange(70)] = f"x{rng.randrange(5000)}"
-            lines.append(copy)
-    rows = spark.createDataFrame([(" ".join(x),) for x in lines], "line string").distinct().withColumn("norm", F.xxhash64("line"))
-    prints = line_dedup.word_simhashes(rows)
-    found = {r.norm: r.root for r in line_dedup.link_lines(rows, prints, 0.8).collect()}
-    bits = {r.norm: r.print for r in prints.collect()}
-    group = {n: n for n in bits}
-    for a in bits:
-        for b in bits:
-            if ((bits[a] ^ bits[b]) % 2 ** 64).bit_count() <= 3 and group[a] != group[b]:
+    lines = {("ha",) * 5, ("ha",) * 6, ("ha", "ha", "no", "ha", "ha")}
+    for n in (5, 6, 9, 10, 14, 20, 35, 50, 70):
+        for _ in range(3):
+            base = [f"w{rng.randrange(60)}" for _ in range(n)]
+            lines.add(tuple(base))
+            for _ in range(6):
+                copy = list(base)
+                for _ in range(rng.randrange(n // 5 + 2)):
+                    at = rng.randrange(len(copy))
+                    copy[at:at + rng.randrange(2)] = [f"w{rng.randrange(60)}"] * rng.randrange(2)
+                lines.add(tuple(copy))
+    rows = spark.createDataFrame([(" ".join(x),) for x in sorted(lines)], "line string").withColumn("norm", F.xxhash64("line"))
+    words = {r.norm: r.line.split() for r in rows.collect()}
+    found = {r.norm: r.root for r in line_dedup.link_lines(rows, 0.8).collect()}
+    group = {n: n for n in words}
+    for a in words:
+        for b in words:
+            longer = max(len(words[a]), len(words[b]))
+            if group[a] != group[b] and abs(len(words[a]) - len(words[b])) <= longer // 5 and word_edits(words[a], words[b]) <= longer // 5:
                 old, new = group[b], group[a]
                 group = {n: new if g == old else g for n, g in group.items()}
     want = {frozenset(n for n in group if group[n] == g) for g in group.values()}
-    roots = {n: found.get(n, n) for n in bits}
+    roots = {n: found.get(n, n) for n in words}
     assert {frozenset(n for n in roots if roots[n] == g) for g in roots.values()} == want
-    assert max(map(len, want)) > 10
+    assert max(map(len, want)) > 5
