@@ -53,10 +53,16 @@ def test_lines_keep_one_occurrence(spark):
             (4, None, "x"), (5, "", "x"), (None, "some words that stand only here", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, gone string")
     got = {(r.id, r.line_no): (r["first"].id, r["first"].line_no) for r in line_dedup.repeated_lines(docs).collect()}
-    assert got == {(3, 0): (1, 0), (3, 3): (2, 0)}
+    assert got == {(3, 0): (1, 0), (3, 3): (2, 0), (2, 1): (1, 1), (3, 2): (1, 1)}
     clean = line_dedup.without_repeated_lines(docs)
     assert clean.columns == docs.columns
-    assert {r.doc_id: r.text for r in clean.collect()} == {i: t for i, t, _ in rows} | {3: f"{base[1]}\nshort line"}
+    assert {r.doc_id: r.text for r in clean.collect()} == {i: t for i, t, _ in rows} | {2: f"{base[3]}\n{base[2]}", 3: base[1]}
+
+
+def test_short_lines_repeat_only_when_equal(spark):
+    docs = spark.createDataFrame([(1, "Home\n\n---\n***\nHome page"), (2, "home!\n \n --- \nHome pages\n")], "doc_id long, text string")
+    got = {(r.id, r.line_no): (r["first"].id, r["first"].line_no) for r in line_dedup.repeated_lines(docs).collect()}
+    assert got == {(2, 0): (1, 0), (2, 2): (1, 2)}
 
 
 def word_edits(a, b):
