@@ -19,8 +19,8 @@ from tillhouse.llm.common import read_table
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
 _SEPARATORS = frozenset(" \t\n.-_*~'")
-# A lookalike beside a letter, a letter three times in a row, or single letters set apart.
-_DISGUISED = re.compile(r"[0134-579@$!|+][^\W\d_]|[^\W\d_][0134-579]|([^\W\d_])\1\1|(?:\b[^\W\d_][.\-_*~]){2}")
+# A lookalike, a separator or a repeated letter, but not in plain numbers such as 4.55 or $455.
+_DISGUISED = re.compile(r"(?![\d.\-_*~'$+!]*\d[\d.\-_*~'$+!]*$)(?=.*(?:[0-57-9@$!|+.\-_*~']|([^\W\d_])\1))", re.DOTALL)
 _SPACED = re.compile(r"(?<!\S)(?:[^\W_] ){3,}[^\W_](?!\S)")
 _SYMBOLS = 28  # word end, a to z, any other letter
 _PREFIXES = (4, 5, 6)
@@ -56,11 +56,11 @@ class Restorer:
         chance = pairs / pairs.sum(1, keepdims=True)
         self.cost = (-np.log((seen + 5 * chance[None]) / (seen.sum(2, keepdims=True) + 5))).tolist()
 
-    def restore(self, word: str) -> str:
+    def restore(self, word: str, merge: bool = True) -> str:
         """Viterbi decoding of one disguised word in lower case.
 
         A digit or symbol may stand for the letters it looks like, separators
-        between letters vanish, and a repeated letter may count once.
+        between letters vanish, and with `merge` a repeated letter may count once.
         """
         paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
         before = ""
@@ -72,7 +72,7 @@ class Restorer:
             for (a, b), (cost, path) in paths.items():
                 steps = [((b, s), cost + self.cost[a][b][s], (path, c)) for c in letters
                          for s in [ord(c) - 96 if "a" <= c <= "z" else 27]]
-                if char == before:
+                if merge and char == before:
                     steps.append(((a, b), cost + 1.0, path))
                 for state, price, way in steps:
                     if state not in reached or price < reached[state][0]:
@@ -86,11 +86,15 @@ class Restorer:
         return "".join(reversed(found))
 
     def features(self, word: str) -> list[str]:
-        """The restored word, marked as whole, and its beginnings, which carry stems."""
+        """The word as written and as restored, each marked as whole, and their beginnings, which carry stems.
+
+        Marks of exclamation at the end may be letters or not, so both are tried,
+        and so are repeated letters.
+        """
         core = word.strip(".,;:?\"'()[]{}#%&*=<>/\\~`^-_")
-        if _DISGUISED.search(core):
-            core = self.restore(core)
-        return [core + "$", *(core[:k] for k in _PREFIXES if len(core) >= k)]
+        forms = {core, core.rstrip("!")}
+        forms |= {self.restore(f, merge) for f in forms if _DISGUISED.match(f) for merge in (True, False)}
+        return [*(f + "$" for f in forms), *{f[:k] for f in forms for k in _PREFIXES if len(f) >= k}]
 
 
 def words_of(text: str | None) -> set[str]:
