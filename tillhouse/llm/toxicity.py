@@ -45,6 +45,12 @@ def letter_counts(docs: DataFrame, text_col: str) -> DataFrame:
     return docs.select(text_col).mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
 
 
+def _repeats(word: str) -> bool:
+    """Whether a character follows itself, separators aside."""
+    spelled = [c for c in word if c not in _SEPARATORS]
+    return any(a == b for a, b in zip(spelled, spelled[1:], strict=False))
+
+
 class Restorer:
     """Restores disguised words: the likeliest path through the letters each character may stand for."""
 
@@ -93,7 +99,7 @@ class Restorer:
         """
         core = word.strip(".,;:?\"'()[]{}#%&*=<>/\\~`^-_")
         forms = {core, core.rstrip("!")}
-        forms |= {self.restore(f, merge) for f in forms if _DISGUISED.match(f) for merge in (True, False)}
+        forms |= {self.restore(f, merge) for f in forms if _DISGUISED.match(f) for merge in {False, _repeats(f)}}
         return [*(f + "$" for f in forms), *{f[:k] for f in forms for k in _PREFIXES if len(f) >= k}]
 
 
