@@ -72,3 +72,9 @@ def test_documents(spark, library, tmp_path):
 def test_empty_table(spark, ranks):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert byte_pairs.decode_ids(byte_pairs.encode_texts(docs, ranks), ranks).collect() == []
+
+
+def test_ids_decode_later(spark, ranks):
+    docs = spark.createDataFrame([(1, "Äb  c"), (2, None)], "doc_id long, text string")
+    found = byte_pairs.decode_ids(byte_pairs.encode_texts(docs, ranks), ranks).collect()
+    assert {r.id: r.decoded for r in found} == {1: "Äb  c", 2: ""}

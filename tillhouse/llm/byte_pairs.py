@@ -19,7 +19,6 @@ from collections.abc import Iterator
 from os.path import commonprefix
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -29,9 +28,9 @@ from tillhouse.llm.common import read_table
 
 # How texts are split into pieces; no token crosses the edge of a piece.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-_MOVES, _KEPT_PIECES, _KEPT_BYTES = 400_000, 500_000, 64
+_MOVES, _KEPT_PIECES, _KEPT_BYTES = 250_000, 300_000, 64
 _BYTES = [bytes([k]) for k in range(256)]
-_SLICE = 1_000_000  # characters that are split into pieces at once
+_SLICE, _ROWS = 1_000_000, 1000  # characters that are split into pieces, and rows that are encoded, at once
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -190,6 +189,9 @@ class TextStream:
         self.moves: dict[bytes, dict[int, tuple[str, dict]]] = {}
         self.decoder = codecs.getincrementaldecoder("utf-8")("replace")
 
+    def __reduce__(self) -> tuple:
+        return TextStream, (self.tokens,)
+
     def _move(self, open_bytes: bytes, token: int) -> tuple[str, bytes]:
         self.decoder.setstate((open_bytes, 0))
         text = self.decoder.decode(self.tokens[token])
@@ -208,37 +210,53 @@ class TextStream:
             yield "�"
 
 
-def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _encoded(batches: Iterator[pa.RecordBatch], encoder: BytePairs) -> Iterator[pa.RecordBatch]:
+    """(id, ids) of batches of (id, text), a few rows at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), _ROWS):
+            part = batch.slice(start, _ROWS)
+            ids = [encoder.encode(text.as_py() or "") for text in part.column(1)]
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], ["id", "ids"])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], stream: TextStream) -> Iterator[pa.RecordBatch]:
+    """(id, ids, decoded) of batches of (id, ids)."""
+    for batch in batches:
+        texts = ["".join(stream.decode(np.frombuffer(ids.as_py() or b"", "<u4").tolist())) for ids in batch.column(1)]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["id", "ids", "decoded"])
+
+
+def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text",
+                 decode: bool = False) -> DataFrame:
     """(id, ids) of every row of `docs`; `ids` packs the token ids as little-endian unsigned 32-bit integers.
 
+    With `decode` a third column `decoded` holds the text that the ids give back.
     Strings that look like special tokens are ordinary text.  Null and empty texts
     have no tokens.  Repeated rows come back repeated.  A text needs memory in
     proportion to its own length only.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(BytePairs(ranks))
+    encoder = BytePairs(ranks)
+    sent = docs.sparkSession.sparkContext.broadcast((encoder, TextStream(encoder.tokens)))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [sent.value.encode(text.as_py() or "") for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["id", "ids"])
+        encoder, stream = sent.value
+        found = _encoded(batches, encoder)
+        return _decoded(found, stream) if decode else found
 
-    return docs.select(id_col, text_col).mapInArrow(encode, f"id {docs.schema[id_col].dataType.simpleString()}, ids binary")
+    kind = docs.schema[id_col].dataType.simpleString()
+    return docs.select(id_col, text_col).mapInArrow(encode, f"id {kind}, ids binary" + ", decoded string" * decode)
 
 
-def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """`encoded` with one column more: `decoded`, the text of its `ids`; null ids are an empty text."""
+def decode_ids(encoded: DataFrame, ranks: dict[bytes, int], id_col: str = "id", ids_col: str = "ids") -> DataFrame:
+    """(id, ids, decoded) of every row of `encoded`: the text of its packed ids; null ids are an empty text."""
     sent = encoded.sparkSession.sparkContext.broadcast(TextStream({rank: token for token, rank in ranks.items()}))
-
-    @F.pandas_udf("string")
-    def decode(column: pd.Series) -> pd.Series:
-        return column.map(lambda ids: "".join(sent.value.decode(np.frombuffer(ids or b"", "<u4").tolist())))
-
-    return encoded.withColumn("decoded", decode("ids"))
+    kind = encoded.schema[id_col].dataType.simpleString()
+    return encoded.select(id_col, ids_col).mapInArrow(lambda batches: _decoded(batches, sent.value), f"id {kind}, ids binary, decoded string")
 
 
 def encoded_documents(spark: SparkSession, source_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of the text they decode to."""
     ranks = read_ranks(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    found = decode_ids(encode_texts(read_table(spark, source_dir, "documents"), ranks), ranks)
+    found = encode_texts(read_table(spark, source_dir, "documents"), ranks, decode=True)
     return found.select(F.col("id").alias("doc_id"), (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
