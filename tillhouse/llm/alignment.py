@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.byte_pairs import BytePairs
-from tillhouse.llm.common import read_table, stored
+from tillhouse.llm.common import read_table, stored, without_collector
 
-_BYTES = 4_000_000  # of text that are aligned at once, or one longer text
+_BYTES = 1_000_000  # of text that are aligned at once, or one longer text
 
 
 def read_byte_level(path: str) -> dict[bytes, int]:
@@ -100,6 +100,13 @@ def _joined_groups(lists: pa.ListArray, last: np.ndarray) -> pa.Array:
     return pc.binary_join(pa.ListArray.from_arrays(pa.array(np.r_[0, last + 1], pa.int32()), ids), ",")
 
 
+def _places(at: pa.ChunkedArray, n: int) -> np.ndarray:
+    """The distinct values of `at`, all below `n`, in order."""
+    found = np.zeros(n, bool)
+    found[at.to_numpy()] = True
+    return np.flatnonzero(found)
+
+
 def _pairs(a: pa.Array, b: pa.Array) -> np.ndarray:
     return a.to_numpy().astype(np.int64) << 32 | b.to_numpy()
 
@@ -112,7 +119,7 @@ def align(first: pa.ListArray, second: pa.ListArray, tokenizers: Tokenizers, cou
             .join(counts, "pair", use_threads=False).group_by("text", use_threads=False)
             .aggregate([("n", "count"), ("best", "sum"), ("n", "sum")]))
     sums = texts.join(sums, "text", use_threads=False).sort_by("text")
-    last = [np.unique(met[name].to_numpy()) for name in ("at_a", "at_b")]
+    last = [_places(met[f"at_{name}"], len(lists.flatten())) for name, lists in (("a", first), ("b", second))]
     groups = pc.binary_join_element_wise(_joined_groups(first, last[0]), _joined_groups(second, last[1]), "|")
     ends = np.searchsorted(last[0], np.r_[0, np.cumsum(pc.list_value_length(first).to_numpy())])
     n_links, n_best, count_sum = (pc.fill_null(sums[c].combine_chunks().cast(pa.int64()), 0) for c in ("n_count", "best_sum", "n_sum"))
@@ -134,10 +141,11 @@ def aligned_texts(docs: DataFrame, tokenizers: Tokenizers, id_col: str = "doc_id
     sent = docs.sparkSession.sparkContext.broadcast(tokenizers)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in _slices(batch, pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)):
-                texts = [text or "" for text in part.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column(0), *sent.value.encode(texts)], ["id", "a", "b"])
+        with without_collector():
+            for batch in batches:
+                for part in _slices(batch, pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)):
+                    texts = [text or "" for text in part.column(1).to_pylist()]
+                    yield pa.RecordBatch.from_arrays([part.column(0), *sent.value.encode(texts)], ["id", "a", "b"])
 
     def encoded_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -24,12 +24,11 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.common import read_table
+from tillhouse.llm.common import read_table, without_collector
 
 # How texts are split into pieces; no token crosses the edge of a piece.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-_MOVES, _KEPT_PIECES, _KEPT_BYTES = 250_000, 300_000, 64
-_BYTES = [bytes([k]) for k in range(256)]
+_MOVES, _KEPT_PIECES, _KEPT_LENGTH = 500_000, 400_000, 32
 _SLICE, _ROWS = 1_000_000, 1000  # characters that are split into pieces, and rows that are encoded, at once
 
 
@@ -53,11 +52,19 @@ class BytePairs:
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.begun = {token[:k] for token in ranks for k in range(1, len(token))}
+        self.tree: dict[int, int] = {}  # a node and the next byte, to the next node
+        self.ends: dict[int, int] = {}  # the token that ends in a node
+        for token, rank in ranks.items():
+            node = 0
+            for byte in token:
+                node = self.tree.setdefault(node << 8 | byte, len(self.tree) + 1)
+            self.ends[node] = rank
+        self.inner = {edge >> 8 for edge in self.tree}
         self.split = regex.compile(PIECES).findall
         self.edge = regex.compile(r"(?<=\S)(?=\s)").search
         self.merges: dict[int, tuple[list[bytes], list[bytes]]] = {}
         self.pieces: dict[str, bytes] = {}
+        self.older_pieces: dict[str, bytes] = {}
         self._start_over()
 
     def __reduce__(self) -> tuple:
@@ -65,7 +72,7 @@ class BytePairs:
 
     def _start_over(self) -> None:
         """Forget all states but the first."""
-        self.states: list[tuple] = [(None, (((), b""),))]
+        self.states: list[tuple] = [(None, (((), 0),))]
         self.numbers = {self.states[0]: 0}
         self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}
         self.neighbours: dict[tuple[int | None, int], bool] = {}
@@ -119,20 +126,20 @@ class BytePairs:
         """The state after one more byte, and the tokens that this byte settles."""
         last, before = self.states[number]
         branches, complete = [], None
-        for tokens, begun in before:
-            grown = begun + _BYTES[byte]
-            if grown in self.begun:
-                branches.append((tokens, grown))
-            if complete is None and (token := self.ranks.get(grown)) is not None:
+        for tokens, node in before:
+            node = self.tree.get(node << 8 | byte)
+            if node in self.inner:
+                branches.append((tokens, node))
+            if complete is None and (token := self.ends.get(node)) is not None:
                 pair = tokens[-1] if tokens else last, token
                 if pair not in self.neighbours:
                     self.neighbours[pair] = self._may_follow(*pair)
                 if self.neighbours[pair]:
                     complete = *tokens, token
-        branches.append((complete, b""))
+        branches.append((complete, 0))
         settled = commonprefix([tokens for tokens, _ in branches]) if branches[0][0] else ()
         if settled:
-            last, branches = settled[-1], [(tokens[len(settled):], begun) for tokens, begun in branches]
+            last, branches = settled[-1], [(tokens[len(settled):], node) for tokens, node in branches]
         state = last, tuple(branches)
         found = self.numbers.setdefault(state, len(self.states))
         if found == len(self.states):
@@ -154,11 +161,8 @@ class BytePairs:
         return ids + [*self.states[state][1][-1][0]]
 
     def _kept(self, piece: str) -> bytes:
-        data = piece.encode()
-        ids = array("I", self.encode_piece(data)).tobytes()
-        if len(data) <= _KEPT_BYTES:
-            if len(self.pieces) >= _KEPT_PIECES:
-                self.pieces.clear()
+        ids = self.older_pieces.get(piece) or array("I", self.encode_piece(piece.encode())).tobytes()
+        if len(piece) <= _KEPT_LENGTH:
             self.pieces[piece] = ids
         return ids
 
@@ -168,8 +172,11 @@ class BytePairs:
         A long text is split slice by slice; no piece goes on from a character
         into white space, so a slice can end there.
         """
-        out, start, known = [], 0, self.pieces
+        out, start = [], 0
         while start < len(text):
+            if len(self.pieces) > _KEPT_PIECES:
+                self.older_pieces, self.pieces = self.pieces, {}
+            known = self.pieces
             edge = self.edge(text, start + _SLICE) if len(text) > start + _SLICE else None
             end = edge.start() if edge else len(text)
             out.append(b"".join([known.get(piece) or self._kept(piece) for piece in self.split(text, start, end)]))
@@ -241,7 +248,8 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, stream = sent.value
         found = _encoded(batches, encoder)
-        return _decoded(found, stream) if decode else found
+        with without_collector():
+            yield from _decoded(found, stream) if decode else found
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, text_col).mapInArrow(encode, f"id {kind}, ids binary" + ", decoded string" * decode)
