@@ -80,15 +80,16 @@ def _slices(batch: pa.RecordBatch, sizes: np.ndarray) -> Iterator[pa.RecordBatch
             yield batch.slice(start, end - start)
 
 
-def links(first: pa.ListArray, second: pa.ListArray, tokenizers: Tokenizers) -> pa.Table:
+def links(first: pa.ListArray, second: pa.ListArray, sizes: list[pa.Array]) -> pa.Table:
     """(a, b, text, at_a, at_b): the tokens of both lists that end together, with the text's and the tokens' places.
 
+    `sizes` holds the number of bytes of each token of both sides.
     Both lists of a text have the same bytes.  So the places where tokens end can run on from text to text.
     """
     sides = []
-    for lists, sizes, name in zip((first, second), tokenizers.sizes, "ab", strict=True):
+    for lists, size, name in zip((first, second), sizes, "ab", strict=True):
         ids = pc.list_flatten(lists)
-        ends = pc.cumulative_sum(sizes.take(ids).cast(pa.int64()))
+        ends = pc.cumulative_sum(size.take(ids).cast(pa.int64()))
         sides.append(pa.table({"end": ends, name: ids, f"at_{name}": np.arange(len(ids))}))
     sides[0] = sides[0].append_column("text", pc.list_parent_indices(first))
     return sides[0].join(sides[1], "end", join_type="inner", use_threads=False)
@@ -111,9 +112,9 @@ def _pairs(a: pa.Array, b: pa.Array) -> np.ndarray:
     return a.to_numpy().astype(np.int64) << 32 | b.to_numpy()
 
 
-def align(first: pa.ListArray, second: pa.ListArray, tokenizers: Tokenizers, counts: pa.Table) -> dict[str, pa.Array]:
+def align(first: pa.ListArray, second: pa.ListArray, sizes: list[pa.Array], counts: pa.Table) -> dict[str, pa.Array]:
     """The columns of `aligned_texts` for some texts; `counts` (pair, n, best) holds how often tokens meet."""
-    met = links(first, second, tokenizers)
+    met = links(first, second, sizes)
     texts = pa.table({"text": pa.array(np.arange(len(first)), pa.int64())})
     sums = (pa.table({"text": met["text"].cast(pa.int64()), "pair": _pairs(met["a"], met["b"])})
             .join(counts, "pair", use_threads=False).group_by("text", use_threads=False)
@@ -138,7 +139,8 @@ def aligned_texts(docs: DataFrame, tokenizers: Tokenizers, id_col: str = "doc_id
     Null and empty texts, and those that a tokenizer does not give back byte for byte, have no tokens.
     Repeated rows count and come back repeated.  A text needs memory in proportion to its own length.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(tokenizers)
+    send = docs.sparkSession.sparkContext.broadcast
+    sent, sizes = send(tokenizers), send(tokenizers.sizes)  # apart, so that later tasks don't keep what encoding has cached
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with without_collector():
@@ -153,7 +155,7 @@ def aligned_texts(docs: DataFrame, tokenizers: Tokenizers, id_col: str = "doc_id
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in encoded_slices(batches):
-            met = links(part.column(1), part.column(2), sent.value)
+            met = links(part.column(1), part.column(2), sizes.value)
             pairs = pa.table({"pair": _pairs(met["a"], met["b"])}).group_by("pair", use_threads=False).aggregate([([], "count_all")])
             yield from pairs.select(["pair", "count_all"]).rename_columns(["pair", "n"]).combine_chunks().to_batches()
 
@@ -163,11 +165,11 @@ def aligned_texts(docs: DataFrame, tokenizers: Tokenizers, id_col: str = "doc_id
     most = F.max("n").over(Window.partitionBy(F.col("pair").bitwiseAND(0xFFFFFFFF)))
     # Of two tokens that end together, one ends with the other's bytes.  So there are at most as many
     # pairs as the tokens of both vocabularies have bytes, however large the corpus is.
-    known = docs.sparkSession.sparkContext.broadcast(counts.select("pair", "n", (F.col("n") == most).cast("int").alias("best")).toArrow())
+    known = send(counts.select("pair", "n", (F.col("n") == most).cast("int").alias("best")).toArrow())
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in encoded_slices(batches):
-            found = align(part.column(1), part.column(2), sent.value, known.value)
+            found = align(part.column(1), part.column(2), sizes.value, known.value)
             yield pa.RecordBatch.from_arrays([part.column(0), *found.values()], ["id", *found])
 
     return encoded.mapInArrow(add_up, f"id {kind}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string")
