@@ -3,7 +3,11 @@
 import datetime as dt
 import uuid
 import zipfile
+from decimal import Decimal
 
+from pyspark.sql import functions as F
+
+from tillhouse.functions.mapping import map_source_to_target
 from tillhouse.sources.hr_csv import read_hr_csv
 from tillhouse.sources.jdbc import read_slices
 from tillhouse.sources.workbooks import read_workbooks
@@ -119,6 +123,27 @@ def test_an_odd_cell_keeps_its_row_and_workbook(spark, tmp_path):
     assert (rows[3]["employee_id"], rows[3]["hours"], rows[3]["error"]) == (11, 2.0, None)
 
 
+def test_error_cells_and_fractional_ids_cost_one_value_each(spark, tmp_path):
+    workbook(tmp_path / "north/a b.xlsx", {"Week 1": '<row r="2"><c r="A2"><v>12.7</v></c><c r="C2" t="e"><v>#N/A</v></c><c r="D2" t="s"><v>4</v></c></row>'
+                                                     '<row r="3"><c r="A3"><v>11</v></c><c r="B3"><v>x1</v></c><c r="D3" t="e"><v>#REF!</v></c></row>'
+                                                     '<row r="4"><c r="A4"><v>14</v></c><c r="C4"><v>2</v></c></row>'})
+    for folder in (f"{tmp_path}", f"{tmp_path}/", f"file://{tmp_path}", f"file:{tmp_path}/"):
+        rows = {r["row_no"]: tuple(r) for r in read_workbooks(spark, folder).collect()}
+        assert rows == {
+            2: ("north/a b.xlsx", "Week 1", 2, None, None, None, "Ann", "employee_id: 12.7; hours: '#N/A'"),
+            3: ("north/a b.xlsx", "Week 1", 3, 11, None, None, None, "work_date: 'x1'; approved_by: '#REF!'"),
+            4: ("north/a b.xlsx", "Week 1", 4, 14, None, 2.0, None, None)}
+
+
+def test_mapping_renames_casts_and_derives(spark):
+    source = spark.createDataFrame([("7", "2.50", "north"), (None, "x", None)], "EMP_NO string, Hours string, region string")
+    target = map_source_to_target(source, [
+        ("employee_id", "emp_no", "bigint"), ("hours", F.try_to_number("Hours", F.lit("9.99")), "decimal(5,2)"),
+        ("region_code", F.upper(F.substring("region", 1, 1)), "string")])
+    assert target.dtypes == [("employee_id", "bigint"), ("hours", "decimal(5,2)"), ("region_code", "string")]
+    assert sorted(map(tuple, target.collect()), key=str) == [(7, Decimal("2.50"), "N"), (None, None, None)]
+
+
 def test_jdbc_slices_read_every_row(spark):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}

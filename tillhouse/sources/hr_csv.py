@@ -11,35 +11,24 @@ kept, flagged malformed, with their fields null.
 
 from __future__ import annotations
 
-import os
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.session import fresh_dir
+from tillhouse.sources.paths import relative_path
 
 # Token for null fields that never occurs in exports: an unquoted empty field
 # maps to it (hence to null), while a quoted "" stays empty text.
 _NULL_TOKEN = "\u0001"
 
 
-_SCHEME = re.compile(r"^[A-Za-z][A-Za-z0-9+.-]+:(//)?")
-
-
 def file_path() -> Column:
     """The path of the file a row was read from, as readers take it: blanks and other marks not escaped."""
     return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
 
 
-def _relative(path: Column, root: str) -> Column:
-    """The part of a file's path after the folder `root`, which may be a URI, and its separator."""
-    folder = _SCHEME.sub("", root) if _SCHEME.match(root) else os.path.abspath(root)
-    marker = folder.rstrip("/") + "/"
-    return F.substring(path, F.instr(path, F.lit(marker)) + F.lit(len(marker)), 1 << 30)
-
-
 def read_hr_csv(spark: SparkSession, root: str, columns: Sequence[str],
                 paths: Sequence[str] | None = None, parsed_dir: str | None = None) -> DataFrame:
     """Rows of every CSV file under `root` (or of `paths`): source_file (relative
@@ -61,7 +50,7 @@ def read_hr_csv(spark: SparkSession, root: str, columns: Sequence[str],
     raw = reader.csv(list(paths) if paths else root)
     rows = raw.select(
         *columns, "_corrupt_record",
-        _relative(file_path(), root).alias("source_file"),
+        relative_path(file_path(), root).alias("source_file"),
         F.monotonically_increasing_id().alias("_row_id"))
     first = rows.groupBy("source_file").agg(F.min("_row_id").alias("_first_id"))
     malformed = F.col("_corrupt_record").isNotNull()

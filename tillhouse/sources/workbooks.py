@@ -5,7 +5,8 @@ Spark has no spreadsheet source, so files are listed and read whole with the
 Open XML reader inside `mapInPandas`: one task decodes its files and yields
 Arrow batches.  Cells are typed by the declared schema: numbers for ids and
 hours, date cells as serial days in the workbook's 1900 or 1904 system, text
-as shared or inline strings.  A file that cannot be decoded yields one row
+as shared or inline strings.  Sheets are parsed row by row, so a task holds a
+file's values but never its whole XML tree.  A file that cannot be decoded yields one row
 with its path and the error; the other files still load.
 """
 
@@ -16,12 +17,15 @@ import io
 import re
 import zipfile
 from collections.abc import Iterator
+from typing import IO
 from xml.etree import ElementTree
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.sources.paths import relative_path
+
 OVERTIME_COLUMNS = ["employee_id", "work_date", "hours", "approved_by"]
 OUTPUT_SCHEMA = ("workbook STRING, sheet STRING, row_no INT, employee_id BIGINT, work_date DATE, "
                  "hours DOUBLE, approved_by STRING, error STRING")
@@ -29,6 +33,7 @@ OUTPUT_SCHEMA = ("workbook STRING, sheet STRING, row_no INT, employee_id BIGINT,
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "pr": "http://schemas.openxmlformats.org/package/2006/relationships"}
+_ROWS = 10_000  # handed to Spark at once
 _CELL_REF = re.compile(r"^([A-Z]+)([0-9]+)$")
 
 
@@ -36,30 +41,55 @@ def _text(node) -> str:
     return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
 
 
-def _cells(sheet_xml: bytes, shared: list[str]) -> Iterator[tuple[int, str, object]]:
-    """(row number, column letters, value) of every non-empty cell."""
-    root = ElementTree.fromstring(sheet_xml)
-    for row in root.iter(f"{{{_NS['m']}}}row"):
-        for c in row.findall("m:c", _NS):
-            ref = _CELL_REF.match(c.get("r", ""))
-            if not ref:
-                continue
-            kind = c.get("t", "n")
-            v = c.find("m:v", _NS)
-            if kind == "inlineStr":
-                node = c.find("m:is", _NS)
-                value = _text(node) if node is not None else None
-            elif v is None or v.text is None:
-                continue
-            elif kind == "s":
-                value = shared[int(v.text)]
-            elif kind in ("str", "d"):
-                value = v.text
-            elif kind == "b":
-                value = v.text == "1"
-            else:
-                value = float(v.text)
-            yield int(ref.group(2)), ref.group(1), value
+class CellError(str):
+    """What stands in a cell that holds an error such as #N/A, or no value of the kind it names."""
+
+
+def _elements(file: IO[bytes], tag: str) -> Iterator[ElementTree.Element]:
+    """Each `tag` element of an XML file once it is complete; what has been read is dropped."""
+    events = ElementTree.iterparse(file, events=("start", "end"))
+    _, root = next(events)
+    for event, node in events:
+        if event == "end" and node.tag == f"{{{_NS['m']}}}{tag}":
+            yield node
+            node.clear()
+            root.clear()
+
+
+def _value(cell: ElementTree.Element, shared: list[str]) -> object:
+    """What a cell holds: text, a number, a truth value, a `CellError`, or None."""
+    kind, v = cell.get("t", "n"), cell.find("m:v", _NS)
+    if kind == "inlineStr":
+        node = cell.find("m:is", _NS)
+        return None if node is None else _text(node)
+    if v is None or v.text is None:
+        return None
+    if kind == "s":
+        return shared[int(v.text)]
+    if kind in ("str", "d"):
+        return v.text
+    if kind == "b":
+        return v.text == "1"
+    try:
+        return CellError(v.text) if kind == "e" else float(v.text)
+    except ValueError:
+        return CellError(v.text)
+
+
+def _rows(sheet: IO[bytes], shared: list[str]) -> Iterator[tuple[int, dict[str, object]]]:
+    """(row number, values by column letters) of every row with a value."""
+    for row in _elements(sheet, "row"):
+        cells = [(_CELL_REF.match(c.get("r", "")), _value(c, shared)) for c in row.findall("m:c", _NS)]
+        found = {ref.group(1): value for ref, value in cells if ref and value is not None}
+        if found:
+            yield int(next(ref.group(2) for ref, _ in cells if ref)), found
+
+
+def _whole(value: object) -> int:
+    """A whole number; 12.7 is none."""
+    if isinstance(value, float) and not value.is_integer():
+        raise ValueError(value)
+    return int(value)
 
 
 def _serial_date(value, date1904: bool) -> dt.date | None:
@@ -85,31 +115,30 @@ def decode_workbook(path: str, content: bytes) -> list[dict]:
     targets = {r.get("Id"): r.get("Target") for r in rels.findall("pr:Relationship", _NS)}
     shared: list[str] = []
     if "xl/sharedStrings.xml" in z.namelist():
-        sst = ElementTree.fromstring(z.read("xl/sharedStrings.xml"))
-        shared = [_text(si) for si in sst.findall("m:si", _NS)]
-    types = {"employee_id": int, "work_date": lambda v: _serial_date(v, date1904), "hours": float, "approved_by": str}
+        with z.open("xl/sharedStrings.xml") as strings:
+            shared = [_text(si) for si in _elements(strings, "si")]
+    types = {"employee_id": _whole, "work_date": lambda v: _serial_date(v, date1904), "hours": float, "approved_by": str}
     out = []
     for sheet in book.iter(f"{{{_NS['m']}}}sheet"):
         target = targets[sheet.get(f"{{{_NS['r']}}}id")].lstrip("/")
-        member = target if target.startswith("xl/") else f"xl/{target}"
-        rows: dict[int, dict[str, object]] = {}
-        for r, col, value in _cells(z.read(member), shared):
-            rows.setdefault(r, {})[col] = value
-        header = {col: str(v).strip() for col, v in rows.pop(1, {}).items()}
-        by_name = {name: col for col, name in header.items()}
-        for r in sorted(rows):
-            cells = rows[r]
-
-            row: dict = {"workbook": path, "sheet": sheet.get("name"), "row_no": r}
-            errors = []
-            for name, typed in types.items():
-                value = cells.get(by_name.get(name))
-                try:
-                    row[name] = None if value is None else typed(value)
-                except (ValueError, OverflowError):
-                    row[name] = None
-                    errors.append(f"{name}: {value!r}")
-            out.append(row | {"error": "; ".join(errors) or None})
+        columns: dict[str, str] = {}
+        with z.open(target if target.startswith("xl/") else f"xl/{target}") as rows:
+            for number, cells in _rows(rows, shared):
+                if number == 1:
+                    columns = {str(name).strip(): column for column, name in cells.items()}
+                    continue
+                row: dict = {"workbook": path, "sheet": sheet.get("name"), "row_no": number}
+                errors = []
+                for name, typed in types.items():
+                    value = cells.get(columns.get(name))
+                    try:
+                        if isinstance(value, CellError):
+                            raise ValueError(value)
+                        row[name] = None if value is None else typed(value)
+                    except (ValueError, OverflowError):
+                        row[name] = None
+                        errors.append(f"{name}: {value!r}")
+                out.append(row | {"error": "; ".join(errors) or None})
     return out
 
 
@@ -121,16 +150,15 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 rows = decode_workbook(path, bytes(content))
             except Exception as err:  # any undecodable file becomes an error row
                 rows = [dict.fromkeys(columns) | {"workbook": path, "error": f"{type(err).__name__}: {err}"}]
-            frame = pd.DataFrame(rows, columns=columns)
-            frame["row_no"] = frame["row_no"].astype("Int32")
-            frame["employee_id"] = frame["employee_id"].astype("Int64")
-            yield frame
+            for start in range(0, len(rows), _ROWS):
+                frame = pd.DataFrame(rows[start:start + _ROWS], columns=columns)
+                frame["row_no"] = frame["row_no"].astype("Int32")
+                frame["employee_id"] = frame["employee_id"].astype("Int64")
+                yield frame
 
 
 def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Typed rows of every workbook under `folder`; workbook is the path under it."""
-    marker = folder.rstrip("/") + "/"
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-             .select(F.substring(F.col("path"), F.instr(F.col("path"), F.lit(marker)) + F.lit(len(marker)),
-                                 1 << 30).alias("workbook"), "content"))
+             .select(relative_path(F.col("path"), folder).alias("workbook"), "content"))
     return files.mapInPandas(_decode_batches, OUTPUT_SCHEMA)
