@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tillhouse.operators.baskets import basket_items, pair_counts
+from tillhouse.operators.baskets import basket_sets, pair_counts
 from tillhouse.operators.windows import change_windows
 from tillhouse.plans import baskets, purchasing, sales, workforce
 from tillhouse.plans.facts import SALES_COLUMNS, promotion_days
@@ -29,7 +29,7 @@ def test_pair_affinity_example(spark):
     # Baskets {a, a, b}, {a, b}, {a}, {c} with a=1, b=2, c=3.
     s = sales_rows(spark, [(1, 1, 1, 0), (1, 1, 1, 0), (1, 2, 1, 0), (2, 1, 1, 0), (2, 2, 1, 0), (3, 1, 1, 0),
                            (4, 3, 1, 0)])
-    row = baskets.affinity(s, min_count=1).filter("product_a = 1 and product_b = 2").first()
+    row = baskets.affinity(basket_sets(s), min_count=1).filter("product_a = 1 and product_b = 2").first()
     assert row["support"] == pytest.approx(0.5)
     assert row["confidence_a_to_b"] == pytest.approx(2 / 3)
     assert row["lift"] == pytest.approx(4 / 3)
@@ -37,7 +37,7 @@ def test_pair_affinity_example(spark):
 
 def test_pairs_ignore_voids_and_unknown_products(spark):
     s = sales_rows(spark, [(1, 1, 1, 0), (1, 2, -1, 0), (1, -1, 1, 0), (2, 1, 1, 0), (2, 2, 1, 0)])
-    assert pair_counts(basket_items(s), 1).collect()[0]["pair_baskets"] == 1
+    assert pair_counts(basket_sets(s), 1).collect()[0]["pair_baskets"] == 1
 
 
 def test_rank_tie_takes_lower_product_and_day_part_edges(spark):
@@ -124,7 +124,7 @@ def test_frequent_itemsets_equal_brute_force(spark):
     rng = random.Random(7)
     baskets_in = [sorted(rng.sample(range(1, 9), rng.randint(1, 5))) for _ in range(60)]
     lines = [(t, p, 1, 0) for t, b in enumerate(baskets_in) for p in b]
-    got = {r["items"]: (r["size"], r["baskets"]) for r in baskets.frequent_itemsets(sales_rows(spark, lines), 0.1).collect()}
+    got = {r["items"]: (r["size"], r["baskets"]) for r in baskets.frequent_itemsets(basket_sets(sales_rows(spark, lines)), 0.1).collect()}
     want = {}
     for size in range(1, 9):
         for combo in itertools.combinations(range(1, 9), size):

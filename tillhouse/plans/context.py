@@ -113,5 +113,10 @@ class Warehouse:
 
     @cached_property
     def misconduct(self) -> DataFrame:
+        """The misconduct fact without its notes, which reports don't need."""
         return hr.loaded_fact(self.misconduct_classified, self.src.staff_changes,
                               hr.misconduct_export())
+
+    @cached_property
+    def misconduct_with_notes(self) -> DataFrame:
+        return hr.with_notes(self.misconduct, self.src.misconduct_rows)

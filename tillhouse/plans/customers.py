@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.baskets import basket_items, basket_sets
+from tillhouse.operators.baskets import basket_sets
 from tillhouse.plans.context import Warehouse
 
 
@@ -20,7 +20,7 @@ def next_visit_products(sales: DataFrame, scans: DataFrame, swipes: DataFrame) -
     Visits are put in order without their baskets, so even a card that very
     many share sorts only narrow rows; baskets join afterwards.
     """
-    baskets = basket_sets(basket_items(sales))
+    baskets = basket_sets(sales)
     starts = scans.groupBy("transaction_id").agg(F.min("scan_ts").alias("start"))
     visits = (card_holders(swipes).join(baskets.select("transaction_id"), "transaction_id", "left_semi")
               .join(starts, "transaction_id"))

@@ -57,17 +57,19 @@ def absence_export() -> HrExport:
 def misconduct_export() -> HrExport:
     return HrExport(
         name="misconduct", date_field="incident_date", keep="last",
-        raw_fields=["employee_id", "incident_date", "misconduct_type", "decision", "notes"],
+        raw_fields=["employee_id", "incident_date", "misconduct_type", "decision"],
         parsed={"misconduct_type": code_text("misconduct_type").alias("misconduct_type"),
-                "decision": code_text("decision").alias("decision"),
-                "notes": F.col("notes").alias("notes")},
+                "decision": code_text("decision").alias("decision")},
         checks=[("unknown_employee", F.col("_known").isNull()),
                 ("misconduct_type", F.col("p_misconduct_type").isNull())])
 
 
 def parse_lines(rows: DataFrame, spec: HrExport) -> DataFrame:
-    """Distinct lines with raw fields (r_*), parsed fields (p_*) and keys."""
-    lines = rows.distinct()
+    """Distinct lines with raw fields (r_*), parsed fields (p_*) and keys.
+
+    Copies of a line agree in every column, so other columns, such as long notes, are never read.
+    """
+    lines = rows.select(*LINE_KEY, *spec.raw_fields).distinct()
     return lines.select(
         *LINE_KEY,
         *[F.col(c).alias(f"r_{c}") for c in spec.raw_fields],
@@ -117,11 +119,21 @@ def loaded_fact(classified: DataFrame, staff_changes: DataFrame, spec: HrExport)
     return out.select("employee_id", spec.date_field, *spec.parsed, "home_store_id", *LINE_KEY)
 
 
-def quarantine(classified: DataFrame, spec: HrExport, raw: list[str] | None = None) -> DataFrame:
+def with_notes(fact: DataFrame, rows: DataFrame) -> DataFrame:
+    """Loaded misconduct lines with the `notes` of their source line, after `decision`.
+
+    The lines to load are chosen first, so notes move once, and only those of chosen lines are kept.
+    """
+    notes = rows.select(*LINE_KEY, "notes").join(fact.select(*LINE_KEY), LINE_KEY, "left_semi").dropDuplicates(LINE_KEY)
+    columns = fact.columns
+    at = columns.index("decision") + 1
+    return fact.join(notes, LINE_KEY, "left").select(*columns[:at], "notes", *columns[at:])
+
+
+def quarantine(classified: DataFrame, spec: HrExport) -> DataFrame:
     """Rejected lines with reason, detail and raw field text."""
-    raw = spec.raw_fields if raw is None else raw
     return classified.filter(F.col("reason") != "loaded").select(
-        *LINE_KEY, "reason", "detail", *[F.col(f"r_{c}").alias(c) for c in raw])
+        *LINE_KEY, "reason", "detail", *[F.col(f"r_{c}").alias(c) for c in spec.raw_fields])
 
 
 def chosen_entries(classified: DataFrame, spec: HrExport) -> DataFrame:
@@ -129,7 +141,7 @@ def chosen_entries(classified: DataFrame, spec: HrExport) -> DataFrame:
     win = classified.filter(F.col("reason").isin("loaded", "anomaly"))
     return win.select(
         F.col("p_employee_id").alias("employee_id"), F.col("p_date").alias(spec.date_field),
-        *LINE_KEY, *[F.col(f"p_{n}").alias(n) for n in spec.parsed if n != "notes"], "entries")
+        *LINE_KEY, *[F.col(f"p_{n}").alias(n) for n in spec.parsed], "entries")
 
 
 def audit_counts(rows: DataFrame, classified: DataFrame, source: str) -> DataFrame:

@@ -19,10 +19,10 @@ from tillhouse.plans import dims, hr
 from tillhouse.plans.context import Warehouse
 from tillhouse.plans.stored import SALES_STORED, mark_committed, mark_writing, sales_path, sales_stamp
 from tillhouse.plans.facts import (OVERTIME_COLUMNS, PURCHASE_COLUMNS, SALES_COLUMNS,
-                                   key_sales, overtime_rejects, purchase_fact, resolve_scans,
-                                   scan_lines)
+                                   SCAN_FACT_COLUMNS, SCAN_KEY, key_sales, overtime_rejects, purchase_fact,
+                                   resolve_scans)
 from tillhouse.session import target_dir
-from tillhouse.sinks import read_stored, write_full
+from tillhouse.sinks import read_stored, write_full, write_share
 
 PURCHASE_STORED = (
     "order_id BIGINT, line_no INT, store_id BIGINT, vendor_id BIGINT, vendor_version_key BIGINT, "
@@ -117,11 +117,17 @@ def build_hr_code_dim(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stored_sales(wh: Warehouse, product_versions: DataFrame | None = None) -> DataFrame:
     """Sales fact rows as stored: with the scanned bar code (a degenerate
-    dimension, kept so lines can be re-resolved) and the sale month."""
-    lines = resolve_scans(scan_lines(wh.src.pos_scans), wh.src.product_changes)
+    dimension, kept so lines can be re-resolved) and the sale month.
+
+    Scan lines are shuffled once.  They are dealt out by sale month and a hash of
+    their key, which both brings copies together and leaves every task with the
+    rows of few months to write.
+    """
+    scans = wh.src.pos_scans.select(*SCAN_KEY, *SCAN_FACT_COLUMNS, month_start(F.to_date("scan_ts")).alias("sale_month"),
+                                    write_share(wh.spark, SCAN_KEY).alias("_share"))
+    lines = resolve_scans(scans.repartition("sale_month", "_share").distinct().drop("_share"), wh.src.product_changes)
     versions = wh.product_versions if product_versions is None else product_versions
-    keyed = key_sales(lines, wh.src.product_changes, wh.src.promotions, versions, keep=("barcode",))
-    return keyed.withColumn("sale_month", month_start("sale_date"))
+    return key_sales(lines, wh.src.product_changes, wh.src.promotions, versions, keep=("barcode", "sale_month"))
 
 
 def load_pos_scans(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -131,7 +137,7 @@ def load_pos_scans(spark: SparkSession, source_dir: str) -> DataFrame:
     path = sales_path(spark, source_dir)
     stamp = sales_stamp(spark, source_dir)
     mark_writing(spark, path)
-    write_full(stored_sales(wh), path, ["sale_month"])
+    write_full(stored_sales(wh), path, ["sale_month"], dealt=True)
     mark_committed(spark, path, stamp)
     return read_stored(spark, path, SALES_STORED).select(*SALES_COLUMNS)
 
@@ -157,9 +163,8 @@ def _load_hr(spark: SparkSession, source_dir: str, which: str) -> DataFrame:
     wh = Warehouse(spark, source_dir)
     spec = hr.absence_export() if which == "absence" else hr.misconduct_export()
     classified = wh.absence_classified if which == "absence" else wh.misconduct_classified
-    raw = None if which == "absence" else ["employee_id", "incident_date", "misconduct_type", "decision"]
-    write_full(hr.quarantine(classified, spec, raw), target_dir(spark, source_dir, f"quarantine_{which}"))
-    fact = wh.absence if which == "absence" else wh.misconduct
+    write_full(hr.quarantine(classified, spec), target_dir(spark, source_dir, f"quarantine_{which}"))
+    fact = wh.absence if which == "absence" else wh.misconduct_with_notes
     return store(spark, fact, target_dir(spark, source_dir, f"fact_{which}"))
 
 
@@ -196,8 +201,7 @@ def absence_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 def misconduct_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every rejected misconduct line with class, reason and raw text (notes left out)."""
     wh = Warehouse(spark, source_dir)
-    return hr.quarantine(wh.misconduct_classified, hr.misconduct_export(),
-                         ["employee_id", "incident_date", "misconduct_type", "decision"])
+    return hr.quarantine(wh.misconduct_classified, hr.misconduct_export())
 
 
 def hr_audit(wh: Warehouse) -> DataFrame:
@@ -231,7 +235,7 @@ def nightly_warehouse_refresh(spark: SparkSession, source_dir: str, parallel_wri
         path = target_dir(spark, source_dir, name)
         if name == "fact_sales":
             mark_writing(spark, path)
-        write_full(df, path, partition_by)
+        write_full(df, path, partition_by, dealt=name == "fact_sales")
         if name == "fact_sales":
             mark_committed(spark, path, sales_stamp_now)
         stored = read_stored(spark, path, df.schema)
@@ -254,14 +258,13 @@ def nightly_warehouse_refresh(spark: SparkSession, source_dir: str, parallel_wri
         ("fact_sales", stored_sales(wh, product_versions), ("sale_month",)),
         ("fact_purchase", purchases.withColumn("order_month", month_start("order_date")), ("order_month",)),
         ("fact_overtime", wh.overtime.withColumn("work_month", month_start("work_date")), ("work_month",)),
-        ("fact_absence", wh.absence), ("fact_misconduct", wh.misconduct)])
+        ("fact_absence", wh.absence), ("fact_misconduct", wh.misconduct_with_notes)])
     for source, lines in audited.items():
         if (written := facts_written[f"fact_{source}"][1]) != lines:
             raise hr.ReconciliationError(f"HR source {source}: {lines} lines to load, {written} written")
     quarantines = stage([
         ("quarantine_overtime", overtime_rejects(wh.overtime_classified)),
         ("quarantine_absence", hr.quarantine(wh.absence_classified, hr.absence_export())),
-        ("quarantine_misconduct", hr.quarantine(wh.misconduct_classified, hr.misconduct_export(),
-                                                ["employee_id", "incident_date", "misconduct_type", "decision"]))])
+        ("quarantine_misconduct", hr.quarantine(wh.misconduct_classified, hr.misconduct_export()))])
     counts = [(name, n) for written in (dims_written, facts_written, quarantines) for name, (_, n) in written.items()]
     return spark.createDataFrame(counts, "table_name string, rows_written bigint")

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keys import UNKNOWN_KEY
+from tillhouse.operators.ranking import with_dense_rank
 from tillhouse.operators.spine import date_bounds
 from tillhouse.operators.windows import change_windows, sums_in_windows
 from tillhouse.plans.context import Warehouse
+from tillhouse.sinks import landed
 
 
 def top_products(purchases: DataFrame, k: int = 3) -> DataFrame:
@@ -45,9 +47,7 @@ def lead_time_stats(purchases: DataFrame) -> DataFrame:
         F.percentile(lead, F.lit(0.5)).alias("median_lead"),
         F.percentile(lead, F.lit(0.9)).alias("p90_lead"),
         F.max(lead).cast("int").alias("max_lead"))
-    # One row per vendor: ranking the whole (small) vendor list in one window.
-    w = Window.orderBy(F.asc_nulls_last("mean_lead"))
-    return stats.withColumn("efficiency_rank", F.dense_rank().over(w).cast("int"))
+    return with_dense_rank(landed(stats), "mean_lead", "efficiency_rank")
 
 
 def vendor_efficiency(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,10 +10,12 @@ or a changed build never serves stale rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.session import target_dir
-from tillhouse.sinks import read_stored, table_exists
+from tillhouse.sinks import read_stored, table_exists, write_full
 from tillhouse.sources.tables import fingerprint
 
 # Bump when the way the sales fact is built changes.
@@ -58,3 +60,17 @@ def fresh_stored_sales(spark: SparkSession, source_dir: str) -> DataFrame | None
     if stamp is None or stamp["stamp"] != sales_stamp(spark, source_dir):
         return None
     return read_stored(spark, path, SALES_STORED)
+
+
+def shared_table(spark: SparkSession, source_dir: str, name: str, schema: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """A table derived from the sales fact that several reports read.
+
+    It is built and stored when it is missing or its extracts have changed.
+    """
+    path, stamp = target_dir(spark, source_dir, name), sales_stamp(spark, source_dir)
+    committed = spark.read.parquet(_marker(path)).first() if table_exists(spark, _marker(path)) else None
+    if committed is None or committed["stamp"] != stamp or spark.conf.get(REUSE_CONF, "true").lower() != "true":
+        mark_writing(spark, path)
+        write_full(build(), path)
+        mark_committed(spark, path, stamp)
+    return read_stored(spark, path, schema)

@@ -16,15 +16,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.session import fresh_dir
 
 # Rows per written file; large partitions split into files of about this many rows.
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
+def write_share(spark: SparkSession, columns: Sequence[str]) -> Column:
+    """Which of the tasks that write one table partition a row goes to, by a hash of `columns`."""
+    shares = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")) // 24)
+    return F.pmod(F.xxhash64(*columns), F.lit(shares))
+
+
 def spread(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Shuffle rows so each task writes one table partition, split over a
     number of tasks that grows with the session's shuffle partitions.
@@ -34,14 +41,12 @@ def spread(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     shuffle_partitions / 24 tasks, so file counts stay proportional to the
     work and no single task writes a whole month.
     """
-    buckets = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")) // 24)
-    salt = F.pmod(F.xxhash64(*df.columns), F.lit(buckets))
-    return df.repartition(*[F.col(c) for c in partition_by], salt)
+    return df.repartition(*[F.col(c) for c in partition_by], write_share(df.sparkSession, df.columns))
 
 
-def write_full(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace the whole table at `path` (all partitions)."""
-    if partition_by:
+def write_full(df: DataFrame, path: str, partition_by: Sequence[str] = (), dealt: bool = False) -> None:
+    """Replace the whole table at `path` (all partitions); `dealt` rows are spread over tasks already."""
+    if partition_by and not dealt:
         df = spread(df, partition_by)
     w = (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
          .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE))
@@ -50,6 +55,13 @@ def write_full(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> No
     w.parquet(path)
 
 
+def landed(df: DataFrame) -> DataFrame:
+    """`df` computed once, written to a new folder under the warehouse folder and read back, for steps that read it again."""
+    path = fresh_dir(df.sparkSession, "landed")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a stored table with its declared schema (partition columns included)."""
     return spark.read.schema(schema).parquet(path)
