@@ -43,11 +43,18 @@ def stored(df: DataFrame) -> DataFrame:
     """`df` computed once, written as a new Parquet table in the shared folder and read back.
 
     This cuts the lineage, survives lost executors and gives later joins the
-    table's real size to plan with.
+    table's real size to plan with.  The shuffle files behind the table are
+    dropped once it is written.
     """
-    path = f"{shared_folder(df.sparkSession)}/tables/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, drop_shuffles = df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    path = f"{shared_folder(spark)}/tables/{uuid.uuid4().hex}"
+    before = spark.conf.get(drop_shuffles, "false")
+    spark.conf.set(drop_shuffles, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(drop_shuffles, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 @contextmanager

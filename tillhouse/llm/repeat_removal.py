@@ -5,26 +5,29 @@ byte many times over, so only a cover sample is sorted: the positions whose
 following `_GRAM` bytes hash lowest within some string.  Equal strings choose
 the same place in them, so they share a sample position at the same offset.
 The sample positions are sorted bucket by bucket, a bucket being those that
-start with the same bytes.  A longer tie is resolved by the hash of the whole
-context, which holds every string that chose the position: where it came up
-before, all of them did.  Only where a bucket holds different contexts, at the
-edges of repeated passages, are the strings themselves compared.
+start with the same bytes.  A longer tie is resolved by the digest of the whole
+span of strings that chose the position: where it came up before, all of them did.
+Only where a bucket holds different spans, at the edges of repeated passages,
+are spans cut into shorter ones and sorted again, down to single strings.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.common import read_table, stored, text_key
+from tillhouse.llm.common import read_table, stored
 
 LENGTH = 100
 _GRAM = 32
 _SPAN = LENGTH - _GRAM  # furthest that a sample position is from the start of its string
+_WIDTHS = (9, 1)  # strings in a span, after the first round
 _BYTE = np.random.default_rng(7).integers(1, 2 ** 63, 256, dtype=np.uint64)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -55,73 +58,88 @@ def sample_positions(grams: np.ndarray) -> np.ndarray:
     return start + ((best & np.uint64(0xFFFFFF)).astype(np.int64) - start) % 0x1000000
 
 
-def _joint(grams: np.ndarray, first: np.ndarray, offsets: range | list[int]) -> np.ndarray:
-    found = np.zeros(len(first), np.uint64)
-    for k in offsets:
-        found = _mix(found, grams[np.clip(first + k, 0, len(grams) - 1)])
-    return found
+def spans(grams: np.ndarray) -> np.ndarray:
+    """(at, first, last) of every sample position: the first and last start of the strings that chose it."""
+    chosen = sample_positions(grams)
+    first = np.flatnonzero(np.r_[True, chosen[1:] != chosen[:-1]])
+    return np.stack([chosen[first], first, np.r_[first[1:], len(chosen)] - 1])
+
 
+def shorter_spans(at: int, first: int, last: int, width: int) -> Iterator[tuple[int, int, int, int]]:
+    """(first, last, from, to) of a span cut at every `width` strings, counted from its sample position.
 
-def context_hashes(grams: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Hash of all bytes that strings choosing position `at` can hold; shorter at a text's edges."""
-    shape = np.minimum(at, _SPAN) * 1000 + np.minimum(len(grams) + _GRAM - 1 - at, LENGTH)
-    return _mix(_joint(grams, at, [*range(-_SPAN, _SPAN, _GRAM), _SPAN]), shape.astype(np.uint64))
+    The bytes from `from` to `to` are in all strings that any text can have in this part.
+    """
+    for part in range((at - last) // width, (at - first) // width + 1):
+        near, far = part * width, min(part * width + width - 1, _SPAN)
+        yield max(first, at - far), min(last, at - near), at - near, at - far + LENGTH
 
 
-def _long(x: np.ndarray) -> pa.Array:
-    return pa.array(x.view(np.int64))
+def _batch(batch: pa.RecordBatch, rows: np.ndarray, places: np.ndarray, core: pa.Array, span: list[bytes]) -> pa.RecordBatch:
+    take = pa.array(rows)
+    return pa.RecordBatch.from_arrays([batch.column(0).take(take), batch.column(1).take(take), *map(pa.array, places.astype(np.int32)), core,
+                                       pa.array(span, pa.binary())], ["id", "text_key", "at", "first", "last", "core", "span"])
 
 
 def _sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(row columns, bucket, context, at) of every sample position; reads (id, text_key, text)."""
+    """The spans of all sample positions; reads (id, text_key, text)."""
     for batch in batches:
-        rows, found = [], []
-        for k, text in enumerate(batch.column(2).to_pylist()):
-            data = (text or "").encode("utf-8", "surrogatepass")
+        rows, places, cores, digests = [], [], [], []
+        for k, text in enumerate(batch.column(2)):
+            data = (text.as_py() or "").encode("utf-8", "surrogatepass")
             if len(data) >= LENGTH:
                 grams = gram_hashes(data)
-                at = np.unique(sample_positions(grams))
-                rows.append(np.full(len(at), k))
-                found.append((grams[at], context_hashes(grams, at), at.astype(np.int64)))
-        if found:
-            take = pa.array(np.concatenate(rows))
-            bucket, context, at = (np.concatenate(c) for c in zip(*found, strict=True))
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(take), batch.column(1).take(take), _long(bucket), _long(context), pa.array(at)],
-                                             ["id", "text_key", "bucket", "context", "at"])
-
-
-def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(row columns, string, at) of every string that chose a listed position; reads (id, text_key, text, positions)."""
+                found = spans(grams)
+                rows.append(np.full(found.shape[1], k))
+                places.append(found)
+                cores.append(grams[found[0]])
+                digests += [xxhash.xxh3_128_digest(data[a:b]) for a, b in zip(found[1].tolist(), (found[2] + LENGTH).tolist(), strict=True)]
+        if rows:
+            yield _batch(batch, np.concatenate(rows), np.concatenate(places, axis=1), pa.array(np.concatenate(cores).view(np.int64)), digests)
+
+
+def _parts(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """The spans of `width` strings in those listed; reads (id, text_key, text, spans)."""
     for batch in batches:
-        for k, (text, positions) in enumerate(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True)):
-            grams = gram_hashes(text.encode("utf-8", "surrogatepass"))
-            at = np.flatnonzero(np.isin(sample_positions(grams), positions))
-            take = pa.array(np.full(len(at), k))
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(take), batch.column(1).take(take),
-                                              _long(_joint(grams, at, [*range(0, _SPAN, _GRAM), _SPAN])), pa.array(at)], ["id", "text_key", "string", "at"])
+        rows, places, cores, digests = [], [], [], []
+        for k, (text, listed) in enumerate(zip(batch.column(2), batch.column(3), strict=True)):
+            data = text.as_py().encode("utf-8", "surrogatepass")
+            for span in listed.as_py():
+                for first, last, start, end in shorter_spans(**span, width=width):
+                    rows.append(k)
+                    places.append((span["at"], first, last))
+                    cores.append(xxhash.xxh3_64_intdigest(data[start:end]))
+                    digests.append(xxhash.xxh3_128_digest(data[first:last + LENGTH]))
+        if rows:
+            yield _batch(batch, np.array(rows), np.array(places).T, pa.array(np.array(cores, np.uint64).view(np.int64)), digests)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, n_bytes, n_removed, n_spans, kept); reads (id, text, contexts, strings)."""
+    """(id, n_bytes, n_removed, n_spans, kept); reads (id, text, spans)."""
     for batch in batches:
         out = []
-        for text, contexts, strings in zip(*(batch.column(k).to_pylist() for k in (1, 2, 3)), strict=True):
-            data = (text or "").encode("utf-8", "surrogatepass")
+        for text, listed in zip(batch.column(1), batch.column(2), strict=True):
+            data = (text.as_py() or "").encode("utf-8", "surrogatepass")
             edges = np.zeros(len(data) + 1, np.int64)
-            at = np.array(contexts or [], np.int64)
-            np.add.at(edges, np.maximum(at - _SPAN, 0), 1)
-            np.add.at(edges, np.minimum(at + LENGTH, len(data)), -1)
-            at = np.array(strings or [], np.int64)
-            np.add.at(edges, at, 1)
-            np.add.at(edges, at + LENGTH, -1)
+            for span in listed.as_py() or []:
+                edges[span["first"]] += 1
+                edges[span["last"] + LENGTH] -= 1
             gone = np.cumsum(edges)[:-1] > 0
             kept = np.frombuffer(data, np.uint8)[~gone].tobytes() if gone.any() else data
             out.append((len(data), len(data) - len(kept), int((gone & ~np.r_[False, gone[:-1]]).sum()), kept))
-        columns = [pa.array(c, t) for c, t in zip(zip(*out, strict=True), (pa.int64(), pa.int64(), pa.int64(), pa.binary()), strict=True)] if out else []
         if out:
+            columns = [pa.array(c, t) for c, t in zip(zip(*out, strict=True), (pa.int64(), pa.int64(), pa.int64(), pa.binary()), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
+def _judged(found: DataFrame) -> DataFrame:
+    """The spans that came up before (`again`), and those that share a bucket with other spans."""
+    place, bucket, same = F.struct("id", "text_key", "first"), Window.partitionBy("core"), Window.partitionBy("core", "span")
+    return stored(found.withColumn("again", F.min(place).over(same) < place)
+                  .withColumn("edge", F.min("span").over(bucket) < F.max("span").over(bucket))
+                  .where("again or edge").select("id", "text_key", "at", "first", "last", "again"))
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, n_bytes, n_removed, n_spans, kept) of every row of `docs`.
 
@@ -130,28 +148,26 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Strings lie within one text and are judged on the whole input.  `kept` joins the
     remaining UTF-8 bytes.  Null texts are empty; rows without an id come
     first; rows equal in id and text count as one document and get equal results.
+    Strings count as equal if 128-bit digests of their bytes agree.  A text needs
+    memory of some 50 times its length.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
-    texts = docs.select(F.col(id_col).alias("id"), text_key(F.col(text_col)).alias("text_key"), F.col(text_col).alias("text"))
-    place, key = F.struct("id", "text_key", "at"), f"id {id_type}, text_key long"
-    sample = texts.mapInArrow(_sample, f"{key}, bucket long, context long, at long")
-    bucket, same = Window.partitionBy("bucket"), Window.partitionBy("bucket", "context")
-    marks = stored(sample.withColumn("again", F.min(place).over(same) < place)
-                   .withColumn("edge", ~F.col("again") & (F.min("context").over(bucket) < F.max("context").over(bucket)))
-                   .where("again or edge").select("id", "text_key", "at", "again"))
-
-    def listed(rows: DataFrame, name: str) -> DataFrame:
-        return (rows.groupBy(F.col("id").alias("in_id"), F.col("text_key").alias("in_key")).agg(F.collect_set("at").alias(name)))
-
+    texts = docs.select(F.col(id_col).alias("id"), F.hash(F.col(text_col)).alias("text_key"), F.col(text_col).alias("text"))
+    schema = f"id {id_type}, text_key int, at int, first int, last int, core long, span binary"
     matched = F.col("id").eqNullSafe(F.col("in_id")) & (F.col("text_key") == F.col("in_key"))
-    strings = (texts.join(listed(marks.where("not again"), "positions"), matched).select("id", "text_key", "text", "positions")
-               .mapInArrow(_strings, f"{key}, string long, at long"))
-    repeated = stored(strings.withColumn("again", F.min(place).over(Window.partitionBy("string")) < place).where("again").drop("string"))
-    found = (marks.where("again").select("id", "text_key", F.col("at").alias("context_at"), F.lit(None).cast("long").alias("string_at"))
-             .unionByName(repeated.select("id", "text_key", F.lit(None).cast("long").alias("context_at"), F.col("at").alias("string_at")))
-             .groupBy(F.col("id").alias("in_id"), F.col("text_key").alias("in_key"))
-             .agg(F.collect_set("context_at").alias("contexts"), F.collect_set("string_at").alias("strings")))
-    return (texts.join(found, matched, "left").select("id", "text", "contexts", "strings")
+
+    def with_spans(rows: DataFrame, how: str, *columns: str) -> DataFrame:
+        """The texts with their `spans` in `rows`."""
+        listed = (rows.groupBy(F.col("id").alias("in_id"), F.col("text_key").alias("in_key"))
+                  .agg(F.collect_set(F.struct(*columns)).alias("spans")))
+        return texts.join(listed, matched, how)
+
+    rounds = [_judged(texts.mapInArrow(_sample, schema))]
+    for width in _WIDTHS:
+        unsure = with_spans(rounds[-1].where("not again"), "inner", "at", "first", "last").select("id", "text_key", "text", "spans")
+        rounds.append(_judged(unsure.mapInArrow(lambda batches, width=width: _parts(batches, width), schema)))
+    repeated = reduce(DataFrame.unionByName, rounds).where("again")
+    return (with_spans(repeated, "left", "first", "last").select("id", "text", "spans")
             .mapInArrow(_cut, f"id {id_type}, n_bytes long, n_removed long, n_spans long, kept binary"))
 
 
