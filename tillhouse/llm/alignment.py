@@ -15,11 +15,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.byte_pairs import BytePairs
-from tillhouse.llm.common import read_table, stored, without_collector
+from tillhouse.llm.byte_pairs import PIECES
+from tillhouse.llm.common import read_table, stored
 
 _BYTES = 1_000_000  # of text that are aligned at once, or one longer text
 
@@ -46,9 +47,11 @@ class Tokenizers:
 
     def __init__(self, ranks: dict[bytes, int], model: bytes) -> None:
         self.ranks, self.model = ranks, model
-        self.first = BytePairs(ranks)
+        self.first = tiktoken.Encoding("first", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
         self.second = sentencepiece.SentencePieceProcessor(model_proto=model)
-        firsts = [self.first.tokens.get(k, b"") for k in range(max(self.first.tokens) + 1)]
+        firsts = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            firsts[rank] = token
         seconds = [bytes([int(piece[3:5], 16)]) if self.second.is_byte(k) else piece.replace("▁", " ").encode()
                    for k, piece in enumerate(map(self.second.id_to_piece, range(self.second.vocab_size())))]
         self.bytes = [pa.array(tokens, pa.large_binary()) for tokens in (firsts, seconds)]
@@ -59,7 +62,7 @@ class Tokenizers:
 
     def encode(self, texts: list[str]) -> list[pa.ListArray]:
         """Token ids of `texts`, each with a space in front, by both; no tokens if either gives other bytes back."""
-        first = [np.frombuffer(self.first.encode(f" {text}"), "<u4").astype(np.int32) if text else np.zeros(0, np.int32) for text in texts]
+        first = [self.first.encode_to_numpy(f" {text}", disallowed_special=()).astype(np.int32) if text else np.zeros(0, np.int32) for text in texts]
         second = [np.array(ids, np.int32) for ids in self.second.encode(texts, num_threads=1)]
         want = [f" {text}".encode() if text else b"" for text in texts]
         same = np.ones(len(texts), bool)
@@ -140,14 +143,13 @@ def aligned_texts(docs: DataFrame, tokenizers: Tokenizers, id_col: str = "doc_id
     Repeated rows count and come back repeated.  A text needs memory in proportion to its own length.
     """
     send = docs.sparkSession.sparkContext.broadcast
-    sent, sizes = send(tokenizers), send(tokenizers.sizes)  # apart, so that later tasks don't keep what encoding has cached
+    sent, sizes = send(tokenizers), send(tokenizers.sizes)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with without_collector():
-            for batch in batches:
-                for part in _slices(batch, pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)):
-                    texts = [text or "" for text in part.column(1).to_pylist()]
-                    yield pa.RecordBatch.from_arrays([part.column(0), *sent.value.encode(texts)], ["id", "a", "b"])
+        for batch in batches:
+            for part in _slices(batch, pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)):
+                texts = [text or "" for text in part.column(1).to_pylist()]
+                yield pa.RecordBatch.from_arrays([part.column(0), *sent.value.encode(texts)], ["id", "a", "b"])
 
     def encoded_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
