@@ -5,7 +5,6 @@ import random
 import zlib
 from collections import Counter
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,18 +35,51 @@ def test_scores(spark, common):
     assert sum(got[k].score for k in held) > -0.45 * letters  # random letters of this alphabet cost about 1 each
 
 
-def test_next_symbol_chances_add_up_to_one(spark):
-    docs = spark.createDataFrame([("the then there other " * 50,)], "text string")
-    tree = lm_scoring.learn_tree(docs, "text")
-    assert np.allclose((10.0 ** tree.chances).sum(1), 1, atol=1e-4)
-    assert sum(len(names) for names, _ in tree.states[1:]) > 3
-    symbol, _ = lm_scoring._symbol_table()
-    codes = lm_scoring.contexts(lm_scoring.encode("the then", symbol))
-    state, kept = tree.state_table(), [set(names.tolist()) for names, _ in tree.states]
-    first = np.cumsum([0, *(len(k) for k in kept)])
-    for code in codes.tolist():
-        depth = max(m for m in range(5) if code % 64 ** m in kept[m])
-        assert first[depth] <= state[code] < first[depth + 1]
+def slow_tree_scores(texts, least_count):
+    """Scores of `texts` under a tree learned from them, with contexts as tuples of symbols."""
+    symbol, share = lm_scoring._symbol_table()
+    coded = [(0,) * 4 + tuple(lm_scoring.encode(t, symbol).tolist()) for t in texts]
+    seen = {}
+    for code in coded:
+        for k in range(4, len(code)):
+            for m in range(5):
+                seen.setdefault(code[k - m:k], Counter())[code[k]] += 1
+    chance, kept = {}, set()
+    for context in sorted(seen, key=len):
+        n, total = seen[context], sum(seen[context].values())
+        if not context:
+            chance[context] = [(n[s] + 0.5) / (total + 32) for s in range(64)]
+            kept.add(context)
+        elif total >= least_count:
+            parent = chance[context[1:]]
+            chance[context] = [(n[s] + 4 * parent[s]) / (total + 4) for s in range(64)]
+            if sum(c * math.log(chance[context][s] / parent[s]) for s, c in n.items()) > 3 * len(n):
+                kept.add(context)
+    scores = []
+    for code in coded:
+        longest = [next(code[k - m:k] for m in range(4, -1, -1) if code[k - m:k] in kept) for k in range(4, len(code))]
+        scores.append(sum(math.log10(chance[c][s]) + share[s] for c, s in zip(longest, code[4:], strict=True)))
+    return scores, len(kept)
+
+
+@pytest.mark.parametrize("common", [65_536, 20, 1])
+def test_tree_matches_brute_force(spark, common):
+    rng = random.Random(3)
+    words = ["the", "then", "there", "other", "station", "über", "42", "naïve", "x"]
+    texts = [" ".join(rng.choices(words, k=rng.randrange(1, 60))) for _ in range(150)] + ["", None, "the " * 3000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    want, size = slow_tree_scores(texts, 50)
+    got = {r.id: r.score for r in lm_scoring.score_texts(docs, F.lit(True), common_contexts=common).collect()}
+    assert size > 40
+    for k, score in enumerate(want):
+        assert got[k] == pytest.approx(score, rel=1e-4, abs=1e-4)
+
+
+def test_tree_grows_with_the_corpus(spark):
+    rng = random.Random(5)
+    texts = [(" ".join("".join(rng.choices("abcdefghijk", k=3)) * 2 for _ in range(30)),) for _ in range(2000)]
+    sizes = [lm_scoring.learn_tree(spark.createDataFrame(texts[:n], "text string"), "text").count() for n in (100, 500, 2000)]
+    assert sizes[0] * 2 < sizes[1] < sizes[2]
 
 
 def test_empty_table(spark):
