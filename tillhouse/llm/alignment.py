@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.byte_pairs import PIECES
 from tillhouse.llm.common import read_table, stored
 
-_BYTES = 1_000_000  # of text that are aligned at once, or one longer text
+_BYTES = 500_000  # of text that are aligned at once, or one longer text
 
 
 def read_byte_level(path: str) -> dict[bytes, int]:
@@ -81,6 +81,7 @@ def _slices(batch: pa.RecordBatch, sizes: np.ndarray) -> Iterator[pa.RecordBatch
     for start, end in zip([0, *cuts], [*cuts, len(batch)]):
         if end > start:
             yield batch.slice(start, end - start)
+            pa.default_memory_pool().release_unused()
 
 
 def links(first: pa.ListArray, second: pa.ListArray, sizes: list[pa.Array]) -> pa.Table:
