@@ -7,7 +7,8 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tillhouse.plans.facts import sales_fact
-from tillhouse.plans.incremental import STORED_SALES, apply_scan_batches, stored_sales_fact, upsert_members
+from tillhouse.plans.incremental import apply_scan_batches, stored_sales_fact, upsert_members
+from tillhouse.plans.stored import SALES_STORED
 from tillhouse.sinks import _mark_publishing, read_stored
 from tillhouse.sources.tables import SCHEMAS
 from tillhouse.streaming.absence import ingest_absence
@@ -64,7 +65,7 @@ def test_a_stop_while_months_are_replaced_loses_no_rows(spark, tmp_path):
     products, promotions = masters(spark)
     whole, target = str(tmp_path / "whole"), str(tmp_path / "stopped")
     apply_scan_batches(spark, scans(spark), products, promotions, whole)
-    fact = read_stored(spark, f"{whole}/fact", STORED_SALES)
+    fact = read_stored(spark, f"{whole}/fact", SALES_STORED)
     january = F.col("sale_month") == D(2023, 1, 1)
     fact.where(~january).write.partitionBy("sale_month").parquet(f"{target}/fact")
     fact.where(january).write.partitionBy("sale_month").parquet(f"{target}/fact__staging")

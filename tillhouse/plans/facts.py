@@ -2,10 +2,9 @@
 
 Each load drops repeated extract rows first (copies share their natural key
 and agree in every column, so a distinct keeps exactly one), then keys the rows
-against the dimensions.  Dimensions built from master data are joined by
-broadcast once their size is checked; the fact itself is never shuffled for a
-dimension lookup, which also keeps a best-selling bar code from piling up in
-one task.
+against the dimensions.  Spark broadcasts dimensions that are small enough, so
+the fact is not shuffled for them; beyond that both sides are shuffled and adaptive
+execution splits a best-selling bar code over several tasks.
 """
 
 from __future__ import annotations

@@ -25,6 +25,7 @@ from tillhouse.operators.joins import join_as_of
 from tillhouse.plans import dims
 from tillhouse.plans.facts import (SALES_COLUMNS, key_sales, product_barcodes, promotion_days,
                                    resolve_scans)
+from tillhouse.plans.stored import SALES_STORED
 from tillhouse.session import fresh_dir
 from tillhouse.sinks import (finish_rewrites, publish_staged, read_stored, rewrite_partitions, staging_path,
                              table_exists, write_full)
@@ -175,13 +176,6 @@ def store_members(members: DataFrame, path: str, key: str, buckets: int = BUCKET
 
 # Sales fact maintenance -------------------------------------------------------
 
-STORED_SALES = (
-    "transaction_id BIGINT, line_no INT, sale_date DATE, minute_of_day INT, store_id BIGINT, "
-    "channel_id BIGINT, employee_id BIGINT, product_id BIGINT, product_version_key BIGINT, "
-    "promotion_id BIGINT, quantity INT, gross_amount DECIMAL(18,2), discount_amount DECIMAL(18,2), "
-    "net_amount DECIMAL(18,2), barcode STRING, sale_month DATE")
-
-
 def keyed_sales(scans: DataFrame, product_changes: DataFrame, promotions: DataFrame,
                 versions: DataFrame) -> DataFrame:
     """Scan lines keyed for storage: fact columns, bar code and sale month."""
@@ -199,13 +193,13 @@ def rekey_sales(spark: SparkSession, fact_path: str, products: HistoryStore, bat
     the batch mentions (a new bar code row can move lines between products).
     Only the months holding affected lines are rewritten.
     """
-    finish_rewrites(spark, [(fact_path, STORED_SALES)], ["sale_month"])
+    finish_rewrites(spark, [(fact_path, SALES_STORED)], ["sale_month"])
     products.apply(batch)
     log = products.log()
     versions = products.dimension().filter(F.col("product_id") != UNKNOWN_KEY)
     touched_products = batch.select("product_id").distinct()
     touched_codes = batch.select("barcode").distinct()
-    fact = read_stored(spark, fact_path, STORED_SALES)
+    fact = read_stored(spark, fact_path, SALES_STORED)
     affected = (fact.join(touched_products, "product_id", "left_semi")
                 .unionByName(fact.join(touched_codes, "barcode", "left_semi")))
     months = sorted(r["sale_month"] for r in affected.select("sale_month").distinct().collect())
@@ -231,7 +225,7 @@ def rekey_sales(spark: SparkSession, fact_path: str, products: HistoryStore, bat
                .drop("promotion_id").join(promo, ["product_id", "sale_date"], "left")
                .withColumn("promotion_id", F.coalesce("promotion_id", F.lit(NO_PROMOTION).cast("bigint"))))
     rewrite_partitions(spark, keep.unionByName(rekeyed.select(*keep.columns)), fact_path,
-                       ["sale_month"], STORED_SALES)
+                       ["sale_month"], SALES_STORED)
 
 
 def scan_batches(scans: DataFrame) -> DataFrame:
@@ -261,7 +255,7 @@ def apply_scan_batches(spark: SparkSession, scans: DataFrame, product_changes: D
     """
     fact_path = f"{target.rstrip('/')}/fact"
     log_path = f"{target.rstrip('/')}/applied_batches"
-    finish_rewrites(spark, [(fact_path, STORED_SALES)], ["sale_month"])
+    finish_rewrites(spark, [(fact_path, SALES_STORED)], ["sale_month"])
     applied = (spark.read.schema("batch_date DATE").parquet(log_path)
                if table_exists(spark, log_path) else spark.createDataFrame([], "batch_date DATE"))
     lines = scan_batches(scans)
@@ -282,21 +276,21 @@ def apply_scan_batches(spark: SparkSession, scans: DataFrame, product_changes: D
                   .select(*key, "_l.*"))
         staged = staging_path(fact_path) + "_batch"
         keyed_sales(latest, product_changes, promotions, versions).write.mode("overwrite").parquet(staged)
-        rows = read_stored(spark, staged, STORED_SALES)
+        rows = read_stored(spark, staged, SALES_STORED)
         replaced: list = []
         if table_exists(spark, fact_path):
             months = [r["sale_month"] for r in rows.select("sale_month").distinct().collect()]
-            stored_keys = (read_stored(spark, fact_path, STORED_SALES).filter(F.col("sale_month").isin(months))
+            stored_keys = (read_stored(spark, fact_path, SALES_STORED).filter(F.col("sale_month").isin(months))
                            .select(*key, "sale_month"))
             replaced = sorted(r["sale_month"] for r in
                               stored_keys.join(rows.select(*key), key, "left_semi").select("sale_month")
                               .distinct().collect())
         if replaced:
             in_replaced = F.col("sale_month").isin(replaced)
-            kept = (read_stored(spark, fact_path, STORED_SALES).filter(in_replaced)
+            kept = (read_stored(spark, fact_path, SALES_STORED).filter(in_replaced)
                     .join(rows.select(*key), key, "left_anti"))
             rewrite_partitions(spark, kept.unionByName(rows.filter(in_replaced)), fact_path, ["sale_month"],
-                               STORED_SALES)
+                               SALES_STORED)
             rows = rows.filter(~in_replaced)
         rows.write.mode("append").partitionBy("sale_month").parquet(fact_path)
         spark.createDataFrame([(d,) for d in chunk], "batch_date DATE").write.mode("append").parquet(log_path)
@@ -305,7 +299,7 @@ def apply_scan_batches(spark: SparkSession, scans: DataFrame, product_changes: D
 
 
 def stored_sales_fact(spark: SparkSession, target: str) -> DataFrame:
-    return read_stored(spark, f"{target.rstrip('/')}/fact", STORED_SALES).select(*SALES_COLUMNS)
+    return read_stored(spark, f"{target.rstrip('/')}/fact", SALES_STORED).select(*SALES_COLUMNS)
 
 
 
