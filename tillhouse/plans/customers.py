@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.baskets import basket_sets
 from tillhouse.plans.context import Warehouse
+from tillhouse.sinks import landed
 
 
 def card_holders(swipes: DataFrame) -> DataFrame:
@@ -45,3 +48,42 @@ def customer_next_visit_products(spark: SparkSession, source_dir: str) -> DataFr
     """Support, confidence and lift of product pairs bought on consecutive visits."""
     wh = Warehouse(spark, source_dir)
     return next_visit_products(wh.sales, wh.src.pos_scans, wh.src.loyalty_swipes)
+
+
+def customer_visits(sales: DataFrame, swipes: DataFrame, last_date: dt.date) -> DataFrame:
+    """(customer_id, visits, recency_days, net_sales) of every customer with a readable card; repeated swipes count once."""
+    baskets = sales.groupBy("transaction_id").agg(F.max("sale_date").alias("sale_date"), F.sum("net_amount").alias("net"))
+    return (baskets.join(card_holders(swipes), "transaction_id").groupBy("customer_id")
+            .agg(F.count("*").alias("visits"), F.datediff(F.lit(last_date), F.max("sale_date")).alias("recency_days"),
+                 F.sum("net").cast("decimal(28,2)").alias("net_sales")))
+
+
+def segments(customers: DataFrame, k: int = 5, attempts: int = 10) -> DataFrame:
+    """`customers` (a stored table) with `segment`: 1 to `k`, highest mean net sales first.
+
+    Customers are clustered by k-means on the logarithms of visits, recency and sales, each
+    scaled to mean 0 and deviation 1.  A start that leaves a segment empty is tried again with another seed.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+
+    measures = [F.log1p(F.greatest(F.col(c).cast("double"), F.lit(0.0))).alias(f"_{c}") for c in ("visits", "recency_days", "net_sales")]
+    points = VectorAssembler(inputCols=["_visits", "_recency_days", "_net_sales"], outputCol="_raw").transform(customers.select("*", *measures))
+    if customers.isEmpty():
+        return customers.withColumn("segment", F.lit(0))
+    scaled = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True).fit(points).transform(points)
+    for seed in range(attempts):
+        model = KMeans(k=k, seed=seed, maxIter=40, predictionCol="_cluster").fit(scaled)
+        if sum(size > 0 for size in model.summary.clusterSizes) == k:
+            break
+    found = landed(model.transform(scaled).select(*customers.columns, "_cluster"))
+    by_sales = Window.orderBy(F.desc("_mean"), "_cluster")  # one row a segment
+    numbers = (found.groupBy("_cluster").agg(F.avg("net_sales").alias("_mean"))
+               .select("_cluster", F.row_number().over(by_sales).cast("int").alias("segment")))
+    return found.join(numbers, "_cluster").drop("_cluster")
+
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loyalty customers grouped by how often, how recently and for how much they shop."""
+    wh = Warehouse(spark, source_dir)
+    return segments(landed(customer_visits(wh.sales, wh.src.loyalty_swipes, wh.sales_range[1])))
