@@ -4,8 +4,8 @@ on the regular sources and on the dirty copy with nulls and repeated rows."""
 import pytest
 
 from tests.compare import assert_same, duck
-from tillhouse.plans import (baskets, customers, devices, incremental, loads, olap, purchasing, quality, sales,
-                             workforce)
+from tillhouse.plans import (baskets, closing, customers, devices, incremental, loads, margins, olap, promotions,
+                             purchasing, quality, sales, workforce)
 from tillhouse.plans.duckdb_sql import ORACLES
 
 JOBS = {
@@ -76,6 +76,10 @@ JOBS = {
     "store_opening_ramp": sales.store_opening_ramp,
     "cashier_irregularities": sales.cashier_irregularities,
     "customer_next_visit_products": customers.customer_next_visit_products,
+    "store_promotion_response": promotions.store_promotion_response,
+    "gross_margin_fifo": margins.gross_margin_fifo,
+    "month_end_close": closing.month_end_close,
+    "absence_work_conflicts": workforce.absence_work_conflicts,
 }
 
 
@@ -95,7 +99,8 @@ def test_odd_sources_match_sql(spark, odd, duck_odd, name):
 
 
 @pytest.mark.parametrize("name", ["load_pos_scans", "load_absence", "load_misconduct", "build_product_history",
-                                  "vendor_efficiency", "basket_mix"])
+                                  "vendor_efficiency", "basket_mix", "store_promotion_response", "gross_margin_fifo",
+                                  "month_end_close", "absence_work_conflicts"])
 def test_small_sources_match_sql(spark, sf001, duck_small, name):
     assert_same(JOBS[name](spark, sf001), duck_small, ORACLES[name])
 

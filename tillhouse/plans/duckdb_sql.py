@@ -943,3 +943,59 @@ ORACLES.update({
     "cashier_irregularities": CASHIER_IRREGULARITIES,
     "customer_next_visit_products": CUSTOMER_NEXT_VISIT_PRODUCTS,
 })
+
+STORE_PROMOTION_RESPONSE = _with(SALES_FACT) + """,
+r AS (SELECT min(sale_date) AS lo, max(sale_date) AS hi FROM sales),
+grid AS (SELECT store_id, product_id, CAST(unnest(generate_series(greatest(opened_date, lo), hi, INTERVAL 1 DAY)) AS DATE) AS d
+         FROM stores, r, (SELECT DISTINCT product_id FROM product_changes WHERE product_id IN (SELECT product_id FROM promotions))),
+chosen AS (SELECT g.product_id, g.d, arg_max(p.promotion_type, (p.start_date, p.promotion_id)) AS promotion_type
+           FROM (SELECT DISTINCT product_id, d FROM grid) g JOIN promotions p ON p.product_id = g.product_id AND p.start_date <= g.d AND g.d < p.end_date
+           GROUP BY g.product_id, g.d),
+units AS (SELECT store_id, product_id, sale_date AS d, sum(quantity) AS u FROM sales WHERE quantity > 0 GROUP BY ALL),
+x AS (SELECT g.*, promotion_type, COALESCE(u, 0) AS u FROM grid g LEFT JOIN chosen USING (product_id, d) LEFT JOIN units USING (store_id, product_id, d)),
+b AS (SELECT store_id, product_id, avg(u) AS rate FROM x WHERE promotion_type IS NULL GROUP BY ALL),
+s AS (SELECT store_id, promotion_type, CAST(sum(u) AS BIGINT) AS promoted_units, sum(rate) AS expected_units
+      FROM x JOIN b USING (store_id, product_id) WHERE promotion_type IS NOT NULL GROUP BY ALL)
+SELECT *, promoted_units / nullif(expected_units, 0) AS response,
+       sum(promoted_units) OVER w / nullif(sum(expected_units) OVER w, 0) AS chain_response
+FROM s WINDOW w AS (PARTITION BY promotion_type)"""
+
+# Deliveries are taken apart into single units, and each month adds up those it uses.
+GROSS_MARGIN_FIFO = _with(SALES_FACT, PURCHASE_FACT) + """,
+got AS (SELECT store_id, product_id, cost_amount, quantity, unnest(generate_series(1, quantity)) AS k, delivery_date, order_id, line_no
+        FROM purchases WHERE delivery_status = 'delivered' AND quantity > 0 AND cost_amount IS NOT NULL),
+unit AS (SELECT *, row_number() OVER (PARTITION BY store_id, product_id ORDER BY delivery_date, order_id, line_no, k) AS n FROM got),
+c AS (SELECT store_id, product_id, n, CAST(round(CAST(sum(CASE WHEN k = quantity THEN cost_amount ELSE 0 END) OVER (PARTITION BY store_id, product_id ORDER BY n) AS DOUBLE)
+             + CASE WHEN k < quantity THEN CAST(cost_amount AS DOUBLE) * k / quantity ELSE 0 END + 1e-8, 2) AS DECIMAL(28,2)) AS spent FROM unit),
+total AS (SELECT store_id, product_id, max(n) AS total FROM c GROUP BY ALL),
+m AS (SELECT store_id, product_id, CAST(date_trunc('month', sale_date) AS DATE) AS month, CAST(sum(quantity) AS BIGINT) AS units,
+             CAST(sum(net_amount) AS DECIMAL(28,2)) AS net_sales FROM sales WHERE product_id <> -1 GROUP BY ALL),
+p AS (SELECT m.*, greatest(0, least(COALESCE(total, 0), sum(units) OVER (PARTITION BY store_id, product_id ORDER BY month))) AS b,
+             greatest(0, least(COALESCE(total, 0), sum(units) OVER (PARTITION BY store_id, product_id ORDER BY month) - units)) AS a
+      FROM m LEFT JOIN total USING (store_id, product_id)),
+q AS (SELECT p.*, CAST(b - a AS BIGINT) AS costed_units, CAST(COALESCE(e.spent, 0) - COALESCE(s.spent, 0) AS DECIMAL(28,2)) AS cost
+      FROM p LEFT JOIN c e ON e.store_id = p.store_id AND e.product_id = p.product_id AND e.n = b
+      LEFT JOIN c s ON s.store_id = p.store_id AND s.product_id = p.product_id AND s.n = a)
+SELECT store_id, product_id, month, units, net_sales, costed_units, cost, CASE WHEN costed_units = units THEN net_sales - cost END AS margin FROM q"""
+
+MONTH_END_CLOSE = _with(SALES_FACT) + """,
+m AS (SELECT DISTINCT CAST(date_trunc('month', t) AS DATE) AS month FROM (SELECT exported_at AS t FROM pos_scans UNION ALL SELECT scan_ts FROM pos_scans)),
+b AS (SELECT transaction_id, line_no, min(month) AS booked_month FROM sales JOIN m ON month >= date_trunc('month', sale_date)
+      AND exported_at < month + INTERVAL 1 MONTH + INTERVAL 3 DAY GROUP BY ALL)
+SELECT store_id, booked_month, CAST(date_trunc('month', sale_date) AS DATE) AS sale_month, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS units,
+       CAST(sum(net_amount) AS DECIMAL(28,2)) AS net_sales FROM sales JOIN b USING (transaction_id, line_no) GROUP BY ALL"""
+
+ABSENCE_WORK_CONFLICTS = _with(SALES_FACT, ABSENCE_FACT, OVERTIME_FACT.replace(HOME + ",", "")) + """,
+x AS (SELECT a.employee_id, a.absence_date, a.category, a.hours AS absence_hours,
+             (SELECT count(DISTINCT transaction_id) FROM sales s WHERE s.employee_id = a.employee_id AND s.sale_date = a.absence_date) AS transactions,
+             (SELECT count(DISTINCT store_id) FROM sales s WHERE s.employee_id = a.employee_id AND s.sale_date = a.absence_date) AS stores,
+             COALESCE((SELECT sum(hours) FROM overtime o WHERE o.employee_id = a.employee_id AND o.work_date = a.absence_date), 0) AS overtime_hours
+      FROM absence a)
+SELECT * FROM x WHERE transactions > 0 OR overtime_hours > 0"""
+
+ORACLES.update({
+    "store_promotion_response": STORE_PROMOTION_RESPONSE,
+    "gross_margin_fifo": GROSS_MARGIN_FIFO,
+    "month_end_close": MONTH_END_CLOSE,
+    "absence_work_conflicts": ABSENCE_WORK_CONFLICTS,
+})
