@@ -30,8 +30,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
 
 
 def shard(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The documents with the shard, of 16 with near equal bytes, that each belongs to."""
-    return sharding.shard_documents(docs, shards=16).select("row.*", F.col("shard"), F.col("size"))
+    """The documents with the shard, of 16 with near equal bytes, that each belongs to.
+
+    Columns that documents already have under the names `shard` and `size` give way to these.
+    """
+    placed = sharding.shard_documents(docs, shards=16)
+    return placed.select(F.col("row").dropFields("shard", "size").alias("row"), "shard", "size").select("row.*", "shard", "size")
 
 
 STAGES = [
