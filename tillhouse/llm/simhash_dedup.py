@@ -159,16 +159,16 @@ def keep_one_per_component(docs: DataFrame, id_col: str = "doc_id", text_col: st
                            shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """The rows of `docs` less near duplicates: the row with the smallest id of each component stays.
 
-    Ties, such as repeated rows, are broken by the text's hash, and one of
-    fully equal rows stays.  All columns come back unchanged.
+    Ties are broken by the text's hash, then by a hash of the whole row, and one
+    of fully equal rows stays.  All columns come back unchanged, whatever their names.
     """
     found = simhash_components(docs, id_col, text_col, shingle_words, max_bits)
-    order = F.struct(F.col("id").isNull().alias("none"), F.col("id").alias("keep_id"), F.col("text_key").alias("keep_text"))
-    kept = (found.groupBy("root").agg(F.min(order).alias("first"))
-            .select("first.keep_id", "first.keep_text"))
-    mine = docs.withColumn("keep_text", text_key(F.col(text_col)))
-    matched = mine[id_col].eqNullSafe(kept["keep_id"]) & (mine["keep_text"] == kept["keep_text"])
-    return mine.join(kept, matched, "left_semi").dropDuplicates([id_col, "keep_text"]).drop("keep_text")
+    order = F.struct(F.col("id").isNull().alias("none"), "id", "text_key")
+    kept = found.groupBy("root").agg(F.min(order).alias("first")).select(F.col("first.id").alias("keep_id"), F.col("first.text_key").alias("keep_text"))
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), text_key(F.col(text_col)).alias("text_key"))
+    chosen = F.col("id").eqNullSafe(F.col("keep_id")) & (F.col("text_key") == F.col("keep_text"))
+    return (rows.join(kept, chosen, "left_semi").groupBy("id", "text_key")
+            .agg(F.min_by("row", F.xxhash64("row")).alias("row")).select("row.*"))
 
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
