@@ -155,3 +155,14 @@ def test_absence_extracts_grouped_per_batch_give_the_same_result(spark, tmp_path
                                           str(tmp_path / f"ckpt{group}"), files_per_batch=group)
         results.append((rows(fact.drop("source_file")), rows(quarantine.drop("source_file"))))
     assert results[0] == results[1]
+
+
+def test_many_small_absence_extracts_share_a_batch(spark, tmp_path):
+    staff = spark.createDataFrame([(10, 1, D(2020, 1, 1), "x", 5, "single", D(2020, 1, 1))], SCHEMAS["staff_changes"])
+    (tmp_path / "landing").mkdir()
+    for i in range(1, 10):
+        (tmp_path / f"landing/e{i}.csv").write_text(f"employee_id,absence_date,hours,category\n10,2023-01-0{i},4,sick\n10,2023-01-01,{i},sick\n")
+    fact, quarantine = ingest_absence(spark, str(tmp_path / "landing"), staff, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    assert sorted((r["source_file"], r["line_no"]) for r in fact.collect()) == [(f"e{i}.csv", 2) for i in range(1, 10)]
+    assert quarantine.count() == 9
+    assert [p.name for p in (tmp_path / "ckpt/commits").iterdir() if p.name.isdigit()] == ["0"]

@@ -1,9 +1,10 @@
 """HR absence extracts loaded as they arrive, file by file.
 
-The file source hands over each newly landed extract (oldest first, one per
-micro-batch); each batch is read by the HR CSV reader, so lines keep their
-file and position, and classified against the employee-days already taken by
-earlier extracts.  The first line of an employee-day ever seen wins for good:
+The file source hands over newly landed extracts, oldest first, as many in a
+micro-batch as `BATCH_BYTES` holds, so the number of batches follows the amount of
+data and not the number of files.  Each batch is read by the HR CSV reader, so lines
+keep their file and position, and classified against the employee-days already
+taken by earlier extracts.  The first line of an employee-day ever seen wins for good:
 it is loaded, or quarantined as an anomaly, and every later line of that day,
 in this extract or any later one, is a duplicate.
 
@@ -22,6 +23,7 @@ from tillhouse.sinks import read_stored, table_exists
 from tillhouse.sources.hr_csv import file_path, read_hr_csv
 
 FIELDS = ["employee_id", "absence_date", "hours", "category"]
+BATCH_BYTES = 1 << 30  # of extracts in one micro-batch
 TAKEN = "employee_id BIGINT, absence_date DATE, batch_id BIGINT"
 FACT = ("employee_id BIGINT, absence_date DATE, hours DECIMAL(6,2), category STRING, "
         "home_store_id BIGINT, source_file STRING, line_no INT, batch_id BIGINT")
@@ -55,18 +57,20 @@ CLASSIFIED = ("source_file STRING, line_no INT, r_employee_id STRING, r_absence_
 
 
 def ingest_absence(spark: SparkSession, landing: str, staff_changes: DataFrame, target: str,
-                   checkpoint: str, files_per_batch: int = 1) -> tuple[DataFrame, DataFrame]:
+                   checkpoint: str, files_per_batch: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Run the extract stream until the landed files are processed.
 
     Every classified line is written as its extract is processed (one table,
     partitioned by batch); the fact is its loaded lines and the quarantine the
-    rest.  Several extracts may share a micro-batch (`files_per_batch`): lines
-    are ranked by file, then line, so the result is the same as one by one.
+    rest.  Extracts share micro-batches of `BATCH_BYTES`, or of `files_per_batch`
+    files: lines are ranked by file, then line, so with extracts named in the order
+    they arrive the result is the same as one by one.
     Returns (absence fact, quarantine).
     """
     spec = hr.absence_export()
     classed_path = f"{target}/classified"
-    arrivals = (spark.readStream.format("text").option("maxFilesPerTrigger", files_per_batch)
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    arrivals = (spark.readStream.format("text").option(*limit)
                 .option("pathGlobFilter", "*.csv").option("recursiveFileLookup", "true").load(landing)
                 .select(file_path().alias("path")))
 
