@@ -110,6 +110,8 @@ def test_hourly_sales_accept_48_hours_late(spark, tmp_path):
     got = {r["window_start"]: (r["units"], r["transactions"]) for r in out.collect()}
     assert got == {T(2023, 1, 2, 9): (3, 1), T(2023, 1, 3, 10): (1, 1), T(2023, 2, 1, 8): (3, 1)}
     assert [tuple(r) for r in too_late_by_store(spark, str(tmp_path / "out")).collect()] == [(1, 1)]
+    # State is kept per transaction and per store and hour, not per line.
+    assert sorted(p.name for p in (tmp_path / "ckpt/closed/state").iterdir() if p.name.isdigit()) == ["0", "1"]
 
 
 def test_absence_extracts_keep_first_entry_across_files(spark, tmp_path):
