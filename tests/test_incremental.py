@@ -6,10 +6,11 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from tillhouse.plans.facts import sales_fact
+from tillhouse.plans import incremental
+from tillhouse.plans.facts import SALES_COLUMNS, sales_fact, scan_lines
 from tillhouse.plans.incremental import apply_scan_batches, stored_sales_fact, upsert_members
 from tillhouse.plans.stored import SALES_STORED
-from tillhouse.sinks import _mark_publishing, read_stored
+from tillhouse.sinks import _mark_publishing, read_stored, write_full
 from tillhouse.sources.tables import SCHEMAS
 from tillhouse.streaming.absence import ingest_absence
 from tillhouse.streaming.scans import hourly_store_sales, ingest_scans, too_late_by_store
@@ -76,6 +77,26 @@ def test_a_stop_while_months_are_replaced_loses_no_rows(spark, tmp_path):
     assert rows(stored_sales_fact(spark, target)) == rows(stored_sales_fact(spark, whole))
 
 
+def test_rekeying_moves_affected_lines_without_joining_the_fact_to_itself(spark, tmp_path, monkeypatch):
+    products, promotions = masters(spark)
+    first = products.filter("change_seq = 1")
+    store = incremental.HistoryStore(spark, str(tmp_path / "dim"), incremental.product_kind())
+    store.initialize(first)
+    versions = store.dimension().filter("product_id != -1")
+    fact = str(tmp_path / "fact")
+    write_full(incremental.keyed_sales(scan_lines(scans(spark)), first, promotions, versions), fact, ["sale_month"])
+    plans, rewrite = [], incremental.rewrite_partitions
+
+    def seen(session, contents, *args):
+        plans.append(contents._jdf.queryExecution().optimizedPlan().toString())
+        rewrite(session, contents, *args)
+
+    monkeypatch.setattr(incremental, "rewrite_partitions", seen)
+    incremental.rekey_sales(spark, fact, store, products.filter("change_seq = 2"), promotions)
+    assert rows(read_stored(spark, fact, SALES_STORED).select(*SALES_COLUMNS)) == rows(sales_fact(scans(spark), products, promotions))
+    assert not [line for line in plans[0].splitlines() if "Join" in line and "transaction_id" in line]
+
+
 def land(spark, df, folder, tag):
     df.coalesce(1).write.mode("overwrite").parquet(f"{folder}/_{tag}")
     import glob

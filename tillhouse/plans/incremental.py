@@ -197,35 +197,28 @@ def rekey_sales(spark: SparkSession, fact_path: str, products: HistoryStore, bat
     products.apply(batch)
     log = products.log()
     versions = products.dimension().filter(F.col("product_id") != UNKNOWN_KEY)
-    touched_products = batch.select("product_id").distinct()
-    touched_codes = batch.select("barcode").distinct()
+    touched_products = batch.select("product_id").distinct().withColumn("_p", F.lit(True))
+    touched_codes = batch.select("barcode").distinct().withColumn("_b", F.lit(True))
     fact = read_stored(spark, fact_path, SALES_STORED)
-    affected = (fact.join(touched_products, "product_id", "left_semi")
-                .unionByName(fact.join(touched_codes, "barcode", "left_semi")))
-    months = sorted(r["sale_month"] for r in affected.select("sale_month").distinct().collect())
+    marked = (fact.join(touched_products, "product_id", "left").join(touched_codes, "barcode", "left")
+              .withColumn("_hit", F.coalesce(F.col("_p") | F.col("_b"), F.lit(False))).drop("_p", "_b"))
+    months = sorted(r["sale_month"] for r in marked.filter("_hit").select("sale_month").distinct().collect())
     if not months:
         return
-    current = fact.filter(F.col("sale_month").isin(months))
-    hit = (current.select("transaction_id", "line_no", "product_id", "barcode")
-           .join(touched_products.withColumn("_p", F.lit(True)), "product_id", "left")
-           .join(touched_codes.withColumn("_b", F.lit(True)), "barcode", "left")
-           .filter(F.col("_p") | F.col("_b")).select("transaction_id", "line_no"))
-    keep = current.join(hit, ["transaction_id", "line_no"], "left_anti")
-    redo = current.join(hit, ["transaction_id", "line_no"], "left_semi")
-    barcodes = product_barcodes(log)
-    redo = (redo.drop("product_id").join(barcodes, "barcode", "left")
-            .withColumn("product_id", F.coalesce("product_id", F.lit(UNKNOWN_KEY).cast("bigint"))))
-    # Amounts do not depend on the product: only the keys are recomputed.
-    rekeyed = join_as_of(redo.drop("product_version_key"), versions, "product_id",
-                         "product_id", "sale_date", ["product_version_key"])
+    # Lines that are not affected pass through with null look-up keys, so the months
+    # are read and dealt out once.  Amounts do not depend on the product: only the keys are recomputed.
+    barcodes = product_barcodes(log).select("barcode", F.col("product_id").alias("_found"))
+    lines = (marked.filter(F.col("sale_month").isin(months)).join(barcodes, "barcode", "left")
+             .withColumn("_product", F.when(F.col("_hit"), F.coalesce("_found", F.lit(UNKNOWN_KEY).cast("bigint")))))
+    versions = versions.withColumnRenamed("product_version_key", "_version")
     promo = (promotion_days(promotions).select(
-        "product_id", F.col("day").alias("sale_date"), "promotion_id"))
-    rekeyed = (rekeyed.withColumn("product_version_key",
-                                  F.coalesce("product_version_key", F.lit(UNKNOWN_KEY).cast("bigint")))
-               .drop("promotion_id").join(promo, ["product_id", "sale_date"], "left")
-               .withColumn("promotion_id", F.coalesce("promotion_id", F.lit(NO_PROMOTION).cast("bigint"))))
-    rewrite_partitions(spark, keep.unionByName(rekeyed.select(*keep.columns)), fact_path,
-                       ["sale_month"], SALES_STORED)
+        F.col("product_id").alias("_product"), F.col("day").alias("sale_date"), F.col("promotion_id").alias("_promotion")))
+    found = join_as_of(lines, versions, "_product", "product_id", "sale_date", ["_version"]).join(promo, ["_product", "sale_date"], "left")
+    new = {"product_id": F.col("_product"),
+           "product_version_key": F.coalesce("_version", F.lit(UNKNOWN_KEY).cast("bigint")),
+           "promotion_id": F.coalesce("_promotion", F.lit(NO_PROMOTION).cast("bigint"))}
+    rekeyed = found.select(*[F.when(F.col("_hit"), new[c]).otherwise(F.col(c)).alias(c) if c in new else c for c in fact.columns])
+    rewrite_partitions(spark, rekeyed, fact_path, ["sale_month"], SALES_STORED)
 
 
 def scan_batches(scans: DataFrame) -> DataFrame:
